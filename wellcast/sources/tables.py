@@ -41,7 +41,7 @@ def read_table(
     return df
 
 
-def _ts(value: str | dt.datetime | dt.date) -> Column:
+def utc_instant(value: str | dt.datetime | dt.date) -> Column:
     """A UTC instant literal, independent of the session time zone."""
     if isinstance(value, dt.datetime):
         if value.tzinfo is None:
@@ -65,7 +65,7 @@ def scan_readings_window(readings: DataFrame, start, end) -> DataFrame:
     delivery.
     """
     ts = F.col("timestamp")
-    return readings.where((ts >= _ts(start)) & (ts < _ts(end))).select(
+    return readings.where((ts >= utc_instant(start)) & (ts < utc_instant(end))).select(
         "well_id", "region_id", "timestamp", "water_level", "source"
     )
 
@@ -73,7 +73,7 @@ def scan_readings_window(readings: DataFrame, start, end) -> DataFrame:
 def scan_rainfall_window(rainfall: DataFrame, start, end) -> DataFrame:
     """Rain rows with ``start <= timestamp < end``, the four job columns."""
     ts = F.col("timestamp")
-    return rainfall.where((ts >= _ts(start)) & (ts < _ts(end))).select(
+    return rainfall.where((ts >= utc_instant(start)) & (ts < utc_instant(end))).select(
         "region_id", "timestamp", "amount_mm", "source"
     )
 
