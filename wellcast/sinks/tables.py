@@ -81,6 +81,8 @@ def overwrite_days(
     rows = df.where(F.col(date_col).isin(wanted_dates)).checkpoint(eager=True)
     write_partitions(rows, path, date_col)
     present = {_date_text(r[0]) for r in rows.select(date_col).distinct().collect()}
+    if not table_exists(spark, path):
+        return []
     stored = read_partitioned(spark, path).select(date_col).where(F.col(date_col).isin(wanted_dates))
     stale = sorted({_date_text(r[0]) for r in stored.distinct().collect()} - present)
     for d in stale:
