@@ -221,3 +221,20 @@ SELECT gw.date, gw.region_id, r.name AS region_name, r.state,
 FROM gw JOIN regions r ON r.region_id = gw.region_id
 LEFT JOIN aw ON aw.region_id = gw.region_id
 """
+
+
+def _window_filter(sql: str, table: str, start: str, end: str) -> str:
+    """The statement over only the rows of ``table`` with start <= timestamp < end."""
+    window = (
+        f"(SELECT * FROM {table} WHERE \"timestamp\" >= TIMESTAMPTZ '{start} 00:00:00+00' "
+        f"AND \"timestamp\" < TIMESTAMPTZ '{end} 00:00:00+00') AS {table}"
+    )
+    return sql.replace(f"FROM {table}\n", f"FROM {window}\n")
+
+
+def daily_groundwater_sql(start: str, end: str) -> str:
+    return _window_filter(DAILY_GROUNDWATER_SQL, "water_readings", start, end)
+
+
+def daily_rainfall_sql(start: str, end: str) -> str:
+    return _window_filter(DAILY_RAINFALL_SQL, "rainfall", start, end)

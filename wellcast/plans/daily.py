@@ -24,9 +24,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from wellcast import schemas
-from wellcast.operators.aggregates import daily_groundwater, daily_rainfall, region_day_full
+from wellcast.operators.aggregates import (
+    DAILY_GROUNDWATER_SQL,
+    DAILY_RAINFALL_SQL,
+    REGION_DAY_FULL_SQL,
+    daily_groundwater,
+    daily_groundwater_sql,
+    daily_rainfall,
+    daily_rainfall_sql,
+    region_day_full,
+)
 from wellcast.operators.cleaning import clean_counts, clean_rainfall, clean_water_readings
-from wellcast.operators.features import HISTORY_ROWS, joined_region_days, region_features
+from wellcast.operators.features import (
+    HISTORY_ROWS,
+    joined_region_days,
+    region_features,
+    region_features_sql,
+)
 from wellcast.session import new_work_dir
 from wellcast.sinks.tables import overwrite_days, read_partitioned, upsert_partitions
 from wellcast.sources.tables import read_table, scan_rainfall_window, scan_readings_window
@@ -223,3 +237,28 @@ def run_groundwater_aggregation_job(spark: SparkSession, source_dir: str) -> Dat
 
 def run_late_readings_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_readings_restatement(read_table(spark, source_dir, "water_readings"))
+
+
+def _sqls():
+    nightly = region_features_sql(
+        daily_groundwater_sql("2024-06-07", "2024-06-16"), daily_rainfall_sql("2024-06-07", "2024-06-16")
+    )
+    full = region_features_sql(DAILY_GROUNDWATER_SQL, DAILY_RAINFALL_SQL)
+    backfill = f"""
+WITH f AS ({full}),
+j AS (
+  SELECT gw.region_id, gw.date,
+         lag(gw.date, 8) OVER (PARTITION BY gw.region_id ORDER BY gw.date) AS first_date
+  FROM ({DAILY_GROUNDWATER_SQL}) gw
+  JOIN ({DAILY_RAINFALL_SQL}) rf ON rf.region_id = gw.region_id AND rf.date = gw.date)
+SELECT f.* FROM f JOIN j ON j.region_id = f.region_id AND j.date = f.date
+WHERE j.first_date = f.date - 8 AND f.date BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'
+"""
+    return (
+        f"SELECT * FROM ({nightly}) WHERE date = DATE '2024-06-15'",
+        backfill,
+        f"SELECT * FROM ({REGION_DAY_FULL_SQL}) WHERE date = DATE '2024-03-01'",
+    )
+
+
+DAILY_SUMMARY_JOB_SQL, BACKFILL_DAILY_SUMMARY_SQL, GROUNDWATER_AGGREGATION_JOB_SQL = _sqls()

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast.operators.features import load_features
+from wellcast.operators.modeling import FORECAST_SQL
 from wellcast.plans import daily
 from wellcast.plans.models import (
     forecast_job,
@@ -144,3 +145,24 @@ def run_replace_forecast_overlap(spark: SparkSession, source_dir: str) -> DataFr
 def run_verify_forecast_write(spark: SparkSession, source_dir: str) -> DataFrame:
     out_dir, batch = _forecast_in_warehouse(spark, source_dir)
     return verify_forecast_write(spark, out_dir, batch)
+
+
+def _forecast_sqls() -> tuple[str, str]:
+    merged = f"""
+WITH b AS ({FORECAST_SQL})
+SELECT region_id, forecast_date, predicted_level, horizon_step FROM forecasts
+WHERE NOT (region_id IN (SELECT region_id FROM b) AND forecast_date IN (SELECT forecast_date FROM b))
+UNION ALL
+SELECT region_id, forecast_date, predicted_level, horizon_step FROM b
+"""
+    verify = f"""
+WITH b AS ({FORECAST_SQL}), m AS ({merged})
+SELECT r.region_id, count(m.region_id) AS rows
+FROM (SELECT DISTINCT region_id FROM b) r
+LEFT JOIN m ON m.region_id = r.region_id AND m.forecast_date IN (SELECT forecast_date FROM b)
+GROUP BY r.region_id
+"""
+    return merged, verify
+
+
+REPLACE_FORECAST_OVERLAP_SQL, VERIFY_FORECAST_WRITE_SQL = _forecast_sqls()
