@@ -22,11 +22,12 @@ def _present(name: str):
     return c.isNotNull() & (c != "")
 
 
-def clean_water_readings(readings: DataFrame) -> DataFrame:
+def clean_water_readings(readings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Keep readings with a well, a region and a level; key them by UTC day.
 
     NaN, negative and sentinel levels and repeated deliveries are kept; the
-    aggregates decide what to do with them.
+    aggregates decide what to do with them. ``keep`` names extra input
+    columns to carry along (for example ``loaded_at``).
     """
     return readings.where(
         _present("well_id")
@@ -40,6 +41,7 @@ def clean_water_readings(readings: DataFrame) -> DataFrame:
         "well_id",
         "water_level",
         F.coalesce(F.col("source"), F.lit(UNKNOWN_SOURCE)).alias("source"),
+        *keep,
     )
 
 

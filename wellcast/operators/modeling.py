@@ -146,7 +146,9 @@ def train_region_models(features: DataFrame, min_rows: int = MIN_HISTORY_ROWS) -
     Columns: region_id, training_rows, test_rows, intercept, w_* weights,
     and mae, rmse, baseline_mae on the test part (half-even, 4 decimals).
     """
-    split = chrono_split(features, min_rows)
+    # The split feeds four aggregations; materialise it once (feature rows
+    # are one per region and day) and cut the lineage back to the readings.
+    split = chrono_split(features, min_rows).checkpoint(eager=True)
     train = split.where(F.col("part") == "train")
     models = fit_linear_models(train)
     test = persistence_errors(split.where(F.col("part") == "test"))

@@ -194,9 +194,7 @@ def late_readings_restatement(readings: DataFrame, run_hour_utc: int = 2) -> Dat
     the one from all readings, or is missing. Only the affected region-days
     are re-aggregated.
     """
-    clean = clean_water_readings(readings).join(
-        readings.select("reading_id", "loaded_at"), "reading_id"
-    )
+    clean = clean_water_readings(readings, keep=("loaded_at",))
     run_at = F.timestamp_micros(
         (F.unix_date("date").cast("bigint") + 1) * F.lit(86_400_000_000)
         + F.lit(run_hour_utc * 3_600_000_000)

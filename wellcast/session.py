@@ -14,7 +14,6 @@ the ones the plans rely on:
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -86,8 +85,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the checkpoint root for one job run."""
-    path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh, unique folder path under the checkpoint root for one job run.
+
+    The folder is created by the first write into it.
+    """
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
