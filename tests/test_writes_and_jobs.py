@@ -142,3 +142,32 @@ def test_late_readings_match_brute_force(spark, sf_dir):
     all_late = pdf.groupby(["region_id", "date"])["late"].all()
     for key in all_late[all_late].index:
         assert got[key][1] is True
+
+
+def test_well_changes_job_removes_only_unused_wells(spark):
+    from wellcast import schemas
+    from wellcast.plans.maintenance import well_changes_job
+
+    t = dt.datetime(2024, 1, 1)
+    wells = spark.createDataFrame(
+        [("w1", "r1", 5.0, "active", t), ("w2", "r1", 6.0, "active", t), ("w3", "r2", 7.0, None, t)],
+        schemas.WELLS,
+    )
+    readings = spark.createDataFrame(
+        [(1, "w1", "r1", t, 1.0, "sensor", t), (2, "w1", "r1", t, 2.0, "sensor", t)], schemas.WATER_READINGS
+    )
+    requests = spark.createDataFrame(
+        [
+            (1, "delete", "w1", None, None, None, t),               # blocked: two readings
+            (2, "delete", "w2", None, None, None, t),               # deleted
+            (3, "delete", "w9", None, None, None, t),               # unknown
+            (4, "update", "w3", None, 9.0, "maintenance", t),
+            (5, "update", "w3", None, -1.0, None, t + dt.timedelta(hours=1)),  # rejected
+        ],
+        schemas.WELL_REQUESTS,
+    )
+    out = new_work_dir(spark, "test-wells")
+    got = {r.well_id: (r.depth, r.status, r.created_at) for r in well_changes_job(spark, requests, wells, readings, out).collect()}
+    assert got == {"w1": (5.0, "active", t), "w3": (9.0, "maintenance", t)}
+    reasons = {r.key: r.reason for r in spark.read.parquet(f"{out}/rejected_requests").collect()}
+    assert reasons == {"w1": "blocked 2", "w9": "not_found", "w3": "Invalid depth"}

@@ -122,6 +122,27 @@ def daily_summary_job(spark: SparkSession, source_dir: str, out_dir: str, day) -
     return read_features(spark, out_dir).where(F.col("date") == F.lit(d.isoformat()).cast("date"))
 
 
+def rerun_days(spark: SparkSession, source_dir: str, out_dir: str, days: list) -> None:
+    """Rewrite the three daily tables for the given days in one pass.
+
+    Inputs are read once for [first day - 8, last day + 1); each day's
+    partitions equal what the nightly job writes for it.
+    """
+    wanted = sorted(_day(d) for d in days)
+    start, end = wanted[0] - dt.timedelta(days=HISTORY_ROWS), wanted[-1] + dt.timedelta(days=1)
+    raw_readings, raw_rain = _with_ids(*_window_inputs(spark, source_dir, start, end))
+    regions = read_table(spark, source_dir, "regions")
+    gw = daily_groundwater(clean_water_readings(raw_readings)).checkpoint(eager=True)
+    rain = daily_rainfall(clean_rainfall(raw_rain)).checkpoint(eager=True)
+    feats = complete_history_features(gw, rain, regions)
+    overwrite_days(spark, gw, f"{out_dir}/{GROUNDWATER}", wanted)
+    overwrite_days(spark, rain, f"{out_dir}/{RAINFALL}", wanted)
+    overwrite_days(spark, feats, f"{out_dir}/{FEATURES}", wanted)
+    _record_audit(
+        spark, out_dir, f"rerun:{wanted[0]}:{wanted[-1]}:{uuid.uuid4().hex[:8]}", raw_readings, raw_rain
+    )
+
+
 def backfill_daily_summary(spark: SparkSession, source_dir: str, out_dir: str, first, last) -> DataFrame:
     """Rebuild the three daily tables for every day in [first, last] in one pass.
 
@@ -131,17 +152,7 @@ def backfill_daily_summary(spark: SparkSession, source_dir: str, out_dir: str, f
     an interrupted run) rewrites the same partitions.
     """
     a, b = _day(first), _day(last)
-    start, end = a - dt.timedelta(days=HISTORY_ROWS), b + dt.timedelta(days=1)
-    raw_readings, raw_rain = _with_ids(*_window_inputs(spark, source_dir, start, end))
-    regions = read_table(spark, source_dir, "regions")
-    gw = daily_groundwater(clean_water_readings(raw_readings)).checkpoint(eager=True)
-    rain = daily_rainfall(clean_rainfall(raw_rain)).checkpoint(eager=True)
-    feats = complete_history_features(gw, rain, regions)
-    days = _days(a, b)
-    overwrite_days(spark, gw, f"{out_dir}/{GROUNDWATER}", days)
-    overwrite_days(spark, rain, f"{out_dir}/{RAINFALL}", days)
-    overwrite_days(spark, feats, f"{out_dir}/{FEATURES}", days)
-    _record_audit(spark, out_dir, f"backfill:{a}:{b}:{uuid.uuid4().hex[:8]}", raw_readings, raw_rain)
+    rerun_days(spark, source_dir, out_dir, _days(a, b))
     return read_features(spark, out_dir).where(
         F.col("date").between(F.lit(a.isoformat()).cast("date"), F.lit(b.isoformat()).cast("date"))
     )
