@@ -104,35 +104,43 @@ def nan_to_null(value: Column | str) -> Column:
 # stored values carry a few decimals, so a decimal sum is exact and
 # independent of the order in which partitions are combined, and half-even
 # rounding of the result then sees the true tie cases (for example
-# (47.78 + 49.01) / 2 = 48.395 exactly). Infinite values cannot be decimals;
-# a group holding one falls back to double arithmetic.
-EXACT_TYPE = "decimal(38,10)"
+# (47.78 + 49.01) / 2 = 48.395 exactly). decimal(18,6) is held in a long,
+# which keeps the sums on Spark's fast decimal path. Values that do not fit
+# (infinite, or 1e11 and beyond in magnitude) make their group fall back to
+# double arithmetic instead of failing the cast.
+EXACT_TYPE = "decimal(18,6)"
+EXACT_LIMIT = 1e11
 
 
 def is_infinite(value: Column | str) -> Column:
     return F.abs(_col(value)) == F.lit(INF)
 
 
+def fits_exact(value: Column | str) -> Column:
+    """True for finite values small enough for the exact decimal type."""
+    return F.abs(_col(value)) < F.lit(EXACT_LIMIT)
+
+
 def exact_part(value: Column | str) -> Column:
-    """The value as an exact decimal, null for null, NaN and infinity."""
+    """The value as an exact decimal; null for null, NaN and values that do not fit."""
     v = _col(value)
-    return F.when(~F.isnan(v) & ~is_infinite(v), v.cast(EXACT_TYPE))
+    return F.when(~F.isnan(v) & fits_exact(v), v.cast(EXACT_TYPE))
+
+
+def _needs_double(v: Column) -> Column:
+    return F.count_if(v.isNotNull() & ~fits_exact(v)) > 0
 
 
 def exact_sum(value: Column | str) -> Column:
-    """Aggregate: sum skipping null and NaN, exact unless a value is infinite."""
+    """Aggregate: sum skipping null and NaN, exact for values that fit."""
     v = nan_to_null(value)
-    return F.when(
-        F.count_if(is_infinite(v)) > 0, F.sum(v)
-    ).otherwise(F.sum(exact_part(v)).cast("double"))
+    return F.when(_needs_double(v), F.sum(v)).otherwise(F.sum(exact_part(v)).cast("double"))
 
 
 def exact_avg(value: Column | str) -> Column:
-    """Aggregate: mean skipping null and NaN, exact unless a value is infinite."""
+    """Aggregate: mean skipping null and NaN, exact for values that fit."""
     v = nan_to_null(value)
-    return F.when(
-        F.count_if(is_infinite(v)) > 0, F.avg(v)
-    ).otherwise(F.avg(exact_part(v)))
+    return F.when(_needs_double(v), F.avg(v)).otherwise(F.avg(exact_part(v)))
 
 
 def round_half_even(value: Column | str, digits: int) -> Column:

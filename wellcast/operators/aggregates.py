@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wellcast.functions.numbers import (
     exact_avg,
     exact_part,
-    is_infinite,
+    fits_exact,
     nan_to_null,
     round_half_even,
 )
@@ -51,14 +51,16 @@ def daily_rainfall(clean: DataFrame) -> DataFrame:
     amount = nan_to_null("amount_mm")
     per_source = clean.groupBy(*DAY_KEY, "source").agg(
         F.sum(exact_part(amount)).alias("s_exact"),
-        F.sum(F.when(~is_infinite(amount), F.lit(0.0)).otherwise(amount)).alias("s_inf"),
+        F.sum(F.when(~fits_exact(amount), amount)).alias("s_big"),
         F.max(amount).alias("s_max"),
         F.count(amount).alias("s_n"),
         F.count(F.lit(1)).alias("s_rows"),
     )
-    # Infinite amounts (if any) are summed apart from the exact decimal part.
-    inf_part = F.sum("s_inf")
-    total = F.when(inf_part != 0, inf_part).otherwise(F.sum("s_exact"))
+    # Amounts too large for the exact type (if any) are added in double.
+    big = F.sum("s_big")
+    total = F.when(big.isNotNull(), F.coalesce(F.sum("s_exact").cast("double"), F.lit(0.0)) + big).otherwise(
+        F.sum("s_exact")
+    )
     n = F.sum("s_n")
     return per_source.groupBy(*DAY_KEY).agg(
         round_half_even(F.coalesce(total, F.lit(0)), 2).alias("total_rainfall_mm"),
