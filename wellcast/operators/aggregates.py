@@ -8,11 +8,10 @@ it over its days, and AQE splits any skewed partition that remains.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast.functions.numbers import (
-    exact_avg,
     exact_part,
     fits_exact,
     nan_to_null,
@@ -24,20 +23,63 @@ from wellcast.sources.tables import read_table
 DAY_KEY = ["region_id", "date"]
 
 
+WELL_DAY_KEY = ["region_id", "date", "well_id"]
+GROUNDWATER_STATS = [
+    "avg_water_level", "min_water_level", "max_water_level", "reading_count", "reporting_wells_count",
+]
+
+
+def level_partials(level: Column, prefix: str = "") -> list[Column]:
+    """Per (region, day, well) partial aggregates of a level column.
+
+    NaN counts as missing. The exact decimal sum, a double sum for values
+    that do not fit the decimal type, the count, min and max, and the number
+    of cleaned rows (a well reports when it has at least one).
+    """
+    lvl = nan_to_null(level)
+    return [
+        F.sum(exact_part(lvl)).alias(f"{prefix}sum"),
+        F.sum(lvl).alias(f"{prefix}dsum"),
+        F.count(lvl).alias(f"{prefix}n"),
+        F.count_if(lvl.isNotNull() & ~fits_exact(lvl)).alias(f"{prefix}big"),
+        F.min(lvl).alias(f"{prefix}min"),
+        F.max(lvl).alias(f"{prefix}max"),
+    ]
+
+
+def level_stats(prefix: str = "", rows: Column | None = None) -> list[Column]:
+    """Per (region, day) statistics from :func:`level_partials` rows.
+
+    ``rows`` is the per-well row count that decides whether a well
+    reports; by default every partial row is a reporting well.
+    """
+    n = F.sum(f"{prefix}n")
+    exact_mean = F.sum(f"{prefix}sum") / n
+    double_mean = F.sum(f"{prefix}dsum") / n
+    mean = F.when(n > 0, F.when(F.sum(f"{prefix}big") > 0, double_mean).otherwise(exact_mean))
+    wells = F.count(F.lit(1)) if rows is None else F.count_if(rows > 0)
+    return [
+        round_half_even(mean, 2).alias(f"{prefix}avg_water_level"),
+        round_half_even(F.min(f"{prefix}min"), 2).alias(f"{prefix}min_water_level"),
+        round_half_even(F.max(f"{prefix}max"), 2).alias(f"{prefix}max_water_level"),
+        n.alias(f"{prefix}reading_count"),
+        wells.alias(f"{prefix}reporting_wells_count"),
+    ]
+
+
 def daily_groundwater(clean: DataFrame) -> DataFrame:
     """Level statistics per (region_id, date) over cleaned readings.
 
     NaN levels are skipped by mean, min, max and the reading count; the
     distinct well count covers every cleaned row of the group.
+
+    Two aggregation steps: per (region, day, well) and then per
+    (region, day). The first has partial aggregation before its shuffle, so
+    a hot well costs one row per task and day; the second counts the wells
+    as rows, which replaces a distinct count.
     """
-    level = nan_to_null("water_level")
-    return clean.groupBy(*DAY_KEY).agg(
-        round_half_even(exact_avg("water_level"), 2).alias("avg_water_level"),
-        round_half_even(F.min(level), 2).alias("min_water_level"),
-        round_half_even(F.max(level), 2).alias("max_water_level"),
-        F.count(level).alias("reading_count"),
-        F.count_distinct("well_id").alias("reporting_wells_count"),
-    )
+    per_well = clean.groupBy(*WELL_DAY_KEY).agg(*level_partials(F.col("water_level")))
+    return per_well.groupBy(*DAY_KEY).agg(*level_stats())
 
 
 def daily_rainfall(clean: DataFrame) -> DataFrame:

@@ -27,11 +27,15 @@ from wellcast import schemas
 from wellcast.operators.aggregates import (
     DAILY_GROUNDWATER_SQL,
     DAILY_RAINFALL_SQL,
+    GROUNDWATER_STATS,
     REGION_DAY_FULL_SQL,
+    WELL_DAY_KEY,
     daily_groundwater,
     daily_groundwater_sql,
     daily_rainfall,
     daily_rainfall_sql,
+    level_partials,
+    level_stats,
     region_day_full,
 )
 from wellcast.operators.cleaning import clean_counts, clean_rainfall, clean_water_readings
@@ -202,26 +206,32 @@ def late_readings_restatement(readings: DataFrame, run_hour_utc: int = 2) -> Dat
 
     The run for day D is at D+1 ``run_hour_utc``:00 UTC. ``changed`` tells
     whether the aggregate from on-time readings differs in any column from
-    the one from all readings, or is missing. Only the affected region-days
-    are re-aggregated.
+    the one from all readings, or is missing. One scan of the readings: the
+    per-(region, day, well) partials carry both versions side by side.
     """
     clean = clean_water_readings(readings, keep=("loaded_at",))
     run_at = F.timestamp_micros(
         (F.unix_date("date").cast("bigint") + 1) * F.lit(86_400_000_000)
         + F.lit(run_hour_utc * 3_600_000_000)
     )
-    flagged = clean.withColumn("_late", F.col("loaded_at") > run_at)
-    late = flagged.where("_late").groupBy("region_id", "date").agg(F.count(F.lit(1)).alias("late_rows"))
-    affected = flagged.join(late.select("region_id", "date"), ["region_id", "date"], "left_semi")
-    full = daily_groundwater(affected)
-    on_time = daily_groundwater(affected.where(~F.col("_late"))).withColumn("_present", F.lit(True))
-    stat_cols = [c for c in full.columns if c not in ("region_id", "date")]
-    cmp = full.alias("a").join(on_time.alias("b"), ["region_id", "date"], "left")
-    same = F.col("b._present").isNotNull()
-    for c in stat_cols:
-        same = same & F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
-    changed = cmp.select("region_id", "date", (~same).alias("changed"))
-    return late.join(changed, ["region_id", "date"]).select("region_id", "date", "late_rows", "changed")
+    late = F.col("loaded_at") > run_at
+    on_time_level = F.when(~late, F.col("water_level"))
+    per_well = clean.groupBy(*WELL_DAY_KEY).agg(
+        *level_partials(F.col("water_level")),
+        *level_partials(on_time_level, "o_"),
+        F.count_if(late).alias("late"),
+        F.count_if(~late).alias("o_rows"),
+    )
+    per_day = per_well.groupBy("region_id", "date").agg(
+        F.sum("late").alias("late_rows"),
+        F.sum("o_rows").alias("_on_time_rows"),
+        *level_stats(),
+        *level_stats("o_", rows=F.col("o_rows")),
+    ).where(F.col("late_rows") > 0)
+    same = F.col("_on_time_rows") > 0
+    for c in GROUNDWATER_STATS:
+        same = same & F.col(c).eqNullSafe(F.col(f"o_{c}"))
+    return per_day.select("region_id", "date", "late_rows", (~same).alias("changed"))
 
 
 # Parameters of the published job runs.
