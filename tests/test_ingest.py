@@ -81,3 +81,33 @@ def test_strict_rain_rules(spark):
     assert got[6][1] == ingest.INVALID_SOURCE
     assert got[7][1] == ingest.AMOUNT_NOT_NON_NEGATIVE
     assert got[8][1] == ingest.MISSING_FIELDS
+
+
+def test_rain_csv_files_end_to_end(spark, tmp_path):
+    from wellcast.plans.ingest import ingest_rainfall_files
+    from wellcast.session import new_work_dir
+
+    folder = tmp_path / "uploads"
+    folder.mkdir()
+    # Made-up upload files: one well-formed with padded header names, one
+    # whose whole header was sent as one quoted field.
+    (folder / "good.csv").write_text(
+        " region_id ,timestamp, amount_mm ,source\n"
+        "r1,2024-01-01T10:00:00Z,2.5,sensor\n"
+        "r1,,-1,\n"
+        "r2,2024-01-01,1,radar\n"
+    )
+    (folder / "bad.csv").write_text('"region_id,timestamp,amount_mm,source"\nr1,2024-01-01,1,sensor\n')
+    regions = spark.createDataFrame(
+        [("r1", "A", "S", 1.0, True, None), ("r2", "B", "S", 1.0, True, None)], schemas.REGIONS
+    )
+    out = new_work_dir(spark, "test-csv")
+    got = {(r.upload_id, r.line_no): (r.status, r.reason)
+           for r in ingest_rainfall_files(spark, str(folder), regions, out).collect()}
+    assert got == {
+        ("good.csv", 2): ("inserted", None),
+        ("good.csv", 3): ("rejected", ingest.INVALID_AMOUNT),
+        ("good.csv", 4): ("rejected", ingest.INVALID_SOURCE),
+    }
+    refused = [r.file for r in spark.read.parquet(f"{out}/refused_files").collect()]
+    assert len(refused) == 1 and refused[0].endswith("bad.csv")

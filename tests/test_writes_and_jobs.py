@@ -171,3 +171,40 @@ def test_well_changes_job_removes_only_unused_wells(spark):
     assert got == {"w1": (5.0, "active", t), "w3": (9.0, "maintenance", t)}
     reasons = {r.key: r.reason for r in spark.read.parquet(f"{out}/rejected_requests").collect()}
     assert reasons == {"w1": "blocked 2", "w9": "not_found", "w3": "Invalid depth"}
+
+
+def test_restatement_job_rewrites_changed_days(spark, small_dir):
+    from wellcast.plans.maintenance import restatement_job
+
+    out = new_work_dir(spark, "test-restate")
+    days = restatement_job(spark, small_dir, out)
+    assert days == sorted(days)
+    if days:
+        written = {r.date for r in daily.read_groundwater(spark, out).select("date").distinct().collect()}
+        assert written <= set(days)
+        assert written
+
+
+def test_region_updates_job_writes_version_and_rejections(spark):
+    from wellcast import schemas
+    from wellcast.plans.maintenance import region_updates_job
+
+    t = dt.datetime(2024, 1, 1)
+    regions = spark.createDataFrame(
+        [("r1", "A", "S", 1.0, True, t), ("r2", "B", "S", 2.0, True, t)], schemas.REGIONS
+    )
+    requests = spark.createDataFrame(
+        [
+            (1, "update", "r1", "A2", None, "3.5", t),
+            (2, "update", "r9", "X", None, None, t),
+            (3, "deactivate", "r2", None, None, None, t),
+            (4, "deactivate", "r8", None, None, None, t),
+        ],
+        schemas.REGION_REQUESTS,
+    )
+    out = new_work_dir(spark, "test-regions")
+    got = {r.region_id: (r.name, r.critical_level, r.is_active, r.created_at)
+           for r in region_updates_job(spark, requests, regions, out).collect()}
+    assert got == {"r1": ("A2", 3.5, True, t), "r2": ("B", 2.0, False, t)}
+    rejected = sorted(r.request_id for r in spark.read.parquet(f"{out}/rejected_requests").collect())
+    assert rejected == [2, 4]

@@ -112,10 +112,6 @@ EXACT_TYPE = "decimal(18,6)"
 EXACT_LIMIT = 1e11
 
 
-def is_infinite(value: Column | str) -> Column:
-    return F.abs(_col(value)) == F.lit(INF)
-
-
 def fits_exact(value: Column | str) -> Column:
     """True for finite values small enough for the exact decimal type."""
     return F.abs(_col(value)) < F.lit(EXACT_LIMIT)
@@ -137,12 +133,6 @@ def exact_sum(value: Column | str) -> Column:
     return F.when(_needs_double(v), F.sum(v)).otherwise(F.sum(exact_part(v)).cast("double"))
 
 
-def exact_avg(value: Column | str) -> Column:
-    """Aggregate: mean skipping null and NaN, exact for values that fit."""
-    v = nan_to_null(value)
-    return F.when(_needs_double(v), F.avg(v)).otherwise(F.avg(exact_part(v)))
-
-
 def round_half_even(value: Column | str, digits: int) -> Column:
     """Half-even rounding to ``digits`` decimals, returned as double."""
     return F.bround(_col(value), digits).cast("double")

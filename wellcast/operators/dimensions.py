@@ -32,10 +32,6 @@ UNKNOWN_REGION = "Region not found"
 UNKNOWN_WELL = "Well not found"
 
 
-def _request_order() -> Column:
-    return F.struct(F.col("requested_at"), F.col("request_id"))
-
-
 def _non_negative_decimal(text: Column) -> Column:
     """The text as a number when it is entirely a decimal and not below 0."""
     value = F.when(strip_space(text).rlike(DECIMAL_FULL), strict_finite_decimal(text))

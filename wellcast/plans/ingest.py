@@ -15,7 +15,7 @@ appending them twice. Accepted rows get a stable id derived from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellcast.operators.ingest import (
@@ -30,6 +30,7 @@ from wellcast.operators.ingest import (
 from wellcast.session import new_work_dir
 from wellcast.sinks.tables import append_keyed
 from wellcast.sources.tables import read_table
+from wellcast.sources.uploads import RAINFALL_UPLOAD_COLUMNS, csv_headers, read_accepted_csv
 
 QUARANTINE = "quarantine"
 SUMMARY = "ingest_summary"
@@ -96,3 +97,37 @@ def run_csv_rainfall_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest_rainfall(
         read_table(spark, source_dir, "rainfall_uploads"), read_table(spark, source_dir, "regions"), out_dir
     )
+
+
+def ingest_rainfall_files(spark: SparkSession, folder: str, regions: DataFrame, out_dir: str) -> DataFrame:
+    """Ingest rain upload CSV files from ``folder``.
+
+    Files whose header is refused (a single column holding a comma) are
+    written to ``refused_files`` and not read; the rest are read as text
+    cells and go through :func:`ingest_rainfall`. The upload id is the file
+    name and the line number counts the header as line 1.
+    """
+    headers = csv_headers(spark, folder).checkpoint(eager=True)
+    headers.where(~F.col("accepted")).write.mode("append").parquet(f"{out_dir}/refused_files")
+    cells = read_accepted_csv(spark, headers, RAINFALL_UPLOAD_COLUMNS)
+    if cells is None:
+        return spark.createDataFrame([], "upload_id string, line_no int").select(
+            "upload_id", "line_no", *[F.lit(None).cast("string").alias(c) for c in RAINFALL_INGEST_COLUMNS[2:]]
+        )
+    uploads = numbered_lines(cells)
+    return ingest_rainfall(uploads, regions, out_dir)
+
+
+def numbered_lines(cells: DataFrame) -> DataFrame:
+    """Upload id (file name) and line number for rows read from upload files.
+
+    Files are read whole by one task each (upload files are far below the
+    split size), so the row id order within a file is its line order.
+    """
+    with_pos = cells.withColumn("_pos", F.monotonically_increasing_id())
+    w = Window.partitionBy("file").orderBy("_pos")
+    return with_pos.select(
+        F.regexp_extract("file", r"[^/]+$", 0).alias("upload_id"),
+        (F.row_number().over(w) + 1).cast("int").alias("line_no"),
+        *[c for c in cells.columns if c != "file"],
+    )

@@ -90,16 +90,6 @@ def overwrite_days(
     return stale
 
 
-def overwrite_day_range(
-    spark: SparkSession, df: DataFrame, path: str, first, last, date_col: str = "date"
-) -> list[str]:
-    """:func:`overwrite_days` for every day from ``first`` to ``last``."""
-    start = dt.date.fromisoformat(_date_text(first))
-    end = dt.date.fromisoformat(_date_text(last))
-    days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
-    return overwrite_days(spark, df, path, days, date_col)
-
-
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:
