@@ -90,9 +90,9 @@ def assert_same_rows(spark_df, duck_pdf: pd.DataFrame, tol: float = 1e-9, column
     """Same multiset of rows (columns by name), floats within a relative tolerance."""
     columns = columns or list(spark_df.columns)
     missing = [c for c in columns if c not in duck_pdf.columns]
-    assert not missing, f"oracle lacks columns {missing}"
+    assert not missing, f"expected result lacks columns {missing}"
     got = sorted(rows_of(spark_df.toPandas(), columns), key=_sort_key)
     want = sorted(rows_of(duck_pdf, columns), key=_sort_key)
-    assert len(got) == len(want), f"row count {len(got)} != oracle {len(want)}"
+    assert len(got) == len(want), f"row count {len(got)} != expected {len(want)}"
     bad = [(g, w) for g, w in zip(got, want) if not _close(g, w, tol)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"

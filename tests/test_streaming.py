@@ -36,3 +36,32 @@ def test_restart_gives_batch_result_without_duplicates(spark):
     want = sorted(map(tuple, batch.select(*READINGS_INGEST_COLUMNS).collect()))
     assert got == want
     assert len(got) == 60
+
+
+def test_daily_rollup_emits_finished_days_and_drops_too_late_rows(spark):
+    import datetime as dt
+
+    from wellcast.streaming.rollup import start_daily_rollup
+
+    work = new_work_dir(spark, "test-rollup")
+    source, out, ckpt = f"{work}/source", f"{work}/out", f"{work}/ckpt"
+
+    def at(day, hour=12):
+        return dt.datetime(2024, 1, day, hour, tzinfo=dt.timezone.utc)
+
+    def reading(i, day, level, well="w1"):
+        return (i, well, "r1", at(day), level, "sensor", at(day))
+
+    waves = [
+        [reading(1, 1, 10.0), reading(2, 1, 20.0, "w2"), reading(3, 2, 5.0)],
+        [reading(4, 6, 7.0)],              # moves the watermark past days 1 and 2
+        [reading(5, 1, 99.0), reading(6, 10, 1.0)],  # day 1 is closed: 5 is dropped
+    ]
+    for rows in waves:
+        spark.createDataFrame(rows, schemas.WATER_READINGS).coalesce(1).write.mode("append").parquet(source)
+        start_daily_rollup(spark, source, out, ckpt, files_per_trigger=1, lateness="1 day").awaitTermination()
+    got = {(r.date, r.avg_water_level, r.reading_count, r.approx_reporting_wells)
+           for r in spark.read.parquet(out).collect()}
+    assert (dt.date(2024, 1, 1), 15.0, 2, 2) in got
+    assert (dt.date(2024, 1, 2), 5.0, 1, 1) in got
+    assert all(count < 3 for _, _, count, _ in got)
