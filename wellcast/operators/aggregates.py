@@ -47,6 +47,12 @@ def level_partials(level: Column, prefix: str = "") -> list[Column]:
     ]
 
 
+def _mean(exact_sum: Column, double_sum: Column, n: Column, n_big: Column) -> Column:
+    """Mean from an exact decimal sum, or from the double sum when some value
+    did not fit the decimal type; null when there is no value."""
+    return F.when(n > 0, F.when(n_big > 0, double_sum / n).otherwise(exact_sum / n))
+
+
 def level_stats(prefix: str = "", rows: Column | None = None) -> list[Column]:
     """Per (region, day) statistics from :func:`level_partials` rows.
 
@@ -54,9 +60,7 @@ def level_stats(prefix: str = "", rows: Column | None = None) -> list[Column]:
     reports; by default every partial row is a reporting well.
     """
     n = F.sum(f"{prefix}n")
-    exact_mean = F.sum(f"{prefix}sum") / n
-    double_mean = F.sum(f"{prefix}dsum") / n
-    mean = F.when(n > 0, F.when(F.sum(f"{prefix}big") > 0, double_mean).otherwise(exact_mean))
+    mean = _mean(F.sum(f"{prefix}sum"), F.sum(f"{prefix}dsum"), n, F.sum(f"{prefix}big"))
     wells = F.count(F.lit(1)) if rows is None else F.count_if(rows > 0)
     return [
         round_half_even(mean, 2).alias(f"{prefix}avg_water_level"),
@@ -82,6 +86,21 @@ def daily_groundwater(clean: DataFrame) -> DataFrame:
     return per_well.groupBy(*DAY_KEY).agg(*level_stats())
 
 
+def daily_mean_level(clean: DataFrame) -> DataFrame:
+    """Only the mean level per (region_id, date), as in :func:`daily_groundwater`.
+
+    One aggregation with partial aggregation and no well dimension: the
+    cheaper input for consumers that need only the mean (the feature table).
+    The mean is computed by the same exact formula.
+    """
+    lvl = nan_to_null("water_level")
+    n = F.count(lvl)
+    mean = _mean(
+        F.sum(exact_part(lvl)), F.sum(lvl), n, F.count_if(lvl.isNotNull() & ~fits_exact(lvl))
+    )
+    return clean.groupBy(*DAY_KEY).agg(round_half_even(mean, 2).alias("avg_water_level"))
+
+
 def daily_rainfall(clean: DataFrame) -> DataFrame:
     """Rain totals per (region_id, date) over cleaned rain rows.
 

@@ -21,6 +21,7 @@ from wellcast.operators.aggregates import (
     DAILY_GROUNDWATER_SQL,
     DAILY_RAINFALL_SQL,
     daily_groundwater,
+    daily_mean_level,
     daily_rainfall,
 )
 from wellcast.operators.cleaning import clean_rainfall, clean_water_readings
@@ -105,8 +106,12 @@ def region_features(gw: DataFrame, rain: DataFrame, regions: DataFrame) -> DataF
 
 
 def features_from_tables(readings: DataFrame, rainfall: DataFrame, regions: DataFrame) -> DataFrame:
-    """Clean, aggregate and build features from the stored tables."""
-    gw = daily_groundwater(clean_water_readings(readings))
+    """Clean, aggregate and build features from the stored tables.
+
+    Only the daily mean level is needed, so the groundwater side is the
+    single-step mean aggregate rather than the full daily statistics.
+    """
+    gw = daily_mean_level(clean_water_readings(readings))
     rain = daily_rainfall(clean_rainfall(rainfall))
     return region_features(gw, rain, regions)
 
