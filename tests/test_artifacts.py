@@ -60,3 +60,16 @@ def test_explain_report_orders_by_impact(spark):
     assert order == sorted(order)
     assert "**DECREASES** the predicted water level by **0.0000 meters**" in report
     assert report.endswith("\n---")
+
+
+def test_written_report_is_markdown_text(spark, tmp_path):
+    models = spark.createDataFrame(
+        [("r2", 1.0, [("feat_sin_day", 0.5)]), ("r1", 2.0, [("feat_cos_day", -0.25)])],
+        "region_id string, intercept double, coefficients array<struct<feature:string,weight:double>>",
+    )
+    path = str(tmp_path / "report")
+    a.write_explain_report(models, path)
+    text = "\n".join(r.value for r in spark.read.text(path).collect())
+    assert text.startswith(a.REPORT_TITLE)
+    assert text.index("## Region: r1") < text.index("## Region: r2")
+    assert "**DECREASES** the predicted water level by **0.2500 meters**" in text

@@ -188,3 +188,18 @@ SELECT artifact_name, region_id,
 FROM r
 WHERE (NOT parsed OR rk > 3) AND artifact_name NOT IN (SELECT artifact_name FROM prot)
 """
+
+
+REPORT_TITLE = "# Model Explainability Report"
+
+
+def write_explain_report(models: DataFrame, path: str, spark: SparkSession | None = None) -> None:
+    """Write the model report as markdown text: a title, then one block per
+    region in region order. The blocks are one row per region, so the single
+    output file stays small."""
+    spark = spark or models.sparkSession
+    blocks = explain_models(models, spark).select("region_id", "report")
+    title = spark.createDataFrame([("", REPORT_TITLE)], "region_id string, report string")
+    title.unionByName(blocks).orderBy("region_id").select("report").coalesce(1).write.mode(
+        "overwrite"
+    ).text(path)

@@ -30,7 +30,12 @@ from wellcast.operators.ingest import (
 from wellcast.session import new_work_dir
 from wellcast.sinks.tables import append_keyed
 from wellcast.sources.tables import read_table
-from wellcast.sources.uploads import RAINFALL_UPLOAD_COLUMNS, csv_headers, read_accepted_csv
+from wellcast.sources.uploads import (
+    RAINFALL_UPLOAD_COLUMNS,
+    READING_UPLOAD_COLUMNS,
+    csv_headers,
+    read_accepted_csv,
+)
 
 QUARANTINE = "quarantine"
 SUMMARY = "ingest_summary"
@@ -99,23 +104,31 @@ def run_csv_rainfall_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def ingest_rainfall_files(spark: SparkSession, folder: str, regions: DataFrame, out_dir: str) -> DataFrame:
+def _upload_files(spark: SparkSession, folder: str, columns: list[str], out_dir: str) -> DataFrame | None:
+    """Checked upload lines from the CSV files of ``folder``, or None."""
+    headers = csv_headers(spark, folder).checkpoint(eager=True)
+    headers.where(~F.col("accepted")).write.mode("append").parquet(f"{out_dir}/refused_files")
+    cells = read_accepted_csv(spark, headers, columns)
+    return None if cells is None else numbered_lines(cells)
+
+
+def ingest_rainfall_files(spark: SparkSession, folder: str, regions: DataFrame, out_dir: str) -> DataFrame | None:
     """Ingest rain upload CSV files from ``folder``.
 
     Files whose header is refused (a single column holding a comma) are
     written to ``refused_files`` and not read; the rest are read as text
     cells and go through :func:`ingest_rainfall`. The upload id is the file
-    name and the line number counts the header as line 1.
+    name and the line number counts the header as line 1. Returns None when
+    no file was accepted.
     """
-    headers = csv_headers(spark, folder).checkpoint(eager=True)
-    headers.where(~F.col("accepted")).write.mode("append").parquet(f"{out_dir}/refused_files")
-    cells = read_accepted_csv(spark, headers, RAINFALL_UPLOAD_COLUMNS)
-    if cells is None:
-        return spark.createDataFrame([], "upload_id string, line_no int").select(
-            "upload_id", "line_no", *[F.lit(None).cast("string").alias(c) for c in RAINFALL_INGEST_COLUMNS[2:]]
-        )
-    uploads = numbered_lines(cells)
-    return ingest_rainfall(uploads, regions, out_dir)
+    uploads = _upload_files(spark, folder, RAINFALL_UPLOAD_COLUMNS, out_dir)
+    return None if uploads is None else ingest_rainfall(uploads, regions, out_dir)
+
+
+def ingest_readings_files(spark: SparkSession, folder: str, wells: DataFrame, out_dir: str) -> DataFrame | None:
+    """Ingest level-reading upload CSV files from ``folder`` (as the rain files)."""
+    uploads = _upload_files(spark, folder, READING_UPLOAD_COLUMNS, out_dir)
+    return None if uploads is None else ingest_readings(uploads, wells, out_dir)
 
 
 def numbered_lines(cells: DataFrame) -> DataFrame:
