@@ -6,6 +6,7 @@ import pytest
 
 from frames import assert_same_rows
 from wellcast.operators import aggregates, cleaning, features
+from wellcast.plans import daily
 from wellcast.sources import tables
 
 CASES = [
@@ -22,9 +23,23 @@ CASES = [
     (tables.run_scan_readings_window, tables.SCAN_READINGS_WINDOW_SQL),
     (tables.run_scan_rainfall_window, tables.SCAN_RAINFALL_WINDOW_SQL),
     (tables.run_scan_regions, tables.SCAN_REGIONS_SQL),
+    (daily.run_late_readings_restatement, daily.LATE_READINGS_RESTATEMENT_SQL),
+    (daily.run_daily_summary_job, daily.DAILY_SUMMARY_JOB_SQL),
+    (daily.run_groundwater_aggregation_job, daily.GROUNDWATER_AGGREGATION_JOB_SQL),
 ]
 
 
 @pytest.mark.parametrize("run, sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_duckdb(spark, sf_dir, duck, run, sql):
     assert_same_rows(run(spark, sf_dir), duck.sql(sql).df())
+
+
+def test_nightly_job_at_denser_scale(spark, data_root):
+    from frames import duck_connection
+
+    dense = str(data_root / "sf0.1")
+    con = duck_connection(dense)
+    want = con.sql(daily.DAILY_SUMMARY_JOB_SQL).df()
+    con.close()
+    assert len(want) > 0
+    assert_same_rows(daily.run_daily_summary_job(spark, dense), want)

@@ -281,3 +281,31 @@ WHERE j.first_date = f.date - 8 AND f.date BETWEEN DATE '2023-01-01' AND DATE '2
 
 
 DAILY_SUMMARY_JOB_SQL, BACKFILL_DAILY_SUMMARY_SQL, GROUNDWATER_AGGREGATION_JOB_SQL = _sqls()
+
+
+def _late_sql() -> str:
+    stats = """
+      round_even(CAST(avg(TRY_CAST(lvl AS DECIMAL(38,10))) AS DECIMAL(38,10)), 2)::DOUBLE AS avg_l,
+      round_even(min(lvl), 2) AS min_l, round_even(max(lvl), 2) AS max_l,
+      count(lvl) AS n, count(DISTINCT well_id) AS wells"""
+    return f"""
+WITH c AS (
+  SELECT region_id, well_id, CAST(timezone('UTC', "timestamp") AS DATE) AS date,
+         CASE WHEN CAST(water_level AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE water_level END AS lvl,
+         timezone('UTC', loaded_at) AS loaded
+  FROM water_readings
+  WHERE well_id <> '' AND region_id <> '' AND water_level IS NOT NULL AND "timestamp" IS NOT NULL),
+f AS (SELECT *, loaded > CAST(date AS TIMESTAMP) + INTERVAL 26 HOUR AS late FROM c),
+k AS (SELECT region_id, date, count(*) AS late_rows FROM f WHERE late GROUP BY region_id, date),
+a AS (SELECT region_id, date, {stats} FROM f GROUP BY region_id, date),
+o AS (SELECT region_id, date, {stats} FROM f WHERE NOT late GROUP BY region_id, date)
+SELECT k.region_id, k.date, k.late_rows,
+       NOT (o.region_id IS NOT NULL
+            AND a.avg_l IS NOT DISTINCT FROM o.avg_l AND a.min_l IS NOT DISTINCT FROM o.min_l
+            AND a.max_l IS NOT DISTINCT FROM o.max_l AND a.n = o.n AND a.wells = o.wells) AS changed
+FROM k JOIN a ON a.region_id = k.region_id AND a.date = k.date
+LEFT JOIN o ON o.region_id = k.region_id AND o.date = k.date
+"""
+
+
+LATE_READINGS_RESTATEMENT_SQL = _late_sql()
