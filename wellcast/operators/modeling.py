@@ -40,9 +40,6 @@ MODEL_TYPE = "LinearRegression"
 # Label written with every forecast row.
 MODEL_VERSION = "v1.0-linear-baseline"
 WEIGHT_COLUMNS = ["w_" + f.removeprefix("feat_") for f in MODEL_FEATURES]
-COEFFICIENTS_TYPE = T.ArrayType(
-    T.StructType([T.StructField("feature", T.StringType()), T.StructField("weight", T.DoubleType())])
-)
 
 
 # ---------------------------------------------------------------- split

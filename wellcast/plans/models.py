@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast import schemas
@@ -27,6 +27,8 @@ from wellcast.operators.modeling import (
     read_active_models,
     train_region_models,
 )
+from wellcast.operators.ranking import global_position
+from wellcast.sources.tables import read_table
 from wellcast.sinks.tables import (
     read_current,
     read_partitioned,
@@ -62,8 +64,6 @@ def read_forecasts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def init_warehouse(spark: SparkSession, source_dir: str, out_dir: str) -> None:
     """Seed a warehouse with the stored model runs, registry and forecasts."""
-    from wellcast.sources.tables import read_table
-
     if not table_exists(spark, f"{out_dir}/{RUNS}"):
         read_table(spark, source_dir, "model_runs").write.mode("append").parquet(f"{out_dir}/{RUNS}")
     if read_current(spark, f"{out_dir}/{REGISTRY}") is None:
@@ -99,8 +99,7 @@ def training_job(
     if table_exists(spark, runs_path):
         existing = read_runs(spark, out_dir)
         first_id = (existing.agg(F.max("run_id")).first()[0] or 0) + 1
-    # One row per trained region: numbering them needs no partitioning.
-    numbered = models.withColumn("_i", F.row_number().over(Window.orderBy("region_id")))
+    numbered = global_position(models, [F.col("region_id")], "_i")
     base_name = F.concat_ws("_", F.col("region_id"), F.lit(stamp), F.lit(code_version))
     records = as_coefficients(numbered).select(
         (F.col("_i") + F.lit(first_id - 1)).cast("bigint").alias("run_id"),
