@@ -43,3 +43,20 @@ def test_nightly_job_at_denser_scale(spark, data_root):
     con.close()
     assert len(want) > 0
     assert_same_rows(daily.run_daily_summary_job(spark, dense), want)
+
+
+def test_window_scan_prunes_date_partitions(spark, sf_dir, capsys):
+    from wellcast.functions.timeparse import utc_day
+    from wellcast.session import new_work_dir
+
+    root = new_work_dir(spark, "test-partitioned")
+    readings = tables.read_table(spark, sf_dir, "water_readings")
+    readings.withColumn("date", utc_day("timestamp")).write.partitionBy("date").parquet(
+        f"{root}/water_readings.parquet"
+    )
+    stored = tables.read_table(spark, root, "water_readings")
+    window = tables.scan_readings_window(stored, "2024-02-01", "2024-03-01")
+    window.explain()
+    assert "PartitionFilters: [isnotnull(date" in capsys.readouterr().out
+    want = tables.scan_readings_window(readings, "2024-02-01", "2024-03-01")
+    assert_same_rows(window, want.toPandas())

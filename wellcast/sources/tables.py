@@ -58,24 +58,46 @@ def utc_instant(value: str | dt.datetime | dt.date) -> Column:
     return F.lit(text).cast("timestamp")
 
 
+PARTITION_DATE = "date"
+
+
+def _day_text(value) -> str:
+    if isinstance(value, (dt.date, dt.datetime)):
+        return value.strftime("%Y-%m-%d")
+    return str(value)[:10]
+
+
+def time_window(df: DataFrame, start, end) -> DataFrame:
+    """Rows with ``start <= timestamp < end``.
+
+    When the table is stored partitioned by its UTC event day (a ``date``
+    partition column), the day range is filtered too, so Spark prunes whole
+    partitions before reading any file.
+    """
+    ts = F.col("timestamp")
+    cond = (ts >= utc_instant(start)) & (ts < utc_instant(end))
+    if PARTITION_DATE in df.columns:
+        day = F.col(PARTITION_DATE)
+        cond = cond & (day >= F.lit(_day_text(start)).cast("date")) & (
+            day <= F.lit(_day_text(end)).cast("date")
+        )
+    return df.where(cond)
+
+
 def scan_readings_window(readings: DataFrame, start, end) -> DataFrame:
     """Level readings with ``start <= timestamp < end``, the five job columns.
 
     Nothing is cleaned or removed: a re-delivered reading appears once per
     delivery.
     """
-    ts = F.col("timestamp")
-    return readings.where((ts >= utc_instant(start)) & (ts < utc_instant(end))).select(
+    return time_window(readings, start, end).select(
         "well_id", "region_id", "timestamp", "water_level", "source"
     )
 
 
 def scan_rainfall_window(rainfall: DataFrame, start, end) -> DataFrame:
     """Rain rows with ``start <= timestamp < end``, the four job columns."""
-    ts = F.col("timestamp")
-    return rainfall.where((ts >= utc_instant(start)) & (ts < utc_instant(end))).select(
-        "region_id", "timestamp", "amount_mm", "source"
-    )
+    return time_window(rainfall, start, end).select("region_id", "timestamp", "amount_mm", "source")
 
 
 def scan_regions(regions: DataFrame, active_only: bool = True) -> DataFrame:
