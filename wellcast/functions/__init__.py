@@ -1,0 +1 @@
+"""Column expressions: time parsing, number parsing, exact sums."""

@@ -1,0 +1 @@
+"""Batch jobs: nightly summary, backfill, ingest, models, maintenance, orchestration."""

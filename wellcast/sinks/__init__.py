@@ -1,0 +1 @@
+"""Writers for day-partitioned, merged and versioned tables."""

@@ -1,0 +1 @@
+"""Reads of stored tables and uploaded files."""

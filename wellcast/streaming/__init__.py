@@ -1,0 +1 @@
+"""Structured Streaming jobs: upload ingest and the daily rollup."""
