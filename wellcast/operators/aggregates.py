@@ -86,6 +86,17 @@ def daily_groundwater(clean: DataFrame) -> DataFrame:
     return per_well.groupBy(*DAY_KEY).agg(*level_stats())
 
 
+def mean_level(level: Column) -> Column:
+    """Aggregate: mean of a level column as in :func:`daily_groundwater`
+    (NaN skipped, exact decimal sum, half-even to 2 decimals)."""
+    lvl = nan_to_null(level)
+    n = F.count(lvl)
+    mean = _mean(
+        F.sum(exact_part(lvl)), F.sum(lvl), n, F.count_if(lvl.isNotNull() & ~fits_exact(lvl))
+    )
+    return round_half_even(mean, 2)
+
+
 def daily_mean_level(clean: DataFrame) -> DataFrame:
     """Only the mean level per (region_id, date), as in :func:`daily_groundwater`.
 
@@ -93,12 +104,7 @@ def daily_mean_level(clean: DataFrame) -> DataFrame:
     cheaper input for consumers that need only the mean (the feature table).
     The mean is computed by the same exact formula.
     """
-    lvl = nan_to_null("water_level")
-    n = F.count(lvl)
-    mean = _mean(
-        F.sum(exact_part(lvl)), F.sum(lvl), n, F.count_if(lvl.isNotNull() & ~fits_exact(lvl))
-    )
-    return clean.groupBy(*DAY_KEY).agg(round_half_even(mean, 2).alias("avg_water_level"))
+    return clean.groupBy(*DAY_KEY).agg(mean_level(F.col("water_level")).alias("avg_water_level"))
 
 
 def daily_rainfall(clean: DataFrame) -> DataFrame:

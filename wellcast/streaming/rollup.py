@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wellcast import schemas
 from wellcast.functions.numbers import nan_to_null, round_half_even
 from wellcast.functions.timeparse import utc_day
+from wellcast.operators.aggregates import mean_level
 from wellcast.operators.cleaning import clean_water_readings
 
 DEFAULT_LATENESS = "2 days"
@@ -35,7 +36,7 @@ def daily_rollup(readings: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataF
         clean.withWatermark("timestamp", lateness)
         .groupBy(F.window("timestamp", "1 day").alias("w"), "region_id")
         .agg(
-            F.avg(level).alias("_avg"),
+            mean_level(F.col("water_level")).alias("avg_water_level"),
             F.min(level).alias("_min"),
             F.max(level).alias("_max"),
             F.count(level).alias("reading_count"),
@@ -44,7 +45,7 @@ def daily_rollup(readings: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataF
         .select(
             "region_id",
             utc_day(F.col("w.start")).alias("date"),
-            round_half_even(F.col("_avg"), 2).alias("avg_water_level"),
+            "avg_water_level",
             round_half_even(F.col("_min"), 2).alias("min_water_level"),
             round_half_even(F.col("_max"), 2).alias("max_water_level"),
             "reading_count",
