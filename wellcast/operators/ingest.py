@@ -318,7 +318,7 @@ def _duck_strict(col: str) -> str:
 
 NORMALIZE_UTC_MIDNIGHT_SQL = f"""
 SELECT upload_id, line_no,
-       date_trunc('day', timezone('UTC', {_duck_instant('"timestamp"')})) AS day
+       timezone('UTC', date_trunc('day', timezone('UTC', {_duck_instant('"timestamp"')}))) AS day
 FROM reading_uploads
 """
 
