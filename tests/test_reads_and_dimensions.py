@@ -84,3 +84,16 @@ def test_region_updates_later_request_wins(spark):
     got = {r.region_id: (r.name, r.critical_level)
            for r in dimensions.apply_region_updates(reqs, regions).collect()}
     assert got == {"r1": ("New", 8.5), "r2": ("Two", 1.0)}
+
+
+def test_global_position_with_a_hot_value(spark):
+    from pyspark.sql import functions as F
+
+    # Two thirds of the rows share one status value; ids break the ties.
+    rows = [("active" if i % 3 else ("inactive" if i % 2 else None), f"w{i:05d}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "status string, well_id string").repartition(7)
+    got = global_position(df, [F.col("status").asc_nulls_first(), F.col("well_id")]).collect()
+    want = sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1]))
+    assert sorted((r.position, r.status, r.well_id) for r in got) == [
+        (i + 1, s, w) for i, (s, w) in enumerate(want)
+    ]

@@ -29,6 +29,7 @@ from wellcast.operators.features import (
     season_sin,
 )
 from wellcast.schemas import MODEL_FEATURES, TARGET
+from wellcast.session import checkpointed
 from wellcast.sources.tables import read_table
 
 MIN_HISTORY_ROWS = 90
@@ -145,7 +146,7 @@ def train_region_models(features: DataFrame, min_rows: int = MIN_HISTORY_ROWS) -
     """
     # The split feeds four aggregations; materialise it once (feature rows
     # are one per region and day) and cut the lineage back to the readings.
-    split = chrono_split(features, min_rows).checkpoint(eager=True)
+    split = checkpointed(chrono_split(features, min_rows))
     train = split.where(F.col("part") == "train")
     models = fit_linear_models(train)
     test = persistence_errors(split.where(F.col("part") == "test"))

@@ -45,7 +45,7 @@ from wellcast.operators.features import (
     region_features,
     region_features_sql,
 )
-from wellcast.session import new_work_dir
+from wellcast.session import checkpointed, new_work_dir
 from wellcast.sinks.tables import overwrite_days, read_partitioned, upsert_partitions
 from wellcast.sources.tables import read_table, scan_rainfall_window, scan_readings_window
 
@@ -136,8 +136,8 @@ def rerun_days(spark: SparkSession, source_dir: str, out_dir: str, days: list) -
     start, end = wanted[0] - dt.timedelta(days=HISTORY_ROWS), wanted[-1] + dt.timedelta(days=1)
     raw_readings, raw_rain = _with_ids(*_window_inputs(spark, source_dir, start, end))
     regions = read_table(spark, source_dir, "regions")
-    gw = daily_groundwater(clean_water_readings(raw_readings)).checkpoint(eager=True)
-    rain = daily_rainfall(clean_rainfall(raw_rain)).checkpoint(eager=True)
+    gw = checkpointed(daily_groundwater(clean_water_readings(raw_readings)))
+    rain = checkpointed(daily_rainfall(clean_rainfall(raw_rain)))
     feats = complete_history_features(gw, rain, regions)
     overwrite_days(spark, gw, f"{out_dir}/{GROUNDWATER}", wanted)
     overwrite_days(spark, rain, f"{out_dir}/{RAINFALL}", wanted)

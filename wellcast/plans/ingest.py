@@ -27,7 +27,7 @@ from wellcast.operators.ingest import (
     validate_rainfall,
     validate_readings,
 )
-from wellcast.session import new_work_dir
+from wellcast.session import checkpointed, new_work_dir
 from wellcast.sinks.tables import append_keyed
 from wellcast.sources.tables import read_table
 from wellcast.sources.uploads import (
@@ -59,7 +59,7 @@ def write_ingest_outputs(results: DataFrame, accepted: DataFrame, out_dir: str,
 
 def ingest_readings(uploads: DataFrame, wells: DataFrame, out_dir: str) -> DataFrame:
     """Validate uploaded reading lines and write readings, quarantine and summary."""
-    results = validate_readings(uploads, wells).checkpoint(eager=True)
+    results = checkpointed(validate_readings(uploads, wells))
     accepted = results.where(F.col("status") == INSERTED).select(
         _line_id().alias("reading_id"),
         "well_id",
@@ -76,7 +76,7 @@ def ingest_readings(uploads: DataFrame, wells: DataFrame, out_dir: str) -> DataF
 
 def ingest_rainfall(uploads: DataFrame, regions: DataFrame, out_dir: str) -> DataFrame:
     """Validate uploaded rain lines and write rain rows, quarantine and summary."""
-    results = validate_rainfall(uploads, regions).checkpoint(eager=True)
+    results = checkpointed(validate_rainfall(uploads, regions))
     accepted = results.where(F.col("status") == INSERTED).select(
         _line_id().alias("rain_id"),
         "region_id",
@@ -106,7 +106,7 @@ def run_csv_rainfall_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _upload_files(spark: SparkSession, folder: str, columns: list[str], out_dir: str) -> DataFrame | None:
     """Checked upload lines from the CSV files of ``folder``, or None."""
-    headers = csv_headers(spark, folder).checkpoint(eager=True)
+    headers = checkpointed(csv_headers(spark, folder))
     headers.where(~F.col("accepted")).write.mode("append").parquet(f"{out_dir}/refused_files")
     cells = read_accepted_csv(spark, headers, columns)
     return None if cells is None else numbered_lines(cells)

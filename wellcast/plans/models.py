@@ -28,7 +28,7 @@ from wellcast.operators.modeling import (
     train_region_models,
 )
 from wellcast.operators.ranking import global_position
-from wellcast.sources.tables import read_table
+from wellcast.session import checkpointed
 from wellcast.sinks.tables import (
     read_current,
     read_partitioned,
@@ -36,6 +36,7 @@ from wellcast.sinks.tables import (
     table_exists,
     write_version,
 )
+from wellcast.sources.tables import read_table
 
 RUNS = "model_runs"
 REGISTRY = "model_registry"
@@ -92,7 +93,7 @@ def training_job(
         raise ValueError("feature table is empty: nothing to train")
     now = (trained_at or dt.datetime.now(dt.timezone.utc)).replace(microsecond=0)
     stamp = now.astimezone(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
-    models = train_region_models(features).checkpoint(eager=True)
+    models = checkpointed(train_region_models(features))
     runs_path = f"{out_dir}/{RUNS}"
     first_id = 1
     existing = None
@@ -133,7 +134,7 @@ def promotion_job(spark: SparkSession, out_dir: str, promoted_at: dt.datetime |
     least one region is promoted. Returns the per-region decisions."""
     runs = read_runs(spark, out_dir)
     registry = read_registry(spark, out_dir)
-    decisions = promote_models(runs, registry).checkpoint(eager=True)
+    decisions = checkpointed(promote_models(runs, registry))
     if decisions.where(F.col("decision") == "promoted").isEmpty():
         return decisions
     when = (promoted_at or dt.datetime.now(dt.timezone.utc)).isoformat()
@@ -164,9 +165,9 @@ def verify_forecast_write(spark: SparkSession, out_dir: str, batch: DataFrame) -
         .join(F.broadcast(regions), "region_id", "left_semi")
         .groupBy("region_id").agg(F.count(F.lit(1)).alias("rows"))
     )
-    result = regions.join(counts, "region_id", "left").select(
+    result = checkpointed(regions.join(counts, "region_id", "left").select(
         "region_id", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
-    ).checkpoint(eager=True)
+    ))
     if not result.where(F.col("rows") == 0).isEmpty():
         raise RuntimeError("forecast write check failed: a written region has no rows")
     return result
@@ -180,7 +181,7 @@ def forecast_job(spark: SparkSession, features: DataFrame, out_dir: str) -> Data
     """
     models = read_active_models(read_registry(spark, out_dir), read_runs(spark, out_dir))
     batch = forecast(features, models).withColumn("created_at", F.current_timestamp())
-    batch = batch.select(*[f.name for f in schemas.FORECASTS.fields]).checkpoint(eager=True)
+    batch = checkpointed(batch.select(*[f.name for f in schemas.FORECASTS.fields]))
     replace_overlap(spark, batch, f"{out_dir}/{FORECASTS}", schema=schemas.FORECASTS)
     verify_forecast_write(spark, out_dir, batch)
     return batch

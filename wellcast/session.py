@@ -90,3 +90,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     The folder is created by the first write into it.
     """
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """Materialise ``df`` to the shared checkpoint folder and cut its lineage.
+
+    Used where a result feeds several later steps, so that it is computed
+    once and a lost executor does not force a recomputation from the raw
+    tables.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wellcast.session import new_work_dir
+from wellcast.session import checkpointed, new_work_dir
 
 
 def _date_text(value) -> str:
@@ -78,7 +78,7 @@ def overwrite_days(
     """
     wanted = [_date_text(d) for d in days]
     wanted_dates = [F.lit(d).cast("date") for d in wanted]
-    rows = df.where(F.col(date_col).isin(wanted_dates)).checkpoint(eager=True)
+    rows = checkpointed(df.where(F.col(date_col).isin(wanted_dates)))
     write_partitions(rows, path, date_col)
     present = {_date_text(r[0]) for r in rows.select(date_col).distinct().collect()}
     if not table_exists(spark, path):
@@ -120,7 +120,7 @@ def upsert_partitions(
     partitions are staged under the checkpoint root, then swapped in with a
     dynamic partition overwrite.
     """
-    new_rows = new_rows.checkpoint(eager=True)
+    new_rows = checkpointed(new_rows)
     cols = new_rows.columns
     if table_exists(spark, path):
         old = read_partitioned(spark, path, schema).select(*cols)
@@ -151,7 +151,7 @@ def replace_overlap(
     rewritten, through a staging folder. The batch's region and date sets
     are one row per region or day and are broadcast.
     """
-    batch = batch.checkpoint(eager=True)
+    batch = checkpointed(batch)
     cols = batch.columns
     if table_exists(spark, path):
         old = read_partitioned(spark, path, schema).select(*cols)
