@@ -103,6 +103,8 @@ def test_full_run_records_failure_and_skips(spark, sf_dir):
     assert records["promote"].status == records["forecast"].status == "skipped"
     assert all(r.finished_at >= r.started_at for r in records.values())
     assert not orchestration.run_in_progress(spark, out)
+    history = orchestration.run_history(spark, out).collect()
+    assert len(history) == 1 and history[0].state == "failed" and "train" in history[0].detail
 
 
 def test_full_run_refuses_while_running(spark, sf_dir):

@@ -6,6 +6,7 @@
     python -m wellcast.cli ingest-readings --source DIR --out DIR
     python -m wellcast.cli ingest-rainfall --source DIR --out DIR
     python -m wellcast.cli restate --source DIR --out DIR
+    python -m wellcast.cli status --out DIR
 
 ``--source`` holds the stored tables (``<table>.parquet``), ``--out`` is the
 warehouse folder the jobs write. Spark settings come from the usual
@@ -23,9 +24,9 @@ from wellcast.session import build_session
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="wellcast")
     parser.add_argument("job", choices=[
-        "nightly", "backfill", "full-run", "ingest-readings", "ingest-rainfall", "restate",
+        "nightly", "backfill", "full-run", "ingest-readings", "ingest-rainfall", "restate", "status",
     ])
-    parser.add_argument("--source", required=True)
+    parser.add_argument("--source")
     parser.add_argument("--out", required=True)
     parser.add_argument("--day")
     parser.add_argument("--first")
@@ -36,7 +37,11 @@ def main(argv: list[str] | None = None) -> None:
     from wellcast.plans import daily, ingest, maintenance, orchestration
     from wellcast.sources.tables import read_table
 
-    if args.job == "nightly":
+    if args.job != "status" and not args.source:
+        parser.error("--source is required for this job")
+    if args.job == "status":
+        orchestration.run_history(spark, args.out).orderBy("started_at").show(truncate=False)
+    elif args.job == "nightly":
         rows = daily.daily_summary_job(spark, args.source, args.out, args.day).count()
         print(f"feature rows written for {args.day}: {rows}")
     elif args.job == "backfill":

@@ -59,6 +59,22 @@ def run_in_progress(spark: SparkSession, out_dir: str) -> bool:
     return not started.join(ended, "run_id", "left_anti").isEmpty()
 
 
+def run_history(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per run of the warehouse: start, end, final state and detail.
+
+    A run without an end row is still in progress (state 'running').
+    """
+    log = spark.read.parquet(f"{out_dir}/{RUN_LOG}")
+    started = log.where(F.col("state") == "running").select("run_id", F.col("at").alias("started_at"))
+    ended = log.where(F.col("state") != "running").select(
+        "run_id", F.col("at").alias("finished_at"), F.col("state").alias("final_state"), "detail"
+    )
+    return started.join(ended, "run_id", "left").select(
+        "run_id", "started_at", "finished_at",
+        F.coalesce(F.col("final_state"), F.lit("running")).alias("state"), "detail",
+    )
+
+
 def full_run(spark: SparkSession, source_dir: str, out_dir: str, day) -> DataFrame:
     """Run the four stages for day D and return one record per stage."""
     if run_in_progress(spark, out_dir):
