@@ -8,6 +8,9 @@ and written in ``foreachBatch``:
 * ``accepted/batch_id=<n>/``    accepted lines with their parsed values
 * ``quarantine/batch_id=<n>/``  rejected lines with the first failing reason
 
+Upload files are capped in size at the source (at most a few thousand
+lines each), so ``maxFilesPerTrigger`` also bounds the lines per trigger.
+
 Each batch overwrites only its own ``batch_id`` partition, so a micro-batch
 that is replayed after a failure replaces its earlier output instead of
 duplicating it; together with the checkpointed source offsets this gives
