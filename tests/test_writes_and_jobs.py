@@ -210,3 +210,24 @@ def test_region_updates_job_writes_version_and_rejections(spark):
     assert got == {"r1": ("A2", 3.5, True, t), "r2": ("B", 2.0, False, t)}
     rejected = sorted(r.request_id for r in spark.read.parquet(f"{out}/rejected_requests").collect())
     assert rejected == [2, 4]
+
+
+def test_ingest_rerun_appends_nothing_twice_and_ignores_uncommitted_rows(spark):
+    from wellcast import schemas
+    from wellcast.plans import ingest as jobs
+
+    wells = spark.createDataFrame([("w1", "r1", 1.0, "active", None)], schemas.WELLS)
+    lines = [("f1", i, "w1", "r1", None, str(i), None) for i in range(2, 12)] + [
+        ("f2", 2, "w9", "r1", None, "1", None),
+    ]
+    uploads = spark.createDataFrame(lines, schemas.READING_UPLOADS)
+    out = new_work_dir(spark, "test-ingest")
+    first = jobs.ingest_readings(uploads, wells, out)
+    assert first.count() == 11
+    assert jobs.ingest_readings(uploads, wells, out).count() == 0
+    assert jobs.read_loaded(spark, out, "water_readings").count() == 10
+    assert jobs.read_loaded(spark, out, jobs.QUARANTINE).count() == 1
+    # Rows appended by a run that stopped before its load-log entry stay unread.
+    orphan = jobs.read_loaded(spark, out, "water_readings").limit(3).withColumn("load_id", F.lit("stopped-run"))
+    orphan.write.mode("append").partitionBy("load_id").parquet(f"{out}/water_readings")
+    assert jobs.read_loaded(spark, out, "water_readings").count() == 10

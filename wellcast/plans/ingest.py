@@ -1,20 +1,26 @@
 """Batch ingest jobs for uploaded reading and rain lines.
 
-Each job validates every line once (the result is checkpointed, so the
-lookups run once), then writes three outputs under ``out_dir``:
-
-* ``<table>/upload_id=.../``     accepted rows as stored table rows
-* ``quarantine/upload_id=.../``  rejected lines with their reason
-* ``ingest_summary/``            per-file totals of this load
-
-Outputs are partitioned by upload file and written with dynamic partition
-overwrite, so loading the same file again replaces its rows instead of
-appending them twice. Accepted rows get a stable id derived from
-(upload_id, line_no).
+Each run validates the lines of upload files not loaded before (the result
+is checkpointed, so the lookups run once) and appends, under ``out_dir``:
+
+* ``<table>/load_id=<run>/``       accepted rows as stored table rows
+* ``quarantine/load_id=<run>/``    rejected lines with their reason
+* ``ingest_summary/``              per-file totals
+* ``loads/``                       load log: one row per upload file and run
+
+A run's rows count only once its files are in the load log, which is
+appended last; :func:`read_loaded` returns only such rows. A run that stops
+before that leaves rows nobody reads, and loading the same file again later
+skips it (the log lists it) or, after a stopped run, loads it once. One
+partition per run keeps the number of folders independent of the number of
+files. Accepted rows get a stable id derived from (upload_id, line_no).
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +34,7 @@ from wellcast.operators.ingest import (
     validate_readings,
 )
 from wellcast.session import checkpointed, new_work_dir
-from wellcast.sinks.tables import append_keyed
+from wellcast.sinks.tables import table_exists
 from wellcast.sources.tables import read_table
 from wellcast.sources.uploads import (
     RAINFALL_UPLOAD_COLUMNS,
@@ -39,6 +45,7 @@ from wellcast.sources.uploads import (
 
 QUARANTINE = "quarantine"
 SUMMARY = "ingest_summary"
+LOADS = "loads"
 
 
 def _line_id() -> F.Column:
@@ -49,17 +56,50 @@ def _load_time(event_time: F.Column) -> F.Column:
     return F.coalesce(event_time, F.current_timestamp())
 
 
-def write_ingest_outputs(results: DataFrame, accepted: DataFrame, out_dir: str, table: str, columns: list[str]) -> None:
-    append_keyed(accepted, f"{out_dir}/{table}", "upload_id")
-    rejected = results.where(F.col("status") == REJECTED).select(*columns)
-    append_keyed(rejected, f"{out_dir}/{QUARANTINE}", "upload_id")
-    summary = ingest_summary(results).withColumn("loaded_at", F.current_timestamp())
+def not_yet_loaded(uploads: DataFrame, out_dir: str) -> DataFrame:
+    """Upload lines whose file is not in the load log of ``out_dir``.
+
+    The log has one row per loaded file, far fewer than lines.
+    """
+    spark = uploads.sparkSession
+    log = f"{out_dir}/{LOADS}"
+    if not table_exists(spark, log):
+        return uploads
+    loaded = spark.read.parquet(log).select("upload_id").distinct()
+    return uploads.join(loaded, "upload_id", "left_anti")
+
+
+def read_loaded(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """Rows of a landing table (or the quarantine) from committed loads only."""
+    rows = spark.read.parquet(f"{out_dir}/{table}")
+    committed = spark.read.parquet(f"{out_dir}/{LOADS}").select("load_id").distinct()
+    return rows.join(F.broadcast(committed), "load_id", "left_semi")
+
+
+def _append(df: DataFrame, path: str) -> None:
+    df.write.mode("append").partitionBy("load_id").parquet(path)
+
+
+def write_ingest_outputs(results: DataFrame, accepted: DataFrame, out_dir: str, table: str, columns: list[str]) -> str:
+    """Append one load: rows, quarantine and summary first, the load log last."""
+    load_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    tag = F.lit(load_id)
+    _append(accepted.withColumn("load_id", tag), f"{out_dir}/{table}")
+    _append(results.where(F.col("status") == REJECTED).select(*columns).withColumn("load_id", tag),
+            f"{out_dir}/{QUARANTINE}")
+    summary = ingest_summary(results).withColumn("load_id", tag).withColumn("loaded_at", F.current_timestamp())
     summary.coalesce(1).write.mode("append").parquet(f"{out_dir}/{SUMMARY}")
+    log = results.select("upload_id").distinct().withColumn("load_id", tag).withColumn(
+        "loaded_at", F.current_timestamp()
+    )
+    log.coalesce(1).write.mode("append").parquet(f"{out_dir}/{LOADS}")
+    return load_id
 
 
 def ingest_readings(uploads: DataFrame, wells: DataFrame, out_dir: str) -> DataFrame:
-    """Validate uploaded reading lines and write readings, quarantine and summary."""
-    results = checkpointed(validate_readings(uploads, wells))
+    """Validate new uploaded reading lines; append readings, quarantine,
+    summary and the load log. Returns this run's line results."""
+    results = checkpointed(validate_readings(not_yet_loaded(uploads, out_dir), wells))
     accepted = results.where(F.col("status") == INSERTED).select(
         _line_id().alias("reading_id"),
         "well_id",
@@ -69,14 +109,16 @@ def ingest_readings(uploads: DataFrame, wells: DataFrame, out_dir: str) -> DataF
         "source",
         F.current_timestamp().alias("loaded_at"),
         "upload_id",
+        "line_no",
     )
     write_ingest_outputs(results, accepted, out_dir, "water_readings", READINGS_INGEST_COLUMNS)
     return results.select(*READINGS_INGEST_COLUMNS)
 
 
 def ingest_rainfall(uploads: DataFrame, regions: DataFrame, out_dir: str) -> DataFrame:
-    """Validate uploaded rain lines and write rain rows, quarantine and summary."""
-    results = checkpointed(validate_rainfall(uploads, regions))
+    """Validate new uploaded rain lines; append rain rows, quarantine,
+    summary and the load log. Returns this run's line results."""
+    results = checkpointed(validate_rainfall(not_yet_loaded(uploads, out_dir), regions))
     accepted = results.where(F.col("status") == INSERTED).select(
         _line_id().alias("rain_id"),
         "region_id",
@@ -85,6 +127,7 @@ def ingest_rainfall(uploads: DataFrame, regions: DataFrame, out_dir: str) -> Dat
         "source",
         F.current_timestamp().alias("loaded_at"),
         "upload_id",
+        "line_no",
     )
     write_ingest_outputs(results, accepted, out_dir, "rainfall", RAINFALL_INGEST_COLUMNS)
     return results.select(*RAINFALL_INGEST_COLUMNS)

@@ -197,12 +197,3 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType | None = N
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(f"{root}/v={version}")
-
-
-def append_keyed(df: DataFrame, path: str, partition_col: str) -> None:
-    """Append rows grouped by a load key (for example the upload file id).
-
-    Each key's partition is replaced as a whole, so loading the same file
-    again replaces its rows instead of duplicating them.
-    """
-    write_partitions(df, path, partition_col, compact=False)
