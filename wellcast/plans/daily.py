@@ -116,8 +116,10 @@ def daily_summary_job(spark: SparkSession, source_dir: str, out_dir: str, day) -
     start, end = d - dt.timedelta(days=HISTORY_ROWS), d + dt.timedelta(days=1)
     raw_readings, raw_rain = _with_ids(*_window_inputs(spark, source_dir, start, end))
     regions = read_table(spark, source_dir, "regions")
-    gw = daily_groundwater(clean_water_readings(raw_readings))
-    rain = daily_rainfall(clean_rainfall(raw_rain))
+    # The window's daily aggregates feed both the writes and the features:
+    # materialise them once (one row per region and day).
+    gw = checkpointed(daily_groundwater(clean_water_readings(raw_readings)))
+    rain = checkpointed(daily_rainfall(clean_rainfall(raw_rain)))
     feats = region_features(gw, rain, regions)
     overwrite_days(spark, gw, f"{out_dir}/{GROUNDWATER}", [d])
     overwrite_days(spark, rain, f"{out_dir}/{RAINFALL}", [d])
