@@ -89,6 +89,7 @@ def training_job(
     Fails when the feature table is empty, and when a new artifact name
     already exists in the run log (records are never overwritten).
     """
+    features = checkpointed(features)
     if features.isEmpty():
         raise ValueError("feature table is empty: nothing to train")
     now = (trained_at or dt.datetime.now(dt.timezone.utc)).replace(microsecond=0)
