@@ -56,7 +56,7 @@ def _norm_value(v):
         return tuple((k, _norm_value(x)) for k, x in v.items())
     if hasattr(v, "asDict"):
         return tuple((k, _norm_value(x)) for k, x in v.asDict(recursive=False).items())
-    if pd.isna(v) if not isinstance(v, (str, bytes)) else False:
+    if not isinstance(v, (str, bytes)) and pd.isna(v):
         return None
     return v
 
