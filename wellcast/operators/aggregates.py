@@ -140,6 +140,21 @@ def daily_rainfall(clean: DataFrame) -> DataFrame:
     )
 
 
+def daily_rain_total(clean: DataFrame) -> DataFrame:
+    """Only total_rainfall_mm per (region_id, date), as in :func:`daily_rainfall`.
+
+    One aggregation without the source level: the cheaper input for the
+    feature table, which uses nothing else of the daily rain row.
+    """
+    amount = nan_to_null("amount_mm")
+    big = F.sum(F.when(~fits_exact(amount), amount))
+    exact = F.sum(exact_part(amount))
+    total = F.when(big.isNotNull(), F.coalesce(exact.cast("double"), F.lit(0.0)) + big).otherwise(exact)
+    return clean.groupBy(*DAY_KEY).agg(
+        round_half_even(F.coalesce(total, F.lit(0)), 2).alias("total_rainfall_mm")
+    )
+
+
 def active_wells_per_region(wells: DataFrame) -> DataFrame:
     """Active wells per region; a null status is the declared default 'active'."""
     status = F.col("status")

@@ -22,6 +22,7 @@ from wellcast.operators.aggregates import (
     DAILY_RAINFALL_SQL,
     daily_groundwater,
     daily_mean_level,
+    daily_rain_total,
     daily_rainfall,
 )
 from wellcast.operators.cleaning import clean_rainfall, clean_water_readings
@@ -108,11 +109,11 @@ def region_features(gw: DataFrame, rain: DataFrame, regions: DataFrame) -> DataF
 def features_from_tables(readings: DataFrame, rainfall: DataFrame, regions: DataFrame) -> DataFrame:
     """Clean, aggregate and build features from the stored tables.
 
-    Only the daily mean level is needed, so the groundwater side is the
-    single-step mean aggregate rather than the full daily statistics.
+    Only the daily mean level and rain total are needed, so both sides are
+    single-step aggregates rather than the full daily statistics.
     """
     gw = daily_mean_level(clean_water_readings(readings))
-    rain = daily_rainfall(clean_rainfall(rainfall))
+    rain = daily_rain_total(clean_rainfall(rainfall))
     return region_features(gw, rain, regions)
 
 
