@@ -74,15 +74,21 @@ def test_versioned_table(spark):
     assert [r.region_id for r in sinks.read_current(spark, root).collect()] == ["b"]
 
 
-def test_backfill_equals_nightly_runs(spark, sf_dir):
+def test_backfill_equals_nightly_runs(spark, data_root):
+    dense = str(data_root / "sf0.1")
     out = new_work_dir(spark, "test-backfill")
-    first, last = dt.date(2024, 3, 1), dt.date(2024, 3, 20)
-    filled = daily.backfill_daily_summary(spark, sf_dir, out, first, last).collect()
-    assert all(first <= r.date <= last for r in filled)
-    days = sorted({r.date for r in filled})[:2] or [first]
-    for day in days:
-        nightly = daily.daily_summary_job(spark, sf_dir, new_work_dir(spark, "test-night"), day)
+    first, last = dt.date(2024, 6, 10), dt.date(2024, 6, 16)
+    filled = daily.backfill_daily_summary(spark, dense, out, first, last).collect()
+    assert filled and all(first <= r.date <= last for r in filled)
+    for day in [first, dt.date(2024, 6, 13), last]:
+        night = new_work_dir(spark, "test-night")
+        nightly = daily.daily_summary_job(spark, dense, night, day)
         assert sorted(map(tuple, nightly.collect())) == sorted(tuple(r) for r in filled if r.date == day)
+        for table in (daily.GROUNDWATER, daily.RAINFALL):
+            a = spark.read.parquet(f"{night}/{table}")
+            b = spark.read.parquet(f"{out}/{table}").where(F.col("date") == F.lit(str(day)).cast("date"))
+            assert a.count() == b.count() > 0
+            assert a.exceptAll(b.select(*a.columns)).count() == 0
 
 
 def test_nightly_rerun_is_idempotent(spark, sf_dir):
