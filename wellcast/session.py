@@ -62,7 +62,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     The cluster names it in ``spark.checkpoint.dir``. When the setting is
     missing and Spark runs in local mode (a single machine, as in tests), a
-    fresh temporary folder is created and recorded in the session; on a
+    fresh temporary folder becomes the context's checkpoint folder; on a
     cluster a missing setting is an error, because a machine-local folder is
     not visible to the executors.
     """
@@ -78,10 +78,10 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(for example an object-store prefix) before running jobs"
         )
-    local_dir = tempfile.mkdtemp(prefix="wellcast-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local_dir)
-    sc.setCheckpointDir(local_dir)
-    return local_dir
+    # spark.checkpoint.dir cannot change in a running session; the context's
+    # checkpoint folder can, and later calls find it there.
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="wellcast-ckpt-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
