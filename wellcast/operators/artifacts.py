@@ -28,6 +28,14 @@ FEATURE_GLOSSARY = [
 # Used for a feature that the glossary does not describe.
 UNKNOWN_PHYSICS = "Unknown"
 UNKNOWN_UNIT = "units"
+# Fixed text of a region block in the model report: header (region id,
+# intercept) and one bullet per feature (name, physics, weight, unit,
+# direction, magnitude).
+REGION_HEADER_FORMAT = "## Region: %s\n**Base Water Level (Intercept):** `%.4f meters`\n\n### Feature Drivers:"
+FEATURE_SENTENCE_FORMAT = (
+    "  * **%s** (%s):\n    - Weight: `%.4f`\n    - Interpretation: A 1 %s increase in this "
+    "feature **%s** the predicted water level by **%.4f meters**."
+)
 
 
 def file_base_name(path: Column) -> Column:
@@ -98,8 +106,7 @@ def coefficient_sentence(feature: Column, weight: Column, title: Column, physics
     """Markdown bullet that reads one weight in plain language."""
     direction = F.when(weight > 0, F.lit("INCREASES")).otherwise(F.lit("DECREASES"))
     return F.format_string(
-        "  * **%s** (%s):\n    - Weight: `%.4f`\n    - Interpretation: A 1 %s increase in this "
-        "feature **%s** the predicted water level by **%.4f meters**.",
+        FEATURE_SENTENCE_FORMAT,
         F.coalesce(title, feature),
         F.coalesce(physics, F.lit(UNKNOWN_PHYSICS)),
         weight,
@@ -125,8 +132,7 @@ def explain_models(models: DataFrame, spark: SparkSession | None = None) -> Data
     header = models.select(
         "region_id",
         F.format_string(
-            "## Region: %s\n**Base Water Level (Intercept):** `%.4f meters`\n\n### Feature Drivers:",
-            F.col("region_id"), F.coalesce(F.col("intercept"), F.lit(0.0)),
+            REGION_HEADER_FORMAT, F.col("region_id"), F.coalesce(F.col("intercept"), F.lit(0.0))
         ).alias("_head"),
     )
     joined = header.join(per_region, "region_id", "left")
