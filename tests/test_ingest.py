@@ -31,6 +31,7 @@ def test_reading_rules_in_order(spark):
     wells = spark.createDataFrame(
         [("w1", "r1", 10.0, "active", None), ("w2", "r2", 5.0, "inactive", None)], schemas.WELLS
     )
+    # Upload lines made up for the test, several deliberately malformed.
     lines = [
         ("f", 2, "w1", "r1", "2024-01-01T10:00:00Z", "12.5abc", None),   # inserted, prefix read
         ("f", 3, "", "r1", None, "1", "sensor"),                        # missing well
@@ -62,6 +63,7 @@ def test_strict_rain_rules(spark):
     regions = spark.createDataFrame(
         [("r1", "A", "S", 1.0, True, None), ("r2", "B", "S", 1.0, False, None)], schemas.REGIONS
     )
+    # Made-up rain lines, one per rule.
     lines = [
         ("f", 2, "r1", None, "2.5", None),
         ("f", 3, "r1", None, "-1", "sensor"),

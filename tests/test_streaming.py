@@ -10,6 +10,7 @@ from wellcast.streaming.ingest import read_stream_results, start_readings_ingest
 
 
 def _lines(upload: str, n: int, start: int = 2):
+    # Upload lines made up for the test; some levels and times are malformed.
     rows = []
     for i in range(start, start + n):
         level = ["12.5", "bad", "", " 7", "1e1"][i % 5]

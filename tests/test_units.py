@@ -49,6 +49,7 @@ def test_utc_day_ignores_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
 
 
+# Cell texts made up for the test, most of them deliberately malformed.
 @pytest.mark.parametrize("text, prefix, whole, strict", [
     ("12.5abc", 12.5, None, None),
     ("12,5", 12.0, None, None),
