@@ -8,7 +8,6 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from frames import assert_same_rows
 from wellcast.operators.aggregates import run_approx_reporting_wells
 from wellcast.plans import daily, orchestration
 from wellcast.session import new_work_dir
