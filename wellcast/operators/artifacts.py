@@ -77,7 +77,12 @@ def parse_artifact_names(runs: DataFrame) -> DataFrame:
 
 def select_expired_artifacts(runs: DataFrame, registry: DataFrame, keep: int = KEEP_PER_REGION) -> DataFrame:
     """Artifacts to archive: beyond the newest ``keep`` of their region, or
-    unparseable, and in both cases not used by a current registry entry."""
+    unparseable, and in both cases not used by a current registry entry.
+
+    The newest ``keep`` per region come from ``row_number() <= keep``, which
+    Spark plans with a partial window group limit before the shuffle, so a
+    region with very many artifacts is never sorted as a whole.
+    """
     parsed = parse_artifact_names(runs)
     protected = (
         registry.where(F.col("status").isin(*CURRENT_STATUSES) & F.col("artifact_path").isNotNull())
@@ -85,12 +90,13 @@ def select_expired_artifacts(runs: DataFrame, registry: DataFrame, keep: int = K
         .distinct()
     )
     w = Window.partitionBy("region_id").orderBy(F.col("trained_time").desc(), F.col("artifact_name"))
-    ranked = parsed.withColumn(
-        "_rank", F.when(F.col("parsed"), F.row_number().over(w))
-    )
-    expired = ranked.where(~F.col("parsed") | (F.col("_rank") > keep)).join(
-        protected, "artifact_name", "left_anti"
+    newest = (
+        parsed.where(F.col("parsed"))
+        .withColumn("_rank", F.row_number().over(w))
+        .where(F.col("_rank") <= keep)
+        .select("artifact_name")
     )
+    expired = parsed.join(newest, "artifact_name", "left_anti").join(protected, "artifact_name", "left_anti")
     return expired.select(
         "artifact_name",
         "region_id",
