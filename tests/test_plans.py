@@ -63,3 +63,10 @@ def test_daily_groundwater_groups_by_well_first(spark, sf_dir, capsys):
 def test_error_sample_limits_before_the_shuffle(spark, sf_dir, capsys):
     plan = _plan(ingest.run_ingest_error_sample(spark, sf_dir), capsys)
     assert "WindowGroupLimit" in plan
+
+
+def test_retention_limits_before_the_shuffle(spark, sf_dir, capsys):
+    from wellcast.operators import artifacts
+
+    plan = _plan(artifacts.run_select_expired_artifacts(spark, sf_dir), capsys)
+    assert "WindowGroupLimit" in plan
