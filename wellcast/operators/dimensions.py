@@ -57,10 +57,12 @@ def validate_new_regions(requests: DataFrame, regions: DataFrame) -> DataFrame:
     )
     staged = with_flags.withColumn("_reason", field_reason)
     w = Window.partitionBy("name", "state").orderBy("requested_at", "request_id")
-    # Earliest clean request of each (name, state) wins; later ones are duplicates.
-    contenders = staged.where(F.col("_reason").isNull()).withColumn("_rank", F.row_number().over(w))
-    decided = contenders.select(
-        "request_id", F.when(F.col("_rank") > 1, F.lit(DUPLICATE_REGION)).alias("_dup")
+    # Earliest clean request of each (name, state) wins; later ones are
+    # duplicates. ``row_number() <= 1`` is planned as a group limit.
+    contenders = staged.where(F.col("_reason").isNull())
+    winners = contenders.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= 1)
+    decided = contenders.join(winners.select("request_id"), "request_id", "left_anti").select(
+        "request_id", F.lit(DUPLICATE_REGION).alias("_dup")
     )
     out = staged.join(decided, "request_id", "left").withColumn(
         "reason", F.coalesce(F.col("_reason"), F.col("_dup"))
