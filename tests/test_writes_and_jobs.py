@@ -54,15 +54,17 @@ def test_replace_overlap_removes_every_region_date_pair(spark):
     schema = "region_id string, predicted_level double, forecast_date date"
     path = f"{new_work_dir(spark, 'test-merge')}/f"
     old = spark.createDataFrame(
-        [("a", 1.0, D1), ("b", 2.0, D2), ("b", 2.0, D2), ("c", 3.0, D2), ("a", 4.0, D3)], schema
+        [("a", 1.0, D1), ("b", 2.0, D2), ("b", 2.0, D2), ("c", 3.0, D2), ("a", 4.0, D3),
+         ("b", 5.0, dt.date(2024, 7, 1))], schema
     )
-    sinks.write_partitions(old, path, "forecast_date")
+    sinks.write_partitions(sinks.with_month(old, "forecast_date"), path, "forecast_date_month")
     # Batch pairs are (a, D2) and (b, D1): (a, D1) and (b, D2) clash too.
     batch = spark.createDataFrame([("a", 10.0, D2), ("b", 11.0, D1)], schema)
     sinks.replace_overlap(spark, batch, path)
     got = sorted((r.region_id, r.predicted_level, r.forecast_date)
                  for r in spark.read.parquet(path).collect())
-    assert got == [("a", 4.0, D3), ("a", 10.0, D2), ("b", 11.0, D1), ("c", 3.0, D2)]
+    assert got == [("a", 4.0, D3), ("a", 10.0, D2), ("b", 5.0, dt.date(2024, 7, 1)),
+                   ("b", 11.0, D1), ("c", 3.0, D2)]
 
 
 def test_versioned_table(spark):

@@ -6,7 +6,7 @@ Warehouse layout under ``out_dir``:
 * ``model_runs/``           append-only log of trained models (one row each)
 * ``model_registry/``       versioned table: one entry per region
 * ``run_summary/``          JSON summary of the latest training run
-* ``forecasts/forecast_date=.../``  forecast table
+* ``forecasts/forecast_date_month=.../``  forecast table, one partition per month
 """
 
 from __future__ import annotations
@@ -30,10 +30,13 @@ from wellcast.operators.modeling import (
 from wellcast.operators.ranking import global_position
 from wellcast.session import checkpointed
 from wellcast.sinks.tables import (
+    month_partition,
     read_current,
     read_partitioned,
     replace_overlap,
     table_exists,
+    with_month,
+    write_partitions,
     write_version,
 )
 from wellcast.sources.tables import read_table
@@ -70,11 +73,8 @@ def init_warehouse(spark: SparkSession, source_dir: str, out_dir: str) -> None:
     if read_current(spark, f"{out_dir}/{REGISTRY}") is None:
         write_version(spark, read_table(spark, source_dir, "model_registry"), f"{out_dir}/{REGISTRY}")
     if not table_exists(spark, f"{out_dir}/{FORECASTS}"):
-        (
-            read_table(spark, source_dir, "forecasts")
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("forecast_date").parquet(f"{out_dir}/{FORECASTS}")
-        )
+        forecasts = with_month(read_table(spark, source_dir, "forecasts"), "forecast_date")
+        write_partitions(forecasts, f"{out_dir}/{FORECASTS}", month_partition("forecast_date"))
 
 
 def training_job(

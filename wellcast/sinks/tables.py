@@ -135,6 +135,18 @@ def upsert_partitions(
     write_partitions(staged, path, date_col)
 
 
+MONTH_SUFFIX = "_month"
+
+
+def month_partition(date_col: str) -> str:
+    """Name of the monthly partition column derived from ``date_col``."""
+    return f"{date_col}{MONTH_SUFFIX}"
+
+
+def with_month(df: DataFrame, date_col: str) -> DataFrame:
+    return df.withColumn(month_partition(date_col), F.trunc(F.col(date_col), "month"))
+
+
 def replace_overlap(
     spark: SparkSession,
     batch: DataFrame,
@@ -147,25 +159,34 @@ def replace_overlap(
     batch's regions and whose date is among the batch's dates (any pair of
     the two sets), then add the batch.
 
-    The table is partitioned by ``date_col``; only the batch's dates are
-    rewritten, through a staging folder. The batch's region and date sets
-    are one row per region or day and are broadcast.
+    The table is partitioned by the month of ``date_col`` (a forecast table
+    is small, and daily partitions would be many tiny files). Only the
+    months of the batch's dates are rewritten, through a staging folder.
+    The batch's region, day and month sets are one row per region, day or
+    month and are broadcast.
     """
-    batch = checkpointed(batch)
+    month = month_partition(date_col)
+    batch = checkpointed(with_month(batch, date_col))
     cols = batch.columns
     if table_exists(spark, path):
-        old = read_partitioned(spark, path, schema).select(*cols)
+        old = read_partitioned(spark, path, schema)
+        old = with_month(old, date_col).select(*cols)
         regions = batch.select(region_col).distinct()
         days = batch.select(date_col).distinct()
-        touched = old.join(F.broadcast(days), date_col, "left_semi")
-        kept = touched.join(F.broadcast(regions), region_col, "left_anti")
+        months = batch.select(month).distinct()
+        touched = old.join(F.broadcast(months), month, "left_semi")
+        flagged = touched.join(
+            F.broadcast(days.withColumn("_batch_day", F.lit(True))), date_col, "left"
+        ).join(F.broadcast(regions.withColumn("_batch_region", F.lit(True))), region_col, "left")
+        clash = F.col("_batch_day").isNotNull() & F.col("_batch_region").isNotNull()
+        kept = flagged.where(~clash).select(*cols)
         merged = kept.unionByName(batch)
     else:
         merged = batch
     staging = new_work_dir(spark, "staged-merge")
-    write_partitions(merged, staging, date_col)
+    write_partitions(merged, staging, month)
     staged = read_partitioned(spark, staging, merged.schema).select(*cols)
-    write_partitions(staged, path, date_col)
+    write_partitions(staged, path, month)
 
 
 VERSION_LOG = "_versions"
