@@ -81,10 +81,13 @@ def overwrite_days(
     rows = checkpointed(df.where(F.col(date_col).isin(wanted_dates)))
     write_partitions(rows, path, date_col)
     present = {_date_text(r[0]) for r in rows.select(date_col).distinct().collect()}
-    if not table_exists(spark, path):
+    missing = [d for d in wanted if d not in present]
+    if not missing or not table_exists(spark, path):
         return []
-    stored = read_partitioned(spark, path).select(date_col).where(F.col(date_col).isin(wanted_dates))
-    stale = sorted({_date_text(r[0]) for r in stored.distinct().collect()} - present)
+    # Only the partitions of requested days without new rows are read.
+    missing_dates = [F.lit(d).cast("date") for d in missing]
+    stored = read_partitioned(spark, path).select(date_col).where(F.col(date_col).isin(missing_dates))
+    stale = sorted({_date_text(r[0]) for r in stored.distinct().collect()})
     for d in stale:
         clear_partition(spark, path, date_col, d, rows.schema)
     return stale
