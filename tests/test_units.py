@@ -150,3 +150,71 @@ def test_feature_lags_count_rows_not_days(spark):
     rows = sorted(region_features(gw, rain, regions).collect(), key=lambda r: r.date)
     assert rows[0].date == days[8] and rows[0].feat_rainfall_1d_lag == 7.0
     assert rows[0].feat_water_trend_7d == 7.0
+
+
+def test_enum_audit_flags_only_real_violations(spark):
+    from wellcast.operators.dimensions import check_enums
+
+    t = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    readings = spark.createDataFrame(
+        [_reading(1, "w", "r", t, 1.0, "sensor"), _reading(2, "w", "r", t, 1.0, "Sensor"),
+         _reading(3, "w", "r", t, 1.0, None), _reading(4, "w", "r", t, 1.0, "csv_upload")],
+        schemas.WATER_READINGS,
+    )
+    rain = spark.createDataFrame(
+        [(1, "r", t, -1.0, "radar", t), (2, "r", t, float("nan"), "manual", t)], schemas.RAINFALL
+    )
+    wells = spark.createDataFrame(
+        [("w1", "r", -2.0, "Active ", None), ("w2", "r", None, None, None)], schemas.WELLS
+    )
+    regions = spark.createDataFrame([("r", "n", "s", -1.0, True, None)], schemas.REGIONS)
+    got = sorted(tuple(r) for r in check_enums(readings, rain, wells, regions).collect())
+    assert got == [
+        ("rainfall", "1", "amount_mm", "-1.0"),
+        ("rainfall", "1", "source", "radar"),
+        ("regions", "r", "critical_level", "-1.0"),
+        ("water_readings", "2", "source", "Sensor"),
+        ("wells", "w1", "depth", "-2.0"),
+        ("wells", "w1", "status", "Active "),
+    ]
+
+
+def test_well_creation_rules(spark):
+    from wellcast.operators.dimensions import validate_new_wells
+
+    t = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    regions = spark.createDataFrame(
+        [("r1", "a", "s", 1.0, True, None), ("r2", "b", "s", 1.0, False, None)], schemas.REGIONS
+    )
+    requests = spark.createDataFrame(
+        [
+            (1, "create", "w1", "r1", 5.0, None, t),
+            (2, "create", "w2", "r2", 5.0, None, t),
+            (3, "create", "w3", "r1", -1.0, None, t),
+            (4, "create", "w4", "r1", 5.0, "ACTIVE", t),
+            (5, "update", "w5", "r9", 5.0, None, t),
+            (6, "create", "w6", None, 5.0, "maintenance", t),
+        ],
+        schemas.WELL_REQUESTS,
+    )
+    got = {r.request_id: (r.outcome, r.reason, r.status) for r in validate_new_wells(requests, regions).collect()}
+    assert got == {
+        1: ("accepted", None, "active"),
+        2: ("rejected", "Region not found or inactive", None),
+        3: ("rejected", "Invalid depth", None),
+        4: ("rejected", "Invalid status", "ACTIVE"),
+        6: ("rejected", "Region not found or inactive", "maintenance"),
+    }
+
+
+def test_region_stats_text_and_never(spark):
+    from wellcast.operators.lookups import region_stats
+
+    t = dt.datetime(2024, 3, 5, 7, 8, 9, 987654, tzinfo=UTC)
+    regions = spark.createDataFrame(
+        [("r1", "a", "s", 1.0, True, None), ("r2", "b", "s", 1.0, True, None)], schemas.REGIONS
+    )
+    wells = spark.createDataFrame([("w1", "r1", 1.0, "inactive", None)], schemas.WELLS)
+    readings = spark.createDataFrame([_reading(1, "w1", "r1", t, 1.0)], schemas.WATER_READINGS)
+    got = {r.region_id: tuple(r)[1:] for r in region_stats(regions, wells, readings).collect()}
+    assert got == {"r1": (1, 1, "2024-03-05T07:08:09.987Z"), "r2": (0, 0, "Never")}
