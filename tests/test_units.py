@@ -218,3 +218,41 @@ def test_region_stats_text_and_never(spark):
     readings = spark.createDataFrame([_reading(1, "w1", "r1", t, 1.0)], schemas.WATER_READINGS)
     got = {r.region_id: tuple(r)[1:] for r in region_stats(regions, wells, readings).collect()}
     assert got == {"r1": (1, 1, "2024-03-05T07:08:09.987Z"), "r2": (0, 0, "Never")}
+
+
+def test_search_bounds_order_and_total(spark):
+    from wellcast.operators.lookups import search_readings
+
+    base = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    rows = [_reading(i, "w", "r1", base + dt.timedelta(hours=i // 2), float(i)) for i in range(10)]
+    rows.append(_reading(99, "w", "r2", base, 1.0))
+    readings = spark.createDataFrame(rows, schemas.WATER_READINGS)
+    got = search_readings(readings, region_id="r1", start=base, end=base + dt.timedelta(hours=3), limit=3).collect()
+    # Both ends are inclusive: hours 0..3 hold readings 0..7; ties go by id.
+    assert [r.reading_id for r in got] == [0, 1, 2]
+    assert {r.total_matching for r in got} == {8}
+    newest = search_readings(readings, region_id="r1", descending=True, limit=2).collect()
+    assert [r.reading_id for r in newest] == [9, 8]
+
+
+def test_error_sample_keeps_first_twenty_per_file(spark):
+    from wellcast.operators.ingest import ingest_error_sample
+
+    rows = [("f1", i, "rejected", "x") for i in range(2, 40)] + [("f2", 5, "rejected", "y"), ("f2", 3, "inserted", None)]
+    results = spark.createDataFrame(rows, "upload_id string, line_no int, status string, reason string")
+    got = ingest_error_sample(results).collect()
+    f1 = sorted(r.line_no for r in got if r.upload_id == "f1")
+    assert f1 == list(range(2, 22))
+    assert [(r.line_no, r.reason) for r in got if r.upload_id == "f2"] == [(5, "y")]
+
+
+def test_timeline_keeps_every_row(spark):
+    from wellcast.operators.lookups import timeline_union
+
+    d = dt.date(2024, 1, 1)
+    gw = spark.createDataFrame([("r1", d, 10.0), ("r2", d, 3.0)], "region_id string, date date, avg_water_level double")
+    fc = spark.createDataFrame(
+        [("r1", d, 11.0, "v", 1, None), ("r1", d, 11.0, "v", 1, None)], schemas.FORECASTS
+    )
+    got = sorted(((r.date, r.actual, r.predicted) for r in timeline_union(gw, fc, "r1").collect()), key=str)
+    assert got == sorted([(d, None, 11.0), (d, None, 11.0), (d, 10.0, None)], key=str)
