@@ -238,3 +238,16 @@ def test_ingest_rerun_appends_nothing_twice_and_ignores_uncommitted_rows(spark):
     orphan = jobs.read_loaded(spark, out, "water_readings").limit(3).withColumn("load_id", F.lit("stopped-run"))
     orphan.write.mode("append").partitionBy("load_id").parquet(f"{out}/water_readings")
     assert jobs.read_loaded(spark, out, "water_readings").count() == 10
+
+
+def test_failed_day_write_leaves_previous_rows(spark):
+    path = f"{new_work_dir(spark, 'test-failed-write')}/t"
+    start = spark.createDataFrame([("a", 1.0, D1), ("a", 2.0, D2)], SCHEMA)
+    sinks.write_partitions(start, path, "date")
+    # The new value of D2 cannot be computed: the write job fails.
+    broken = spark.createDataFrame([("a", 5.0, D2)], SCHEMA).withColumn(
+        "value", F.when(F.col("value") > 0, F.raise_error(F.lit("source row is corrupt"))).cast("double")
+    )
+    with pytest.raises(Exception):
+        sinks.overwrite_days(spark, broken, path, [D2])
+    assert _rows(spark, path) == [("a", 1.0, D1), ("a", 2.0, D2)]
