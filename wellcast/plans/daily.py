@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,9 +142,13 @@ def rerun_days(spark: SparkSession, source_dir: str, out_dir: str, days: list) -
     gw = checkpointed(daily_groundwater(clean_water_readings(raw_readings)))
     rain = checkpointed(daily_rainfall(clean_rainfall(raw_rain)))
     feats = complete_history_features(gw, rain, regions)
-    overwrite_days(spark, gw, f"{out_dir}/{GROUNDWATER}", wanted)
-    overwrite_days(spark, rain, f"{out_dir}/{RAINFALL}", wanted)
-    overwrite_days(spark, feats, f"{out_dir}/{FEATURES}", wanted)
+    # The three tables are independent: submit their writes as concurrent
+    # Spark jobs so the many small partition writes overlap.
+    writes = [(gw, GROUNDWATER), (rain, RAINFALL), (feats, FEATURES)]
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        done = [pool.submit(overwrite_days, spark, df, f"{out_dir}/{name}", wanted) for df, name in writes]
+        for future in done:
+            future.result()
     _record_audit(
         spark, out_dir, f"rerun:{wanted[0]}:{wanted[-1]}:{uuid.uuid4().hex[:8]}", raw_readings, raw_rain
     )
