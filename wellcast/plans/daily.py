@@ -92,6 +92,21 @@ def _record_audit(spark: SparkSession, out_dir: str, run: str, readings: DataFra
     counts.coalesce(1).write.mode("append").parquet(f"{out_dir}/{AUDIT}")
 
 
+def write_daily_tables(
+    spark: SparkSession, out_dir: str, days: list, gw: DataFrame, rain: DataFrame, feats: DataFrame
+) -> None:
+    """Replace ``days`` in the three daily tables.
+
+    The tables are independent, so their writes are submitted as concurrent
+    Spark jobs and the many small partition writes overlap.
+    """
+    writes = [(gw, GROUNDWATER), (rain, RAINFALL), (feats, FEATURES)]
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        done = [pool.submit(overwrite_days, spark, df, f"{out_dir}/{name}", days) for df, name in writes]
+        for future in done:
+            future.result()
+
+
 def complete_history_features(gw: DataFrame, rain: DataFrame, regions: DataFrame) -> DataFrame:
     """Feature rows whose 8 previous joined rows are the 8 previous days.
 
@@ -122,9 +137,7 @@ def daily_summary_job(spark: SparkSession, source_dir: str, out_dir: str, day) -
     gw = checkpointed(daily_groundwater(clean_water_readings(raw_readings)))
     rain = checkpointed(daily_rainfall(clean_rainfall(raw_rain)))
     feats = region_features(gw, rain, regions)
-    overwrite_days(spark, gw, f"{out_dir}/{GROUNDWATER}", [d])
-    overwrite_days(spark, rain, f"{out_dir}/{RAINFALL}", [d])
-    overwrite_days(spark, feats, f"{out_dir}/{FEATURES}", [d])
+    write_daily_tables(spark, out_dir, [d], gw, rain, feats)
     _record_audit(spark, out_dir, f"daily:{d.isoformat()}:{uuid.uuid4().hex[:8]}", raw_readings, raw_rain)
     return read_features(spark, out_dir).where(F.col("date") == F.lit(d.isoformat()).cast("date"))
 
@@ -142,13 +155,7 @@ def rerun_days(spark: SparkSession, source_dir: str, out_dir: str, days: list) -
     gw = checkpointed(daily_groundwater(clean_water_readings(raw_readings)))
     rain = checkpointed(daily_rainfall(clean_rainfall(raw_rain)))
     feats = complete_history_features(gw, rain, regions)
-    # The three tables are independent: submit their writes as concurrent
-    # Spark jobs so the many small partition writes overlap.
-    writes = [(gw, GROUNDWATER), (rain, RAINFALL), (feats, FEATURES)]
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        done = [pool.submit(overwrite_days, spark, df, f"{out_dir}/{name}", wanted) for df, name in writes]
-        for future in done:
-            future.result()
+    write_daily_tables(spark, out_dir, wanted, gw, rain, feats)
     _record_audit(
         spark, out_dir, f"rerun:{wanted[0]}:{wanted[-1]}:{uuid.uuid4().hex[:8]}", raw_readings, raw_rain
     )
