@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -81,14 +82,20 @@ def _append(df: DataFrame, path: str) -> None:
 
 
 def write_ingest_outputs(results: DataFrame, accepted: DataFrame, out_dir: str, table: str, columns: list[str]) -> str:
-    """Append one load: rows, quarantine and summary first, the load log last."""
+    """Append one load: rows, quarantine and summary first (as concurrent
+    Spark jobs), the load log last, once all three have committed."""
     load_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     tag = F.lit(load_id)
-    _append(accepted.withColumn("load_id", tag), f"{out_dir}/{table}")
-    _append(results.where(F.col("status") == REJECTED).select(*columns).withColumn("load_id", tag),
-            f"{out_dir}/{QUARANTINE}")
+    rejected = results.where(F.col("status") == REJECTED).select(*columns).withColumn("load_id", tag)
     summary = ingest_summary(results).withColumn("load_id", tag).withColumn("loaded_at", F.current_timestamp())
-    summary.coalesce(1).write.mode("append").parquet(f"{out_dir}/{SUMMARY}")
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        done = [
+            pool.submit(_append, accepted.withColumn("load_id", tag), f"{out_dir}/{table}"),
+            pool.submit(_append, rejected, f"{out_dir}/{QUARANTINE}"),
+            pool.submit(summary.coalesce(1).write.mode("append").parquet, f"{out_dir}/{SUMMARY}"),
+        ]
+        for future in done:
+            future.result()
     log = results.select("upload_id").distinct().withColumn("load_id", tag).withColumn(
         "loaded_at", F.current_timestamp()
     )
