@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +46,7 @@ from wellcast.operators.features import (
     region_features,
     region_features_sql,
 )
-from wellcast.session import checkpointed, new_work_dir
+from wellcast.session import checkpointed, new_work_dir, run_together
 from wellcast.sinks.tables import overwrite_days, read_partitioned, upsert_partitions
 from wellcast.sources.tables import read_table, scan_rainfall_window, scan_readings_window
 
@@ -100,11 +100,10 @@ def write_daily_tables(
     The tables are independent, so their writes are submitted as concurrent
     Spark jobs and the many small partition writes overlap.
     """
-    writes = [(gw, GROUNDWATER), (rain, RAINFALL), (feats, FEATURES)]
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        done = [pool.submit(overwrite_days, spark, df, f"{out_dir}/{name}", days) for df, name in writes]
-        for future in done:
-            future.result()
+    run_together(*[
+        partial(overwrite_days, spark, df, f"{out_dir}/{name}", days)
+        for df, name in [(gw, GROUNDWATER), (rain, RAINFALL), (feats, FEATURES)]
+    ])
 
 
 def complete_history_features(gw: DataFrame, rain: DataFrame, regions: DataFrame) -> DataFrame:

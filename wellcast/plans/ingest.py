@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ from wellcast.operators.ingest import (
     validate_rainfall,
     validate_readings,
 )
-from wellcast.session import checkpointed, new_work_dir
+from wellcast.session import checkpointed, new_work_dir, run_together
 from wellcast.sinks.tables import table_exists
 from wellcast.sources.tables import read_table
 from wellcast.sources.uploads import (
@@ -88,14 +88,11 @@ def write_ingest_outputs(results: DataFrame, accepted: DataFrame, out_dir: str,
     tag = F.lit(load_id)
     rejected = results.where(F.col("status") == REJECTED).select(*columns).withColumn("load_id", tag)
     summary = ingest_summary(results).withColumn("load_id", tag).withColumn("loaded_at", F.current_timestamp())
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        done = [
-            pool.submit(_append, accepted.withColumn("load_id", tag), f"{out_dir}/{table}"),
-            pool.submit(_append, rejected, f"{out_dir}/{QUARANTINE}"),
-            pool.submit(summary.coalesce(1).write.mode("append").parquet, f"{out_dir}/{SUMMARY}"),
-        ]
-        for future in done:
-            future.result()
+    run_together(
+        partial(_append, accepted.withColumn("load_id", tag), f"{out_dir}/{table}"),
+        partial(_append, rejected, f"{out_dir}/{QUARANTINE}"),
+        partial(summary.coalesce(1).write.mode("append").parquet, f"{out_dir}/{SUMMARY}"),
+    )
     log = results.select("upload_id").distinct().withColumn("load_id", tag).withColumn(
         "loaded_at", F.current_timestamp()
     )

@@ -12,6 +12,7 @@ Warehouse layout under ``out_dir``:
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from wellcast.operators.modeling import (
     train_region_models,
 )
 from wellcast.operators.ranking import global_position
-from wellcast.session import checkpointed
+from wellcast.session import checkpointed, run_together
 from wellcast.sinks.tables import (
     month_partition,
     read_current,
@@ -67,14 +68,21 @@ def read_forecasts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def init_warehouse(spark: SparkSession, source_dir: str, out_dir: str) -> None:
-    """Seed a warehouse with the stored model runs, registry and forecasts."""
+    """Seed a warehouse with the stored model runs, registry and forecasts.
+
+    The three copies are independent and run as concurrent jobs.
+    """
+    tasks = []
     if not table_exists(spark, f"{out_dir}/{RUNS}"):
-        read_table(spark, source_dir, "model_runs").write.mode("append").parquet(f"{out_dir}/{RUNS}")
+        runs = read_table(spark, source_dir, "model_runs")
+        tasks.append(partial(runs.write.mode("append").parquet, f"{out_dir}/{RUNS}"))
     if read_current(spark, f"{out_dir}/{REGISTRY}") is None:
-        write_version(spark, read_table(spark, source_dir, "model_registry"), f"{out_dir}/{REGISTRY}")
+        registry = read_table(spark, source_dir, "model_registry")
+        tasks.append(partial(write_version, spark, registry, f"{out_dir}/{REGISTRY}"))
     if not table_exists(spark, f"{out_dir}/{FORECASTS}"):
         forecasts = with_month(read_table(spark, source_dir, "forecasts"), "forecast_date")
-        write_partitions(forecasts, f"{out_dir}/{FORECASTS}", month_partition("forecast_date"))
+        tasks.append(partial(write_partitions, forecasts, f"{out_dir}/{FORECASTS}", month_partition("forecast_date")))
+    run_together(*tasks)
 
 
 def training_job(

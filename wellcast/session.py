@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -101,3 +102,15 @@ def checkpointed(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_together(*tasks) -> list:
+    """Run independent Spark actions as concurrent jobs of one session.
+
+    Each task is a zero-argument callable (a write, a count); results are
+    returned in order, and the first failure is raised after all finished.
+    Small independent writes overlap instead of queueing one after another.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [future.result() for future in futures]
