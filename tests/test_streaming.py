@@ -61,8 +61,33 @@ def test_daily_rollup_emits_finished_days_and_drops_too_late_rows(spark):
     for rows in waves:
         spark.createDataFrame(rows, schemas.WATER_READINGS).coalesce(1).write.mode("append").parquet(source)
         start_daily_rollup(spark, source, out, ckpt, files_per_trigger=1, lateness="1 day").awaitTermination()
-    got = {(r.date, r.avg_water_level, r.reading_count, r.approx_reporting_wells)
+    got = {(r.date, r.avg_water_level, r.reading_count, r.reporting_wells_count)
            for r in spark.read.parquet(out).collect()}
     assert (dt.date(2024, 1, 1), 15.0, 2, 2) in got
     assert (dt.date(2024, 1, 2), 5.0, 1, 1) in got
     assert all(count < 3 for _, _, count, _ in got)
+
+
+def test_finished_rollup_days_equal_the_batch_statistics(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from wellcast.operators.aggregates import daily_groundwater
+    from wellcast.operators.cleaning import clean_water_readings
+    from wellcast.sources.tables import read_table
+    from wellcast.streaming.rollup import start_daily_rollup
+
+    readings = read_table(spark, small_dir, "water_readings")
+    work = new_work_dir(spark, "test-rollup-batch")
+    source, out, ckpt = f"{work}/source", f"{work}/out", f"{work}/ckpt"
+    # Files arrive month by month in event-time order, so with a one-day
+    # watermark no reading is late and every day but the open tail is final.
+    months = sorted(r[0] for r in readings.select(F.trunc(F.to_date("timestamp"), "month")).distinct().collect())
+    for month in months:
+        part = readings.where(F.trunc(F.to_date("timestamp"), "month") == F.lit(month))
+        part.coalesce(1).write.mode("append").parquet(source)
+    start_daily_rollup(spark, source, out, ckpt, files_per_trigger=2, lateness="1 day").awaitTermination()
+    streamed = spark.read.parquet(out)
+    batch = daily_groundwater(clean_water_readings(readings))
+    emitted = batch.join(streamed.select("region_id", "date"), ["region_id", "date"], "left_semi")
+    assert streamed.count() == emitted.count() > 0.9 * batch.count()
+    assert streamed.select(*batch.columns).exceptAll(emitted).count() == 0

@@ -1,12 +1,17 @@
 """Continuous daily regional level aggregates from the readings stream.
 
-Readings are aggregated in event time: a one-day tumbling window per region
-with a watermark. A region-day is emitted once the watermark passes the end
-of its day (append mode), so each output row is final; readings arriving
-later than the watermark allows are left to the nightly rerun of that day,
-which reads the stored table. State per open region-day is a fixed set of
-partial aggregates (sums, counts, a distinct-count sketch), so it does not
-grow with the number of readings.
+Readings are aggregated in event time with a watermark, in two chained
+stateful steps: per (day window, region, well) partials, then per
+(day window, region) statistics, re-windowed on ``window_time`` of the
+first window. These are the same partials and statistics as the batch
+:func:`~wellcast.operators.aggregates.daily_groundwater`, so a finished
+region-day of the stream equals the batch row for the rows that arrived in
+time - including the exact count of reporting wells. A region-day is
+emitted once the watermark passes the end of its day (append mode), so each
+output row is final; readings later than the watermark allows are left to
+the nightly rerun of that day. State per open region-day is a fixed set of
+partial aggregates per well, so it does not grow with the number of
+readings.
 """
 
 from __future__ import annotations
@@ -16,42 +21,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wellcast import schemas
-from wellcast.functions.numbers import nan_to_null, round_half_even
 from wellcast.functions.timeparse import utc_day
-from wellcast.operators.aggregates import mean_level
+from wellcast.operators.aggregates import GROUNDWATER_STATS, level_partials, level_stats
 from wellcast.operators.cleaning import clean_water_readings
 
 DEFAULT_LATENESS = "2 days"
+DAY = "1 day"
 
 
 def daily_rollup(readings: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Event-time daily aggregates per region over a readings stream.
-
-    The distinct well count is a HyperLogLog++ estimate: exact distinct
-    counts are not supported on streams.
-    """
-    clean = clean_water_readings(readings, keep=("timestamp",))
-    level = nan_to_null("water_level")
-    return (
-        clean.withWatermark("timestamp", lateness)
-        .groupBy(F.window("timestamp", "1 day").alias("w"), "region_id")
-        .agg(
-            mean_level(F.col("water_level")).alias("avg_water_level"),
-            F.min(level).alias("_min"),
-            F.max(level).alias("_max"),
-            F.count(level).alias("reading_count"),
-            F.approx_count_distinct("well_id").alias("approx_reporting_wells"),
-        )
-        .select(
-            "region_id",
-            utc_day(F.col("w.start")).alias("date"),
-            "avg_water_level",
-            round_half_even(F.col("_min"), 2).alias("min_water_level"),
-            round_half_even(F.col("_max"), 2).alias("max_water_level"),
-            "reading_count",
-            "approx_reporting_wells",
-        )
-    )
+    """Event-time daily statistics per region over a readings stream."""
+    clean = clean_water_readings(readings, keep=("timestamp",)).withWatermark("timestamp", lateness)
+    per_well = clean.groupBy(
+        F.window("timestamp", DAY).alias("_well_day"), "region_id", "well_id"
+    ).agg(*level_partials(F.col("water_level")))
+    per_day = per_well.groupBy(
+        F.window(F.window_time("_well_day"), DAY).alias("_day"), "region_id"
+    ).agg(*level_stats())
+    return per_day.select("region_id", utc_day(F.col("_day.start")).alias("date"), *GROUNDWATER_STATS)
 
 
 def start_daily_rollup(
