@@ -16,10 +16,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+# Jobs may ask for the checkpoint folder from several threads at once.
+_CHECKPOINT_LOCK = threading.Lock()
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -71,18 +75,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf_dir:
         return conf_dir.rstrip("/")
     sc = spark.sparkContext
-    ctx_dir = sc.getCheckpointDir()
-    if ctx_dir:
-        return ctx_dir.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store prefix) before running jobs"
-        )
-    # spark.checkpoint.dir cannot change in a running session; the context's
-    # checkpoint folder can, and later calls find it there.
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="wellcast-ckpt-"))
-    return sc.getCheckpointDir().rstrip("/")
+    with _CHECKPOINT_LOCK:
+        ctx_dir = sc.getCheckpointDir()
+        if ctx_dir:
+            return ctx_dir.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example an object-store prefix) before running jobs"
+            )
+        # spark.checkpoint.dir cannot change in a running session; the
+        # context's checkpoint folder can, and later calls find it there.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="wellcast-ckpt-"))
+        return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
