@@ -15,8 +15,8 @@ the ones the plans rely on:
 from __future__ import annotations
 
 import tempfile
-import uuid
 import threading
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
