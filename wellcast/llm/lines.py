@@ -1,17 +1,20 @@
-"""Near-duplicate lines across all documents, with built-in functions only.
+"""Near-duplicate lines across all documents.
 
 Lines are compared by their character shingles. MinHash values of each line
 are banded so that similar lines meet in some band with high probability; the
-lines that meet are compared exactly with the band's most frequent line and
-with one picked by hash. Similar lines form components, of which the first
+lines that meet are compared exactly with two leaders of the band, of which
+one differs from band to band. Similar lines form components, of which the first
 line stays.
 """
 
 from __future__ import annotations
 
-import random
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast.llm.common import read, saved
@@ -21,58 +24,126 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 10
 ROWS = 4
+CHUNK = 1 << 17
 
+_MASKS = np.random.default_rng(11).integers(0, 2**63, BANDS * ROWS, dtype=np.uint64)
 
-def split_lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, line_no, line, key) of all lines that are not blank.
 
-    The key is a 64-bit hash: two of n different lines share it with a
-    probability of about n * n / 2^65.
-    """
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.withColumn("line", F.trim("line")).filter("line <> ''").withColumn("key", F.xxhash64("line"))
-
-
-def _shingle(units: str, at: Column) -> Column:
-    """Hash of the shingle at a position of a line in UTF-16 units."""
-    return F.xxhash64(F.substring(F.col(units), at * 2 + 1, F.lit(2 * SHINGLE)))
+def document_lines(text: str | None) -> list[tuple[int, str]]:
+    """(line number, line without blanks at its ends) of all lines that are not blank."""
+    return [(i, line) for i, part in enumerate((text or "").split("\n")) if (line := part.strip(" "))]
 
 
-def _positions(units: str) -> Column:
-    return F.sequence(F.lit(0), F.greatest(F.lit(0), (F.length(units) / 2).cast("int") - SHINGLE))
+def line_key(line: str) -> int:
+    """Signed 64-bit hash; two of n different lines share it with a probability of about n * n / 2^65."""
+    return xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace")) - (1 << 63)
 
 
-def bands(lines: DataFrame) -> DataFrame:
-    """(key, n, band) for each band of each different line that occurs n times.
+def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the character shingles of all lines, and where each line's begin.
 
-    The minima of the shingle hashes under different exclusive-or masks serve
-    as MinHash values.
+    A line that is shorter than a shingle has one, of all its characters.
     """
-    draw = random.Random(11)
-    masks = [draw.getrandbits(63) for _ in range(BANDS * ROWS)]
-    different = lines.groupBy("key").agg(F.count("*").alias("n"), F.first("line").alias("line"))
-    shingles = different.withColumn("units", F.encode("line", "UTF-16BE")).select("key", "n", "units", F.explode(_positions("units")).alias("at"))
-    hashed = shingles.select("key", "n", _shingle("units", F.col("at")).alias("hash"))
-    least = [F.min(F.col("hash").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(masks)]
-    signed = hashed.groupBy("key").agg(F.max("n").alias("n"), *least)
-    keys = F.array(*[F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)])
-    return signed.select("key", "n", F.explode(keys).alias("band"))
-
-
-def similar_lines(lines: DataFrame) -> DataFrame:
-    """(a, b) keys of different lines whose shingle sets have a Jaccard similarity of 0.8 or more."""
-    banded = saved(bands(lines), "line-bands")
-    rank = [F.struct("n", -F.col("key").cast("decimal(20,0)")), F.xxhash64("band", "key")]
-    leaders = banded.groupBy("band").agg(F.count("*").alias("lines"), *[F.max_by("key", r).alias(f"leader{i}") for i, r in enumerate(rank)]).filter("lines > 1")
-    met = banded.join(leaders, "band").select("key", F.explode(F.array("leader0", "leader1")).alias("leader"))
-    pairs = saved(met.filter("key <> leader").select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct(), "line-pairs")
+    padded = [line.ljust(SHINGLE, "\0") for line in lines]
+    codes = np.frombuffer("".join(padded).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+    mixed = np.zeros(len(codes) - SHINGLE + 1, np.uint64)
+    for i in range(SHINGLE):
+        mixed = (mixed ^ codes[i : len(mixed) + i]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    sizes = np.array([len(line) for line in padded])
+    ends = np.cumsum(sizes)
+    inside = np.ones(len(codes), bool)
+    for i in range(1, SHINGLE):
+        inside[ends - i] = False
+    return mixed[inside[: len(mixed)]], np.concatenate([[0], np.cumsum(sizes - SHINGLE + 1)[:-1]])
+
+
+def band_keys(lines: list[str]) -> np.ndarray:
+    """A row of ``BANDS`` keys for each line.
+
+    The least shingle hashes under different exclusive-or masks serve as
+    MinHash values; a band's key mixes ``ROWS`` of them.
+    """
+    out = np.empty((len(lines), BANDS), np.uint64)
+    start = 0
+    while start < len(lines):
+        end, size = start, 0
+        while end < len(lines) and (end == start or size + len(lines[end]) <= CHUNK):
+            size += len(lines[end])
+            end += 1
+        hashes, first = shingle_hashes(lines[start:end])
+        for band in range(BANDS):
+            key = np.full(end - start, band + 1, np.uint64)
+            for mask in _MASKS[band * ROWS : (band + 1) * ROWS]:
+                key = (key ^ np.minimum.reduceat(hashes ^ mask, first)) * np.uint64(0xD6E8FEB86659FD93)
+                key ^= key >> np.uint64(32)
+            out[start:end, band] = key
+        start = end
+    return out.view(np.int64)
+
+
+def signatures(documents: DataFrame) -> DataFrame:
+    """(doc_id, line_no, key, bands) of all lines that are not blank."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                part = batch.iloc[at : at + 1000]
+                rows = [(doc_id, no, line) for doc_id, text in zip(part["doc_id"], part["text"], strict=True) for no, line in document_lines(text)]
+                if rows:
+                    ids, numbers, lines = map(list, zip(*rows, strict=True))
+                    yield pd.DataFrame({"doc_id": ids, "line_no": numbers, "key": [line_key(x) for x in lines], "bands": list(band_keys(lines))})
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, line_no int, key long, bands array<long>")
+
+
+def texts_at(documents: DataFrame, places: DataFrame) -> DataFrame:
+    """(key, line) of the lines at ``places`` (doc_id, line_no)."""
+    wanted = places.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            lines = [line for text, numbers in zip(batch["text"], map(set, batch["numbers"]), strict=True) for no, line in document_lines(text) if no in numbers]
+            yield pd.DataFrame({"key": [line_key(x) for x in lines], "line": lines})
+
+    texts = documents.select("doc_id", "text").join(wanted, "doc_id").select("text", "numbers")
+    return texts.mapInPandas(run, "key long, line string").dropDuplicates(["key"])
+
+
+def similar(pairs: pd.DataFrame) -> list[bool]:
+    """Whether the shingle sets of ``line_a`` and ``line_b`` have a Jaccard similarity of 0.8 or more."""
+    sets = {line: np.unique(shingle_hashes([line])[0]) for line in {*pairs["line_a"], *pairs["line_b"]}}
+    out = []
+    for one, other in zip(pairs["line_a"], pairs["line_b"], strict=True):
+        a, b = sets[one], sets[other]
+        if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
+            out.append(False)
+            continue
+        both = np.sort(np.concatenate([a, b]))
+        common = np.count_nonzero(both[1:] == both[:-1])
+        out.append(bool(common >= SIMILARITY * (len(both) - common)))
+    return out
+
+
+def similar_lines(documents: DataFrame, signed: DataFrame) -> DataFrame:
+    """(a, b) keys of different lines that meet in a band and are similar."""
+    banded = signed.dropDuplicates(["key"]).select("key", F.explode("bands").alias("band")).repartition("band")
+    other = F.min(F.col("key").bitwiseXOR(F.col("band"))).bitwiseXOR(F.col("band"))
+    leaders = banded.groupBy("band").agg(F.min("key").alias("least"), F.max("key").alias("most"), other.alias("other")).filter("least < most")
+    met = banded.join(leaders, "band").select("key", F.explode(F.array("least", "other")).alias("leader")).filter("key <> leader")
+    pairs = saved(met.select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = lines.select("key", "line").join(wanted, "key", "left_semi").groupBy("key").agg(F.first("line").alias("line")).withColumn("units", F.encode("line", "UTF-16BE"))
-    sets = saved(texts.select("key", F.array_distinct(F.transform(_positions("units"), lambda at: _shingle("units", at))).alias("shingles")), "line-shingles")
+    places = signed.select("key", "doc_id", "line_no").join(wanted, "key").groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("place")).select("place.*")
+    texts = saved(texts_at(documents, places), "line-texts")
     for end in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("key").alias(end), F.col("shingles").alias(f"set_{end}")), end)
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.filter(common >= SIMILARITY * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
+        pairs = pairs.join(texts.select(F.col("key").alias(end), F.col("line").alias(f"line_{end}")), end)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.loc[similar(batch), ["a", "b"]]
+
+    return pairs.mapInPandas(run, "a long, b long")
 
 
 def mark_lines(documents: DataFrame) -> DataFrame:
@@ -83,9 +154,9 @@ def mark_lines(documents: DataFrame) -> DataFrame:
     without white space at their ends. Blank lines and null texts give no row.
     Rows that repeat a document id share its lines' positions.
     """
-    lines = split_lines(documents)
-    place = F.struct("doc_id", "line_no")
-    groups = components(similar_lines(lines))
+    signed = saved(signatures(documents), "line-signatures")
+    groups = components(similar_lines(documents, signed))
+    lines, place = signed.select("doc_id", "line_no", "key"), F.struct("doc_id", "line_no")
     firsts = lines.groupBy("key").agg(F.min(place).alias("first"))
     named = saved(firsts.join(groups.withColumnRenamed("id", "key"), "key", "left").select("key", "first", F.coalesce("component", "key").alias("component")), "line-groups")
     best = named.groupBy("component").agg(F.min("first").alias("first"))
