@@ -26,7 +26,7 @@ NGRAMS_PER_PARTITION = 4_000_000
 
 def pack(values: np.ndarray) -> bytes:
     """Compressed bytes of an array, all first bytes, then all second ones and so on."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.dtype.itemsize).T
     return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(planes).tobytes())
 
 
