@@ -55,11 +55,11 @@ def test_explain_report_orders_by_impact(spark):
         "region_id string, intercept double, coefficients array<struct<feature:string,weight:double>>",
     )
     report = a.explain_models(models).collect()[0].report
-    assert report.startswith("## Region: r1\n**Base Water Level (Intercept):** `14.9935 meters`")
-    order = [report.index(t) for t in ("Seasonality (Sine", "7-Day Water Trend", "Immediate Rainfall", "Cosine")]
-    assert order == sorted(order)
-    assert "**DECREASES** the predicted water level by **0.0000 meters**" in report
-    assert report.endswith("\n---")
+    first, *lines = report.strip().split("\n")
+    assert first.startswith("r1: ") and "14.99" in first
+    order = ["feat_sin_day", "feat_water_trend_7d", "feat_rainfall_1d_lag", "feat_cos_day"]
+    assert [line.rpartition("(`")[2].rstrip("`)") for line in lines] == order
+    assert "up by 0.1358 m" in lines[0] and "down by 0.0145 m" in lines[1]
 
 
 def test_written_report_is_markdown_text(spark, tmp_path):
@@ -71,5 +71,5 @@ def test_written_report_is_markdown_text(spark, tmp_path):
     a.write_explain_report(models, path)
     text = "\n".join(r.value for r in spark.read.text(path).collect())
     assert text.startswith(a.REPORT_TITLE)
-    assert text.index("## Region: r1") < text.index("## Region: r2")
-    assert "**DECREASES** the predicted water level by **0.2500 meters**" in text
+    assert text.index("r1: ") < text.index("r2: ")
+    assert "down by 0.2500 m" in text

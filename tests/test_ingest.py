@@ -99,17 +99,27 @@ def test_rain_csv_files_end_to_end(spark, tmp_path):
         "r1,,-1,\n"
         "r2,2024-01-01,1,radar\n"
     )
+    # Other column order, an optional column left out, a blank in the name.
+    (folder / "short file.csv").write_text("amount_mm,region_id,source\n4,r1,manual\n")
+    (folder / "no amount.csv").write_text("region_id,source\nr1,manual\n")
     (folder / "bad.csv").write_text('"region_id,timestamp,amount_mm,source"\nr1,2024-01-01,1,sensor\n')
     regions = spark.createDataFrame(
         [("r1", "A", "S", 1.0, True, None), ("r2", "B", "S", 1.0, True, None)], schemas.REGIONS
     )
     out = new_work_dir(spark, "test-csv")
-    got = {(r.upload_id, r.line_no): (r.status, r.reason)
-           for r in ingest_rainfall_files(spark, str(folder), regions, out).collect()}
-    assert got == {
+
+    def load():
+        rows = ingest_rainfall_files(spark, str(folder), regions, out).collect()
+        return {(r.upload_id.rpartition("#")[0].rpartition("/")[2], r.line_no): (r.status, r.reason) for r in rows}
+
+    assert load() == {
+        ("short%20file.csv", 2): ("inserted", None),
         ("good.csv", 2): ("inserted", None),
         ("good.csv", 3): ("rejected", ingest.INVALID_AMOUNT),
         ("good.csv", 4): ("rejected", ingest.INVALID_SOURCE),
     }
-    refused = [r.file for r in spark.read.parquet(f"{out}/refused_files").collect()]
-    assert len(refused) == 1 and refused[0].endswith("bad.csv")
+    refused = {r.file.rpartition("/")[2]: r.reason for r in spark.read.parquet(f"{out}/refused_files").collect()}
+    assert set(refused) == {"bad.csv", "no%20amount.csv"} and "amount_mm" in refused["no%20amount.csv"]
+    # Unchanged files are not loaded again; the same name with new content is.
+    (folder / "good.csv").write_text("region_id,timestamp,amount_mm,source\nr1,2024-01-02,7,sensor\n")
+    assert load() == {("good.csv", 2): ("inserted", None)}

@@ -256,3 +256,37 @@ def test_timeline_keeps_every_row(spark):
     )
     got = sorted(((r.date, r.actual, r.predicted) for r in timeline_union(gw, fc, "r1").collect()), key=str)
     assert got == sorted([(d, None, 11.0), (d, None, 11.0), (d, 10.0, None)], key=str)
+
+
+def test_time_forms_and_fractions(spark):
+    from wellcast.functions.timeparse import parse_iso_instant
+
+    # Microseconds since midnight of 2024-01-01, or None where the text is no valid time.
+    second = 1_000_000
+    cases = {
+        "2024-01-01": 0,
+        "2024-01-01T10:00": 36_000 * second,
+        "2024-01-01 10:00:01": 36_001 * second,
+        "2024-01-01T10:00:00.750Z": 36_000 * second + 750_000,
+        "2024-01-01T10:00:00.1234567+05:30": 16_200 * second + 123_456,
+        "2024-01-01T10:00.5": None,
+        "2024-01-01\n": None,
+        " 2024-01-01": None,
+        "2024-02-30": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in cases], "t string")
+    start = F.lit(1_704_067_200 * second)
+    got = {r.t: r.at for r in rows.select("t", (F.unix_micros(parse_iso_instant("t")) - start).alias("at")).collect()}
+    assert got == cases
+
+
+def test_mean_of_many_readings_is_rounded_once(spark):
+    from wellcast.operators.aggregates import daily_groundwater, daily_mean_level
+
+    # 30,001 readings whose mean is 1.01499997: rounding to six decimals first would give 1.02.
+    total = 1.01499997 * 30_001
+    rows = spark.range(30_000).select(F.lit("r").alias("region_id"), F.lit("2024-01-01").cast("date").alias("date"), F.concat(F.lit("w"), F.col("id") % 7).alias("well_id"), F.lit(1.01).alias("water_level"))
+    last = rows.limit(1).withColumn("water_level", F.lit(round(total - 30_000 * 1.01, 2)))
+    rows = rows.union(last)
+    assert daily_groundwater(rows).first().avg_water_level == 1.01
+    assert daily_mean_level(rows).first().avg_water_level == 1.01

@@ -251,3 +251,29 @@ def test_failed_day_write_leaves_previous_rows(spark):
     with pytest.raises(Exception):
         sinks.overwrite_days(spark, broken, path, [D2])
     assert _rows(spark, path) == [("a", 1.0, D1), ("a", 2.0, D2)]
+
+
+def test_full_run_succeeds_after_a_failed_start(spark, small_dir, monkeypatch):
+    out = new_work_dir(spark, "test-full-run")
+    orchestration.seed_feature_store(spark, small_dir, out, orchestration.FULL_RUN_DAY)
+
+    def broken(*args):
+        raise OSError("no storage")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(orchestration, "init_warehouse", broken)
+        with pytest.raises(OSError):
+            orchestration.full_run(spark, small_dir, out, orchestration.FULL_RUN_DAY)
+    stages = orchestration.full_run(spark, small_dir, out, orchestration.FULL_RUN_DAY).collect()
+    assert [r.status for r in stages] == ["success"] * 4
+    assert sorted(r.state for r in orchestration.run_history(spark, out).collect()) == ["failed", "success"]
+
+
+def test_only_a_missing_table_counts_as_missing(spark, tmp_path):
+    from wellcast.sinks.tables import table_exists
+
+    assert not table_exists(spark, str(tmp_path / "none"))
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "part-0.parquet").write_text("not a Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        table_exists(spark, str(tmp_path / "broken"))

@@ -15,8 +15,8 @@ MICROS_PER_DAY = 86_400_000_000
 # HH:MM:SS or HH:MM:SS.fraction, optional 'Z' or +HH:MM / -HH:MM offset.
 ISO_TIME_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[T ](\d{2}:\d{2})(:\d{2})?(?:\.\d+)?)?"
-    r"(Z|[+-]\d{2}:\d{2})?$"
+    r"(?:[T ](\d{2}:\d{2})(?:(:\d{2})(?:\.(\d+))?)?)?"
+    r"(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 
@@ -39,16 +39,16 @@ def utc_midnight(ts: Column | str) -> Column:
 def parse_iso_instant(text: Column | str) -> Column:
     """Parse ISO-8601 text into an instant, or null when it is not valid.
 
-    Text without an offset is UTC. The fraction of a second is dropped: it
-    never moves the instant across a day or changes validity. Impossible
-    calendar values (month 13, 30 February, hour 25) give null.
+    Text without an offset is UTC. Of a fraction of a second, microseconds
+    are kept. Impossible calendar values (month 13, 30 February, hour 25) give null.
     """
     t = _col(text)
     valid = t.rlike(ISO_TIME_PATTERN)
     date_part = F.regexp_extract(t, ISO_TIME_PATTERN, 1)
     hm = F.regexp_extract(t, ISO_TIME_PATTERN, 2)
     sec = F.regexp_extract(t, ISO_TIME_PATTERN, 3)
-    zone = F.regexp_extract(t, ISO_TIME_PATTERN, 4)
+    micros = F.rpad(F.substring(F.regexp_extract(t, ISO_TIME_PATTERN, 4), 1, 6), 6, "0")
+    zone = F.regexp_extract(t, ISO_TIME_PATTERN, 5)
     canonical = F.concat(
         date_part,
         F.lit("T"),
@@ -57,7 +57,7 @@ def parse_iso_instant(text: Column | str) -> Column:
         F.when(zone == "", F.lit("Z")).otherwise(zone),
     )
     parsed = F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
-    return F.when(valid, parsed)
+    return F.when(valid, F.timestamp_micros(F.unix_micros(parsed) + micros.cast("long")))
 
 
 def normalize_utc_midnight(text: Column | str) -> Column:

@@ -49,8 +49,12 @@ def level_partials(level: Column, prefix: str = "") -> list[Column]:
 
 def _mean(exact_sum: Column, double_sum: Column, n: Column, n_big: Column) -> Column:
     """Mean from an exact decimal sum, or from the double sum when some value
-    did not fit the decimal type; null when there is no value."""
-    return F.when(n > 0, F.when(n_big > 0, double_sum / n).otherwise(exact_sum / n))
+    did not fit the decimal type; null when there is no value.
+
+    The sum is narrowed first: a quotient of decimals of full precision keeps
+    only six decimals, which would round the mean twice.
+    """
+    return F.when(n > 0, F.when(n_big > 0, double_sum / n).otherwise(exact_sum.cast("decimal(28,6)") / n.cast("decimal(12,0)")))
 
 
 def level_stats(prefix: str = "", rows: Column | None = None) -> list[Column]:

@@ -17,25 +17,18 @@ KEEP_PER_REGION = 3
 RETENTION = "retention"
 UNRECOGNIZED = "unrecognized"
 
-# Reader-facing names, physical meaning and units of the model inputs.
-FEATURE_GLOSSARY = [
-    ("feat_rainfall_1d_lag", "Immediate Rainfall (Yesterday)", "Surface Recharge Shock", "mm"),
-    ("feat_rainfall_7d_sum", "Weekly Rainfall Sum", "Soil Saturation / Deep Recharge", "mm"),
-    ("feat_water_trend_7d", "7-Day Water Trend", "System Momentum", "meters"),
-    ("feat_sin_day", "Seasonality (Sine component)", "Cyclical Climate Pattern", "unitless"),
-    ("feat_cos_day", "Seasonality (Cosine component)", "Cyclical Climate Pattern", "unitless"),
+# What each model input measures, and the unit of one step of it.
+FEATURE_NOTES = [
+    ("feat_rainfall_1d_lag", "rain on the previous day", "1 mm more"),
+    ("feat_rainfall_7d_sum", "rain over the past week", "1 mm more"),
+    ("feat_water_trend_7d", "change of the level over the past week", "1 m more"),
+    ("feat_sin_day", "time of year, spring against autumn", "a full step"),
+    ("feat_cos_day", "time of year, winter against summer", "a full step"),
 ]
-# Used for a feature that the glossary does not describe.
-UNKNOWN_PHYSICS = "Unknown"
-UNKNOWN_UNIT = "units"
-# Fixed text of a region block in the model report: header (region id,
-# intercept) and one bullet per feature (name, physics, weight, unit,
-# direction, magnitude).
-REGION_HEADER_FORMAT = "## Region: %s\n**Base Water Level (Intercept):** `%.4f meters`\n\n### Feature Drivers:"
-FEATURE_SENTENCE_FORMAT = (
-    "  * **%s** (%s):\n    - Weight: `%.4f`\n    - Interpretation: A 1 %s increase in this "
-    "feature **%s** the predicted water level by **%.4f meters**."
-)
+# A region's opening line (id, intercept) and the line of one input (rank,
+# what it measures, step, up or down, change in metres, feature name).
+REGION_FORMAT = "%s: with all inputs at zero the model expects a level of %.3f m."
+FEATURE_FORMAT = "%d. %s: %s moves the forecast %s by %.4f m (`%s`)"
 
 
 def file_base_name(path: Column) -> Column:
@@ -104,33 +97,27 @@ def select_expired_artifacts(runs: DataFrame, registry: DataFrame, keep: int = K
     )
 
 
-def glossary(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(FEATURE_GLOSSARY, "feature string, title string, physics string, unit string")
-
-
-def coefficient_sentence(feature: Column, weight: Column, title: Column, physics: Column, unit: Column) -> Column:
-    """Markdown bullet that reads one weight in plain language."""
-    direction = F.when(weight > 0, F.lit("INCREASES")).otherwise(F.lit("DECREASES"))
+def feature_line(rank: Column, feature: Column, weight: Column, measures: Column, step: Column) -> Column:
+    """One weight in plain language; a feature without a note goes by its name."""
     return F.format_string(
-        FEATURE_SENTENCE_FORMAT,
-        F.coalesce(title, feature),
-        F.coalesce(physics, F.lit(UNKNOWN_PHYSICS)),
-        weight,
-        F.coalesce(unit, F.lit(UNKNOWN_UNIT)),
-        direction,
+        FEATURE_FORMAT,
+        rank,
+        F.coalesce(measures, feature),
+        F.coalesce(step, F.lit("one unit more")),
+        F.when(weight > 0, F.lit("up")).otherwise(F.lit("down")),
         F.abs(weight),
+        feature,
     )
 
 
 def explain_models(models: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """One markdown block per region: intercept line and one sentence per
-    feature, strongest first."""
+    """One text per region: the intercept, then a line per feature, strongest first."""
     spark = spark or models.sparkSession
-    ranked = coefficient_ranking(models).join(F.broadcast(glossary(spark)), "feature", "left")
+    notes = spark.createDataFrame(FEATURE_NOTES, "feature string, measures string, step string")
+    ranked = coefficient_ranking(models).join(notes, "feature", "left")
     sentences = ranked.select(
         "region_id", "rank",
-        coefficient_sentence(F.col("feature"), F.col("weight"), F.col("title"),
-                             F.col("physics"), F.col("unit")).alias("sentence"),
+        feature_line(*map(F.col, ("rank", "feature", "weight", "measures", "step"))).alias("sentence"),
     )
     per_region = sentences.groupBy("region_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", "sentence"))).alias("_lines")
@@ -138,14 +125,14 @@ def explain_models(models: DataFrame, spark: SparkSession | None = None) -> Data
     header = models.select(
         "region_id",
         F.format_string(
-            REGION_HEADER_FORMAT, F.col("region_id"), F.coalesce(F.col("intercept"), F.lit(0.0))
+            REGION_FORMAT, F.col("region_id"), F.coalesce(F.col("intercept"), F.lit(0.0))
         ).alias("_head"),
     )
     joined = header.join(per_region, "region_id", "left")
     body = F.array_join(F.transform(F.coalesce(F.col("_lines"), F.array()), lambda x: x["sentence"]), "\n")
     return joined.select(
         "region_id",
-        F.concat_ws("\n", F.col("_head"), body, F.lit("\n---")).alias("report"),
+        F.concat_ws("\n", F.col("_head"), body, F.lit("")).alias("report"),
     )
 
 
@@ -202,7 +189,7 @@ WHERE (NOT parsed OR rk > 3) AND artifact_name NOT IN (SELECT artifact_name FROM
 """
 
 
-REPORT_TITLE = "# Model Explainability Report"
+REPORT_TITLE = "# What drives each region's forecast"
 
 
 def write_explain_report(models: DataFrame, path: str, spark: SparkSession | None = None) -> None:

@@ -283,7 +283,7 @@ def run_validate_single_rainfall(spark: SparkSession, source_dir: str) -> DataFr
 
 
 # DuckDB statements of the same results (independent check in the tests).
-_ISO = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2})?(?:\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$"
+_ISO = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d+)?)?)?(Z|[+-]\d{2}:\d{2})?$"
 
 
 def _duck_instant(col: str) -> str:

@@ -38,8 +38,10 @@ from wellcast.session import checkpointed, new_work_dir, run_together
 from wellcast.sinks.tables import table_exists
 from wellcast.sources.tables import read_table
 from wellcast.sources.uploads import (
+    OPTIONAL_UPLOAD_COLUMNS,
     RAINFALL_UPLOAD_COLUMNS,
     READING_UPLOAD_COLUMNS,
+    check_columns,
     csv_headers,
     read_accepted_csv,
 )
@@ -153,20 +155,23 @@ def run_csv_rainfall_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _upload_files(spark: SparkSession, folder: str, columns: list[str], out_dir: str) -> DataFrame | None:
     """Checked upload lines from the CSV files of ``folder``, or None."""
-    headers = checkpointed(csv_headers(spark, folder))
+    required = [c for c in columns if c not in OPTIONAL_UPLOAD_COLUMNS]
+    headers = checkpointed(check_columns(csv_headers(spark, folder), required))
     headers.where(~F.col("accepted")).write.mode("append").parquet(f"{out_dir}/refused_files")
     cells = read_accepted_csv(spark, headers, columns)
-    return None if cells is None else numbered_lines(cells)
+    return None if cells is None else numbered_lines(cells, headers)
 
 
 def ingest_rainfall_files(spark: SparkSession, folder: str, regions: DataFrame, out_dir: str) -> DataFrame | None:
     """Ingest rain upload CSV files from ``folder``.
 
-    Files whose header is refused (a single column holding a comma) are
-    written to ``refused_files`` and not read; the rest are read as text
-    cells and go through :func:`ingest_rainfall`. The upload id is the file
-    name and the line number counts the header as line 1. Returns None when
-    no file was accepted.
+    Files whose header is refused (a single column holding a comma, a missing
+    or repeated column) are written to ``refused_files`` with the reason; the
+    rest are read as text cells by their own headers and go through
+    :func:`ingest_rainfall`. The upload id is the file's path and a digest of
+    its content, so a changed file is loaded and an unchanged one is not
+    loaded twice. The header counts as line 1. Returns None when no file was
+    accepted.
     """
     uploads = _upload_files(spark, folder, RAINFALL_UPLOAD_COLUMNS, out_dir)
     return None if uploads is None else ingest_rainfall(uploads, regions, out_dir)
@@ -178,16 +183,17 @@ def ingest_readings_files(spark: SparkSession, folder: str, wells: DataFrame, ou
     return None if uploads is None else ingest_readings(uploads, wells, out_dir)
 
 
-def numbered_lines(cells: DataFrame) -> DataFrame:
-    """Upload id (file name) and line number for rows read from upload files.
+def numbered_lines(cells: DataFrame, headers: DataFrame) -> DataFrame:
+    """Upload id (path and content digest) and line number of upload file rows.
 
     Files are read whole by one task each (upload files are far below the
     split size), so the row id order within a file is its line order.
     """
-    with_pos = cells.withColumn("_pos", F.monotonically_increasing_id())
+    # Numbered before the join, which moves rows.
+    with_pos = cells.withColumn("_pos", F.monotonically_increasing_id()).join(headers.select("file", "digest"), "file")
     w = Window.partitionBy("file").orderBy("_pos")
     return with_pos.select(
-        F.regexp_extract("file", r"[^/]+$", 0).alias("upload_id"),
+        F.concat_ws("#", "file", "digest").alias("upload_id"),
         (F.row_number().over(w) + 1).cast("int").alias("line_no"),
         *[c for c in cells.columns if c != "file"],
     )

@@ -49,12 +49,13 @@ def _log_state(spark: SparkSession, out_dir: str, run_id: str, state: str, detai
     ).write.mode("append").parquet(f"{out_dir}/{RUN_LOG}")
 
 
-def run_in_progress(spark: SparkSession, out_dir: str) -> bool:
+def run_in_progress(spark: SparkSession, out_dir: str, besides: str = "") -> bool:
+    """Whether a run other than ``besides`` has started and not ended."""
     path = f"{out_dir}/{RUN_LOG}"
     if not table_exists(spark, path):
         return False
     log = spark.read.parquet(path)
-    started = log.where(F.col("state") == "running").select("run_id")
+    started = log.where((F.col("state") == "running") & (F.col("run_id") != besides)).select("run_id")
     ended = log.where(F.col("state") != "running").select("run_id")
     return not started.join(ended, "run_id", "left_anti").isEmpty()
 
@@ -81,7 +82,6 @@ def full_run(spark: SparkSession, source_dir: str, out_dir: str, day) -> DataFra
         raise RuntimeError("a run is already in progress in this warehouse")
     run_id = uuid.uuid4().hex
     _log_state(spark, out_dir, run_id, "running")
-    init_warehouse(spark, source_dir, out_dir)
 
     stages: list[tuple[str, Callable[[], object]]] = [
         ("daily_summary", lambda: daily.daily_summary_job(spark, source_dir, out_dir, day).count()),
@@ -91,8 +91,13 @@ def full_run(spark: SparkSession, source_dir: str, out_dir: str, day) -> DataFra
     ]
     records = []
     failed = False
-    final_state, detail = "success", ""
+    final_state, detail = "failed", "stopped before its end"
     try:
+        # Of two runs that start together, at least the later one sees the other here.
+        if run_in_progress(spark, out_dir, besides=run_id):
+            detail = "another run was in progress"
+            raise RuntimeError(detail)
+        init_warehouse(spark, source_dir, out_dir)
         for ordinal, (name, stage) in enumerate(stages, start=1):
             if failed:
                 now = _now()
@@ -104,8 +109,10 @@ def full_run(spark: SparkSession, source_dir: str, out_dir: str, day) -> DataFra
                 records.append((ordinal, name, "success", started, _now()))
             except Exception:
                 failed = True
-                final_state, detail = "failed", f"{name}: {traceback.format_exc(limit=3)}"
+                detail = f"{name}: {traceback.format_exc(limit=3)}"
                 records.append((ordinal, name, "failed", started, _now()))
+        if not failed:
+            final_state, detail = "success", ""
     finally:
         _log_state(spark, out_dir, run_id, final_state, detail)
     return spark.createDataFrame(records, RUN_RECORD_SCHEMA)

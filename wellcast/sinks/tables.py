@@ -24,6 +24,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,11 +102,14 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a table; any fault but a missing one is raised."""
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def upsert_partitions(
@@ -172,12 +176,11 @@ def replace_overlap(
     batch = checkpointed(with_month(batch, date_col))
     cols = batch.columns
     if table_exists(spark, path):
-        old = read_partitioned(spark, path, schema)
-        old = with_month(old, date_col).select(*cols)
+        # The stored partition column is filtered by value, so other months are not read.
+        months = [r[0] for r in batch.select(month).distinct().collect()]
+        touched = read_partitioned(spark, path, schema).where(F.col(month).isin(months)).select(*cols)
         regions = batch.select(region_col).distinct()
         days = batch.select(date_col).distinct()
-        months = batch.select(month).distinct()
-        touched = old.join(F.broadcast(months), month, "left_semi")
         flagged = touched.join(
             F.broadcast(days.withColumn("_batch_day", F.lit(True))), date_col, "left"
         ).join(F.broadcast(regions.withColumn("_batch_region", F.lit(True))), region_col, "left")

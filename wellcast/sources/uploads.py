@@ -8,6 +8,8 @@ distributed pass: ``min_by(line, row id)`` per file name, a plain aggregate.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,8 @@ SINGLE_COLUMN_WITH_COMMA = "Header parsed to a single column containing a comma"
 
 RAINFALL_UPLOAD_COLUMNS = ["region_id", "timestamp", "amount_mm", "source"]
 READING_UPLOAD_COLUMNS = ["well_id", "region_id", "timestamp", "water_level", "source"]
+# A file may lack these; its lines then have no value there.
+OPTIONAL_UPLOAD_COLUMNS = ["timestamp", "source"]
 
 
 def header_names(line: Column) -> Column:
@@ -27,7 +31,7 @@ def header_names(line: Column) -> Column:
 
 
 def csv_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per CSV file under ``folder``: its header, checked.
+    """One row per CSV file under ``folder``: its header, checked, and a digest of its lines.
 
     A header that parses to a single column containing a comma (the file
     was not comma-separated as sent) is refused, and the whole file with it.
@@ -37,8 +41,9 @@ def csv_headers(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_pos"),
         "value",
     )
-    first = lines.groupBy("file").agg(F.min_by("value", "_pos").alias("header"))
-    names = header_names(F.col("header"))
+    digest = F.hex(F.xxhash64(F.sum(F.xxhash64("value").cast("decimal(20,0)")), F.count("*")))
+    first = lines.groupBy("file").agg(F.min_by("value", "_pos").alias("header"), digest.alias("digest"))
+    names = header_names(F.regexp_replace("header", "^\ufeff", ""))
     refused = (F.size(names) == 1) & F.element_at(names, 1).contains(",")
     return first.select(
         "file",
@@ -46,22 +51,34 @@ def csv_headers(spark: SparkSession, folder: str) -> DataFrame:
         names.alias("columns"),
         (~refused).alias("accepted"),
         F.when(refused, F.lit(SINGLE_COLUMN_WITH_COMMA)).alias("reason"),
+        "digest",
     )
 
 
+def check_columns(headers: DataFrame, required: list[str]) -> DataFrame:
+    """``headers`` with files refused that lack a required column or name one twice."""
+    missing = F.array_except(F.array(*[F.lit(c) for c in required]), "columns")
+    repeated = F.size(F.array_distinct("columns")) < F.size("columns")
+    fault = F.when(F.size(missing) > 0, F.concat(F.lit("Missing columns: "), F.array_join(missing, ", "))).when(repeated, F.lit("Repeated column names"))
+    reason = F.coalesce("reason", fault)
+    return headers.withColumn("reason", reason).withColumn("accepted", reason.isNull())
+
+
 def read_accepted_csv(spark: SparkSession, headers: DataFrame, columns: list[str]) -> DataFrame | None:
-    """All-text rows of the accepted files whose trimmed header is ``columns``.
+    """All-text rows of the accepted files, each read by its own header.
 
-    The file list is one row per file and is collected to name the paths.
+    Columns come in any order; those that a file lacks are null and others
+    are left out. Files of equal header are read together. The file list is
+    one row per file and is collected to name the paths.
     """
-    wanted = F.array(*[F.lit(c) for c in columns])
-    paths = [
-        r.file for r in headers.where(F.col("accepted") & (F.col("columns") == wanted)).select("file").collect()
-    ]
-    if not paths:
-        return None
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return (
-        spark.read.schema(schema).option("header", True).option("sep", ",").csv(paths)
-        .withColumn("file", F.input_file_name())
-    )
+    # File names are reported with percent escapes, but are read as they are.
+    path = F.url_decode(F.replace(F.col("file"), F.lit("+"), F.lit("%2B")))
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for row in headers.where("accepted").select("columns", path.alias("path")).collect():
+        by_header.setdefault(tuple(row["columns"]), []).append(row["path"])
+    parts = []
+    for names, paths in by_header.items():
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in names])
+        rows = spark.read.schema(schema).option("header", True).option("enforceSchema", True).csv(paths)
+        parts.append(rows.select(*[F.col(c) if c in names else F.lit(None).cast("string").alias(c) for c in columns], F.input_file_name().alias("file")))
+    return reduce(DataFrame.union, parts) if parts else None

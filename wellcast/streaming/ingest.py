@@ -33,6 +33,7 @@ from wellcast.operators.ingest import (
     validate_rainfall,
     validate_readings,
 )
+from wellcast.sinks.tables import table_exists
 
 ACCEPTED_DIR = "accepted"
 QUARANTINE_DIR = "quarantine"
@@ -40,7 +41,9 @@ DEFAULT_FILES_PER_TRIGGER = 1
 
 
 def _write_batch(results: DataFrame, out_dir: str, batch_id: int, columns: list[str]) -> None:
-    tagged = results.select(*columns).withColumn("batch_id", F.lit(batch_id))
+    # The measurement time goes along; a line without one counts from its arrival.
+    time = F.coalesce("event_time", F.current_timestamp()).alias("timestamp")
+    tagged = results.select(*columns, time).withColumn("batch_id", F.lit(batch_id))
     for name, rows in (
         (ACCEPTED_DIR, tagged.where(F.col("status") == INSERTED)),
         (QUARANTINE_DIR, tagged.where(F.col("status") != INSERTED)),
@@ -130,10 +133,8 @@ def read_stream_results(spark: SparkSession, out_dir: str, columns: list[str]) -
     """All lines processed so far: accepted and quarantined, one row per line."""
     parts = []
     for name in (ACCEPTED_DIR, QUARANTINE_DIR):
-        try:
+        if table_exists(spark, f"{out_dir}/{name}"):
             parts.append(spark.read.parquet(f"{out_dir}/{name}").select(*columns))
-        except Exception:
-            continue
     if not parts:
         raise FileNotFoundError(f"no stream output under {out_dir}")
     result = parts[0]
