@@ -26,7 +26,8 @@ from wellcast.llm.pieces import PieceCache
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 300_000
+MAX_STATES = 150_000
+MAX_PAIRS = 300_000
 DECODE_STEP = 1 << 16
 
 
@@ -114,6 +115,8 @@ class MergeTransducer:
             return [whole]
         if len(self.states) > MAX_STATES:
             self.reset()
+        if len(self.pairs) > MAX_PAIRS:
+            self.pairs.clear()
         out: list[int] = []
         state = 0
         for byte in piece:

@@ -11,7 +11,7 @@ import re
 from collections.abc import Callable
 
 _CUT = re.compile(r" (?<=\S )(?=\S)")
-MAX_PIECES = 700_000
+MAX_PIECES = 400_000
 
 
 class PieceCache(dict):
