@@ -22,7 +22,7 @@ from wellcast.llm.common import fold, labelled_sample, read, saved
 
 MAX_LABELLED = 200_000
 PRIOR = 8.0  # documents that a prior weighs
-STEM = 4  # bytes at the start of a word that give its prior
+STEM = 5  # bytes at the start of a word that give its prior
 DRIFT = 0.7  # taken from each token's log-odds, so that clean text scores below 0
 LOW, HIGH = -10.0, 40.0  # range of the standardised passage score
 
