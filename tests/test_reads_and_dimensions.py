@@ -7,6 +7,7 @@ import pytest
 from frames import assert_same_rows
 from wellcast import schemas
 from wellcast.operators import dimensions, lookups
+from wellcast.plans import maintenance
 from wellcast.operators.ranking import global_position
 
 CASES = [
@@ -22,12 +23,12 @@ CASES = [
     (lookups.run_system_counts, lookups.SYSTEM_COUNTS_SQL),
     (lookups.run_region_stats, lookups.REGION_STATS_SQL),
     (lookups.run_timeline_union, lookups.TIMELINE_UNION_SQL),
-    (dimensions.run_validate_new_regions, dimensions.VALIDATE_NEW_REGIONS_SQL),
-    (dimensions.run_validate_new_wells, dimensions.VALIDATE_NEW_WELLS_SQL),
-    (dimensions.run_apply_region_updates, dimensions.APPLY_REGION_UPDATES_SQL),
-    (dimensions.run_deactivate_regions, dimensions.DEACTIVATE_REGIONS_SQL),
-    (dimensions.run_apply_well_updates, dimensions.APPLY_WELL_UPDATES_SQL),
-    (dimensions.run_delete_unused_wells, dimensions.DELETE_UNUSED_WELLS_SQL),
+    (maintenance.run_validate_new_regions, dimensions.VALIDATE_NEW_REGIONS_SQL),
+    (maintenance.run_validate_new_wells, dimensions.VALIDATE_NEW_WELLS_SQL),
+    (maintenance.run_apply_region_updates, dimensions.APPLY_REGION_UPDATES_SQL),
+    (maintenance.run_deactivate_regions, dimensions.DEACTIVATE_REGIONS_SQL),
+    (maintenance.run_apply_well_updates, dimensions.APPLY_WELL_UPDATES_SQL),
+    (maintenance.run_delete_unused_wells, dimensions.DELETE_UNUSED_WELLS_SQL),
     (dimensions.run_check_enums, dimensions.CHECK_ENUMS_SQL),
 ]
 

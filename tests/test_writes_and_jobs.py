@@ -20,7 +20,7 @@ SCHEMA = "region_id string, value double, date date"
 def _rows(spark, path):
     return sorted(
         (r.region_id, r.value, r.date)
-        for r in spark.read.schema(SCHEMA).parquet(path).collect()
+        for r in sinks.read_partitioned(spark, path).collect()
     )
 
 
@@ -62,7 +62,7 @@ def test_replace_overlap_removes_every_region_date_pair(spark):
     batch = spark.createDataFrame([("a", 10.0, D2), ("b", 11.0, D1)], schema)
     sinks.replace_overlap(spark, batch, path)
     got = sorted((r.region_id, r.predicted_level, r.forecast_date)
-                 for r in spark.read.parquet(path).collect())
+                 for r in sinks.read_partitioned(spark, path).collect())
     assert got == [("a", 4.0, D3), ("a", 10.0, D2), ("b", 5.0, dt.date(2024, 7, 1)),
                    ("b", 11.0, D1), ("c", 3.0, D2)]
 
@@ -86,8 +86,8 @@ def test_backfill_equals_nightly_runs(spark, data_root):
         nightly = daily.daily_summary_job(spark, dense, night, day)
         assert sorted(map(tuple, nightly.collect())) == sorted(tuple(r) for r in filled if r.date == day)
         for table in (daily.GROUNDWATER, daily.RAINFALL):
-            a = spark.read.parquet(f"{night}/{table}")
-            b = spark.read.parquet(f"{out}/{table}").where(F.col("date") == F.lit(str(day)).cast("date"))
+            a = sinks.read_partitioned(spark, f"{night}/{table}")
+            b = sinks.read_partitioned(spark, f"{out}/{table}").where(F.col("date") == F.lit(str(day)).cast("date"))
             assert a.count() == b.count() > 0
             assert a.exceptAll(b.select(*a.columns)).count() == 0
 
@@ -277,3 +277,69 @@ def test_only_a_missing_table_counts_as_missing(spark, tmp_path):
     (tmp_path / "broken" / "part-0.parquet").write_text("not a Parquet file")
     with pytest.raises(Exception, match="(?i)parquet|footer"):
         table_exists(spark, str(tmp_path / "broken"))
+
+
+def test_stop_before_the_commit_leaves_the_old_day_readable(spark, monkeypatch):
+    path = f"{new_work_dir(spark, 'test-stopped-write')}/t"
+    sinks.write_partitions(spark.createDataFrame([("a", 1.0, D1), ("a", 2.0, D2)], SCHEMA), path, "date")
+    new = spark.createDataFrame([("a", 20.0, D2)], SCHEMA)
+    with monkeypatch.context() as patch:
+        # The data files are complete; the job ends before the log names them.
+        patch.setattr(spark, "createDataFrame", lambda *args: (_ for _ in ()).throw(KeyboardInterrupt()))
+        with pytest.raises(KeyboardInterrupt):
+            sinks.overwrite_days(spark, new, path, [D2])
+    assert _rows(spark, path) == [("a", 1.0, D1), ("a", 2.0, D2)]
+    sinks.overwrite_days(spark, new, path, [D2])
+    assert _rows(spark, path) == [("a", 1.0, D1), ("a", 20.0, D2)]
+
+
+def test_uploaded_line_reaches_the_nightly_aggregate(spark, small_dir):
+    from wellcast import schemas
+    from wellcast.plans import ingest
+    from wellcast.sources.tables import read_table
+
+    out = new_work_dir(spark, "test-upload-to-night")
+    wells = read_table(spark, small_dir, "wells")
+    well = wells.where("well_id <> '' and region_id <> ''").orderBy("well_id").first()
+    # A made-up level far above all stored ones.
+    line = ("f1", 2, well.well_id, well.region_id, f"{D2}T10:00:00Z", "98765.25", "manual")
+    columns = ["upload_id", "line_no", "well_id", "region_id", "timestamp", "water_level", "source"]
+    uploads = spark.createDataFrame([line], columns).select(*[F.col(f.name).cast(f.dataType) for f in schemas.READING_UPLOADS.fields])
+    assert [r.status for r in ingest.ingest_readings(uploads, wells, out).collect()] == ["inserted"]
+    daily.daily_summary_job(spark, small_dir, out, D2)
+    highest = daily.read_groundwater(spark, out).where(F.col("region_id") == well.region_id).first()
+    assert highest.max_water_level == 98765.25
+
+
+def test_archived_artifacts_stay_archived(spark, small_dir):
+    from wellcast.plans.maintenance import ARCHIVE, retention_job
+    from wellcast.sources.tables import read_table
+
+    out = new_work_dir(spark, "test-archive")
+    runs, registry = read_table(spark, small_dir, "model_runs"), read_table(spark, small_dir, "model_registry")
+    first = retention_job(spark, runs, registry, out).count()
+    assert first > 0
+    assert retention_job(spark, runs, registry, out).count() == 0
+    assert spark.read.parquet(f"{out}/{ARCHIVE}").count() == first
+
+
+def test_accepted_creations_are_stored(spark):
+    from wellcast import schemas
+    from wellcast.plans import maintenance
+    from wellcast.sinks.tables import read_current
+
+    t = dt.datetime(2024, 1, 1)
+    out = new_work_dir(spark, "test-creations")
+    regions = spark.createDataFrame([("r1", "A", "S", 1.0, True, t)], schemas.REGIONS)
+    requests = spark.createDataFrame(
+        [(1, "create", None, "B", "S", "2", t), (2, "create", None, "A", "S", "2", t)], schemas.REGION_REQUESTS
+    )
+    maintenance.region_creations_job(spark, requests, regions, out)
+    assert sorted(r.name for r in read_current(spark, f"{out}/regions").collect()) == ["A", "B"]
+    wells = spark.createDataFrame([("w1", "r1", 5.0, "active", t)], schemas.WELLS)
+    requests = spark.createDataFrame(
+        [(1, "create", "w2", "r1", 3.0, None, t), (2, "create", "w1", "r1", 9.0, None, t), (3, "create", "w2", "r1", 4.0, None, t)],
+        schemas.WELL_REQUESTS,
+    )
+    maintenance.well_creations_job(spark, requests, wells, regions, out)
+    assert {r.well_id: r.depth for r in read_current(spark, f"{out}/wells").collect()} == {"w1": 5.0, "w2": 3.0}

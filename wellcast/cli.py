@@ -5,6 +5,9 @@
     python -m wellcast.cli full-run --source DIR --out DIR --day 2024-06-15
     python -m wellcast.cli ingest-readings --source DIR --out DIR
     python -m wellcast.cli ingest-rainfall --source DIR --out DIR
+    python -m wellcast.cli ingest-readings --source DIR --out DIR --files FOLDER_OF_CSV
+    python -m wellcast.cli region-changes --source DIR --out DIR
+    python -m wellcast.cli well-changes --source DIR --out DIR
     python -m wellcast.cli restate --source DIR --out DIR
     python -m wellcast.cli status --out DIR
 
@@ -24,17 +27,20 @@ from wellcast.session import build_session
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="wellcast")
     parser.add_argument("job", choices=[
-        "nightly", "backfill", "full-run", "ingest-readings", "ingest-rainfall", "restate", "status",
+        "nightly", "backfill", "full-run", "ingest-readings", "ingest-rainfall", "region-changes", "well-changes",
+        "restate", "status",
     ])
     parser.add_argument("--source")
     parser.add_argument("--out", required=True)
     parser.add_argument("--day")
     parser.add_argument("--first")
     parser.add_argument("--last")
+    parser.add_argument("--files", help="folder of uploaded CSV files, instead of the stored upload lines")
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"wellcast-{args.job}")
     from wellcast.plans import daily, ingest, maintenance, orchestration
+    from wellcast.plans.warehouse import dimension
     from wellcast.sources.tables import read_table
 
     if args.job != "status" and not args.source:
@@ -50,16 +56,29 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "full-run":
         for r in orchestration.full_run(spark, args.source, args.out, args.day).collect():
             print(f"{r.ordinal} {r.stage:<14} {r.status:<8} {r.started_at} {r.finished_at}")
-    elif args.job == "ingest-readings":
-        result = ingest.ingest_readings(
-            read_table(spark, args.source, "reading_uploads"), read_table(spark, args.source, "wells"), args.out
-        )
-        result.groupBy("status").count().show()
-    elif args.job == "ingest-rainfall":
-        result = ingest.ingest_rainfall(
-            read_table(spark, args.source, "rainfall_uploads"), read_table(spark, args.source, "regions"), args.out
-        )
-        result.groupBy("status").count().show()
+    elif args.job in ("ingest-readings", "ingest-rainfall"):
+        lines, known, from_lines, from_files = {
+            "ingest-readings": ("reading_uploads", "wells", ingest.ingest_readings, ingest.ingest_readings_files),
+            "ingest-rainfall": ("rainfall_uploads", "regions", ingest.ingest_rainfall, ingest.ingest_rainfall_files),
+        }[args.job]
+        known = dimension(spark, args.source, args.out, known)
+        if args.files:
+            result = from_files(spark, args.files, known, args.out)
+        else:
+            result = from_lines(read_table(spark, args.source, lines), known, args.out)
+        if result is None:
+            print("no file was accepted; see refused_files")
+        else:
+            result.groupBy("status").count().show()
+    elif args.job == "region-changes":
+        requests, regions = (read_table(spark, args.source, t) for t in ("region_requests", "regions"))
+        maintenance.region_creations_job(spark, requests, regions, args.out)
+        print(f"regions: {maintenance.region_updates_job(spark, requests, regions, args.out).count()}")
+    elif args.job == "well-changes":
+        requests, wells, regions = (read_table(spark, args.source, t) for t in ("well_requests", "wells", "regions"))
+        maintenance.well_creations_job(spark, requests, wells, regions, args.out)
+        readings = read_table(spark, args.source, "water_readings")
+        print(f"wells: {maintenance.well_changes_job(spark, requests, wells, readings, args.out).count()}")
     elif args.job == "restate":
         days = maintenance.restatement_job(spark, args.source, args.out)
         print(f"days rewritten: {len(days)}")

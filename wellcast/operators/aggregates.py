@@ -182,8 +182,8 @@ def region_day_full(
         "region_id", F.col("name").alias("region_name"), "state"
     )
     total = active_wells_per_region(wells)
-    joined = gw.join(F.broadcast(names), "region_id", "inner").join(
-        F.broadcast(total), "region_id", "left"
+    joined = gw.join(names, "region_id", "inner").join(
+        total, "region_id", "left"
     )
     total_wells = F.coalesce(F.col("active_wells"), F.lit(1))
     return joined.select(

@@ -30,6 +30,7 @@ INVALID_DEPTH = "Invalid depth"
 INVALID_STATUS = "Invalid status"
 UNKNOWN_REGION = "Region not found"
 UNKNOWN_WELL = "Well not found"
+DUPLICATE_WELL = "Well exists already"
 
 
 def _non_negative_decimal(text: Column) -> Column:
@@ -82,7 +83,7 @@ def validate_new_regions(requests: DataFrame, regions: DataFrame) -> DataFrame:
 def validate_new_wells(requests: DataFrame, regions: DataFrame) -> DataFrame:
     """Well creation requests: active region, non-negative depth, known status."""
     creates = requests.where(F.col("action") == "create")
-    joined = creates.join(F.broadcast(region_flags(regions)), "region_id", "left")
+    joined = creates.join(region_flags(regions), "region_id", "left")
     status = F.col("status")
     reason = (
         F.when(~F.coalesce(F.col("_region_active"), F.lit(False)), F.lit(REGION_NOT_ACTIVE))
@@ -111,7 +112,7 @@ def region_update_decisions(requests: DataFrame, regions: DataFrame) -> DataFram
         F.when(F.col("_known").isNull(), F.lit(UNKNOWN_REGION))
         .when(F.col("critical_level").isNotNull() & level.isNull(), F.lit(INVALID_CRITICAL_LEVEL))
     )
-    return updates.join(F.broadcast(known), "region_id", "left").select(
+    return updates.join(known, "region_id", "left").select(
         "request_id", "region_id", "name", "requested_at",
         level.alias("new_level"),
         F.when(reason.isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("decision"),
@@ -127,13 +128,10 @@ def apply_region_updates(requests: DataFrame, regions: DataFrame) -> DataFrame:
         F.max_by("name", F.when(present("name"), order)).alias("_name"),
         F.max_by("new_level", F.when(F.col("new_level").isNotNull(), order)).alias("_level"),
     )
-    return regions.join(latest, "region_id", "left").select(
-        "region_id",
-        F.coalesce(F.col("_name"), F.col("name")).alias("name"),
-        "state",
-        F.coalesce(F.col("_level"), F.col("critical_level")).alias("critical_level"),
-        "is_active",
-    )
+    changed = regions.join(latest, "region_id", "left").withColumns({
+        "name": F.coalesce("_name", "name"), "critical_level": F.coalesce("_level", "critical_level"),
+    })
+    return changed.select(*regions.columns)
 
 
 def deactivate_regions(requests: DataFrame, regions: DataFrame) -> DataFrame:
@@ -142,10 +140,8 @@ def deactivate_regions(requests: DataFrame, regions: DataFrame) -> DataFrame:
         requests.where(F.col("action") == "deactivate")
         .select("region_id").distinct().withColumn("_off", F.lit(True))
     )
-    return regions.join(ids, "region_id", "left").select(
-        "region_id", "name", "state", "critical_level",
-        F.when(F.col("_off"), F.lit(False)).otherwise(F.col("is_active")).alias("is_active"),
-    )
+    off = F.when(F.col("_off"), F.lit(False)).otherwise(F.col("is_active"))
+    return regions.join(ids, "region_id", "left").withColumn("is_active", off).select(*regions.columns)
 
 
 def unknown_deactivations(requests: DataFrame, regions: DataFrame) -> DataFrame:
@@ -180,12 +176,10 @@ def apply_well_updates(requests: DataFrame, wells: DataFrame) -> DataFrame:
         F.max_by("status", F.when(F.col("status").isNotNull(), order)).alias("_status"),
         F.max_by("depth", F.when(F.col("depth").isNotNull(), order)).alias("_depth"),
     )
-    return wells.join(latest, "well_id", "left").select(
-        "well_id",
-        "region_id",
-        F.coalesce(F.col("_depth"), F.col("depth")).alias("depth"),
-        F.coalesce(F.col("_status"), F.col("status")).alias("status"),
-    )
+    changed = wells.join(latest, "well_id", "left").withColumns({
+        "depth": F.coalesce("_depth", "depth"), "status": F.coalesce("_status", "status"),
+    })
+    return changed.select(*wells.columns)
 
 
 def delete_unused_wells(requests: DataFrame, wells: DataFrame, readings: DataFrame) -> DataFrame:
@@ -237,44 +231,6 @@ def check_enums(readings: DataFrame, rainfall: DataFrame, wells: DataFrame, regi
     )
 
 
-def run_validate_new_regions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return validate_new_regions(
-        read_table(spark, source_dir, "region_requests"), read_table(spark, source_dir, "regions")
-    )
-
-
-def run_validate_new_wells(spark: SparkSession, source_dir: str) -> DataFrame:
-    return validate_new_wells(
-        read_table(spark, source_dir, "well_requests"), read_table(spark, source_dir, "regions")
-    )
-
-
-def run_apply_region_updates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return apply_region_updates(
-        read_table(spark, source_dir, "region_requests"), read_table(spark, source_dir, "regions")
-    )
-
-
-def run_deactivate_regions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return deactivate_regions(
-        read_table(spark, source_dir, "region_requests"), read_table(spark, source_dir, "regions")
-    )
-
-
-def run_apply_well_updates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return apply_well_updates(
-        read_table(spark, source_dir, "well_requests"), read_table(spark, source_dir, "wells")
-    )
-
-
-def run_delete_unused_wells(spark: SparkSession, source_dir: str) -> DataFrame:
-    return delete_unused_wells(
-        read_table(spark, source_dir, "well_requests"),
-        read_table(spark, source_dir, "wells"),
-        read_table(spark, source_dir, "water_readings"),
-    )
-
-
 def run_check_enums(spark: SparkSession, source_dir: str) -> DataFrame:
     return check_enums(
         read_table(spark, source_dir, "water_readings"),

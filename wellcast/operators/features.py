@@ -95,7 +95,7 @@ def region_features(gw: DataFrame, rain: DataFrame, regions: DataFrame) -> DataF
     to 4 decimals.
     """
     joined = joined_region_days(gw, rain).join(
-        F.broadcast(critical_levels(regions)), "region_id", "inner"
+        critical_levels(regions), "region_id", "inner"
     )
     feats = _windowed(joined).dropna()
     return feats.select(

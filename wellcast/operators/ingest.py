@@ -7,8 +7,8 @@ the whole check is a single projection after the lookups. Lookups:
 * ``wells`` grows with the data, so the (well_id, region_id) existence check
   is an ordinary equi-join that Spark plans (broadcast when the scan is small
   enough by its size estimate, sort-merge otherwise; AQE re-plans at run
-  time). The wells side is reduced to distinct pairs first.
-* ``regions`` is one row per region and is broadcast.
+  time).
+* ``regions`` is one row per region.
 """
 
 from __future__ import annotations
@@ -73,11 +73,17 @@ def _source_invalid(source: Column, allowed: list[str]) -> Column:
 
 
 def well_region_pairs(wells: DataFrame) -> DataFrame:
-    return wells.select("well_id", "region_id").distinct().withColumn("_pair", F.lit(True))
+    """One row per (well_id, region_id).
+
+    Grouping by a third column makes the join shuffle the pairs anew, and so
+    adaptive execution can split a pair that holds very many upload lines.
+    """
+    pairs = wells.groupBy("well_id", "region_id", F.length("well_id").alias("_length")).agg(F.lit(True).alias("_pair"))
+    return pairs.drop("_length")
 
 
 def region_flags(regions: DataFrame) -> DataFrame:
-    """One row per region id: existence and activity flags (broadcast side)."""
+    """One row per region id: existence and activity flags."""
     return regions.groupBy("region_id").agg(
         F.lit(True).alias("_region_found"),
         F.bool_or(F.coalesce(F.col("is_active"), F.lit(False))).alias("_region_active"),
@@ -120,7 +126,7 @@ def validate_readings(uploads: DataFrame, wells: DataFrame) -> DataFrame:
 
 def validate_rainfall(uploads: DataFrame, regions: DataFrame) -> DataFrame:
     """Lenient file ingest of rain lines against active regions."""
-    joined = uploads.join(F.broadcast(region_flags(regions)), "region_id", "left")
+    joined = uploads.join(region_flags(regions), "region_id", "left")
     amount = parse_float_prefix(F.col("amount_mm"))
     reason = _first_failure([
         (~(present("region_id") & present("amount_mm")), MISSING_COLUMNS),
@@ -154,7 +160,7 @@ RAINFALL_INGEST_COLUMNS = [
 def validate_single_readings(uploads: DataFrame, regions: DataFrame, wells: DataFrame) -> DataFrame:
     """Strict validation as for single-row entry: every field, a finite
     number, an existing active region and the well in that region."""
-    joined = uploads.join(F.broadcast(region_flags(regions)), "region_id", "left").join(
+    joined = uploads.join(region_flags(regions), "region_id", "left").join(
         well_region_pairs(wells), ["well_id", "region_id"], "left"
     )
     level = strict_finite_decimal(F.col("water_level"))
@@ -178,7 +184,7 @@ def validate_single_readings(uploads: DataFrame, regions: DataFrame, wells: Data
 
 def validate_single_rainfall(uploads: DataFrame, regions: DataFrame) -> DataFrame:
     """Strict rain validation; a missing source defaults to 'manual'."""
-    joined = uploads.join(F.broadcast(region_flags(regions)), "region_id", "left")
+    joined = uploads.join(region_flags(regions), "region_id", "left")
     amount = strict_finite_decimal(F.col("amount_mm"))
     reason = _first_failure([
         (~(present("region_id") & present("amount_mm")), MISSING_FIELDS),

@@ -39,7 +39,7 @@ def capped_limit(limit: int | None) -> int:
 def _one_row_join(rows: DataFrame, single: DataFrame) -> DataFrame:
     """Attach the columns of a one-row frame to every row of ``rows``."""
     return rows.withColumn("_k", F.lit(1)).join(
-        F.broadcast(single.withColumn("_k", F.lit(1))), "_k"
+        single.withColumn("_k", F.lit(1)), "_k"
     ).drop("_k")
 
 
@@ -118,7 +118,7 @@ def readings_by_well(readings: DataFrame, well: DataFrame | str) -> DataFrame:
     if isinstance(well, str):
         rows = readings.where(F.col("well_id") == well)
     else:
-        rows = readings.join(F.broadcast(well), "well_id", "left_semi")
+        rows = readings.join(well, "well_id", "left_semi")
     return rows.select(*cols).orderBy(
         F.col("timestamp").desc(), F.col("reading_id").desc()
     ).limit(WELL_HISTORY)

@@ -79,7 +79,7 @@ def _moments(train: DataFrame) -> DataFrame:
     means = train.groupBy("region_id").agg(
         F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m_{c}") for c in cols]
     )
-    centred = train.join(F.broadcast(means), "region_id").select(
+    centred = train.join(means, "region_id").select(
         "region_id", *[(F.col(c) - F.col(f"m_{c}")).alias(f"d_{c}") for c in cols]
     )
     sums = []
@@ -151,7 +151,7 @@ def train_region_models(features: DataFrame, min_rows: int = MIN_HISTORY_ROWS) -
     models = fit_linear_models(train)
     test = persistence_errors(split.where(F.col("part") == "test"))
     weights = {f: F.col(w) for f, w in zip(MODEL_FEATURES, WEIGHT_COLUMNS)}
-    scored = test.join(F.broadcast(models), "region_id").withColumn(
+    scored = test.join(models, "region_id").withColumn(
         "_err", F.col(TARGET) - linear_prediction(weights, F.col("intercept"))
     )
     metrics = scored.groupBy("region_id").agg(
@@ -216,7 +216,7 @@ def score_models(features: DataFrame, models: DataFrame) -> DataFrame:
 
     ``models`` holds one row per region and is broadcast.
     """
-    joined = features.join(F.broadcast(models.select("region_id", "intercept", "coefficients")), "region_id")
+    joined = features.join(models.select("region_id", "intercept", "coefficients"), "region_id")
     feats = {f: F.col(f) for f in MODEL_FEATURES}
     return joined.select(
         "region_id", "date",
@@ -258,7 +258,7 @@ def evaluate_models(features: DataFrame, models: DataFrame) -> DataFrame:
     """
     test = persistence_errors(_test_part(features))
     feats = {f: F.col(f) for f in MODEL_FEATURES}
-    scored = test.join(F.broadcast(models.select("region_id", "intercept", "coefficients")), "region_id")
+    scored = test.join(models.select("region_id", "intercept", "coefficients"), "region_id")
     err = F.col(TARGET) - coefficient_prediction(F.col("coefficients"), F.col("intercept"), feats)
     per_region = scored.withColumn("_err", err).groupBy("region_id").agg(
         F.count(F.lit(1)).alias("test_rows"),
@@ -366,7 +366,7 @@ def forecast(features: DataFrame, models: DataFrame, horizon: int = HORIZON_DAYS
     Regions need both a current model and features.
     """
     latest = latest_features(features).join(
-        F.broadcast(models.select("region_id", "intercept", "coefficients")), "region_id"
+        models.select("region_id", "intercept", "coefficients"), "region_id"
     )
     steps = latest.withColumn("horizon_step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     first = F.col("horizon_step") == 1

@@ -42,7 +42,7 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
         "_part",
         F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
     )
-    return rows.join(F.broadcast(offsets), "_part").select(
+    return rows.join(offsets, "_part").select(
         *df.columns,
         (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("int").alias(name),
     )

@@ -2,13 +2,16 @@
 
 Layout of the output folder ``out_dir``:
 
-* ``daily_region_groundwater/date=.../``  daily level statistics
-* ``daily_region_rainfall/date=.../``     daily rain totals
-* ``region_feature_store/date=.../``      model features
-* ``region_day_full/date=.../``           full groundwater record (upserts)
+* ``daily_region_groundwater/`` daily level statistics
+* ``daily_region_rainfall/`` daily rain totals
+* ``region_feature_store/`` model features
+* ``region_day_full/`` full groundwater record (upserts)
 * ``job_audit/``                          raw and cleaned row counts per run
 * ``skipped_regions/``                    readings of unknown regions per run
 
+The jobs also read from it: committed uploads and the newest regions and wells
+(see :mod:`wellcast.plans.warehouse`).
+
 All jobs are one lazy plan per output: read (filter and columns pushed to
 Parquet) -> clean -> aggregate per (region, day) -> join -> per-region
 windows over daily rows -> write the requested days.
@@ -46,6 +49,7 @@ from wellcast.operators.features import (
     region_features,
     region_features_sql,
 )
+from wellcast.plans.warehouse import dimension, measurements
 from wellcast.session import checkpointed, new_work_dir, run_together
 from wellcast.sinks.tables import overwrite_days, read_partitioned, upsert_partitions
 from wellcast.sources.tables import read_table, scan_rainfall_window, scan_readings_window
@@ -70,10 +74,12 @@ def _days(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def _window_inputs(spark: SparkSession, source_dir: str, start: dt.date, end: dt.date):
-    """Readings and rain with timestamp in [start 00:00, end 00:00) UTC."""
-    readings = scan_readings_window(read_table(spark, source_dir, "water_readings"), start, end)
-    rainfall = scan_rainfall_window(read_table(spark, source_dir, "rainfall"), start, end)
+def _window_inputs(spark: SparkSession, source_dir: str, out_dir: str, start: dt.date, end: dt.date):
+    """Stored and uploaded readings and rain with timestamp in [start 00:00, end 00:00) UTC."""
+    readings = measurements(
+        spark, source_dir, out_dir, "water_readings", partial(scan_readings_window, start=start, end=end)
+    )
+    rainfall = measurements(spark, source_dir, out_dir, "rainfall", partial(scan_rainfall_window, start=start, end=end))
     return readings, rainfall
 
 
@@ -129,8 +135,8 @@ def daily_summary_job(spark: SparkSession, source_dir: str, out_dir: str, day) -
     """
     d = _day(day)
     start, end = d - dt.timedelta(days=HISTORY_ROWS), d + dt.timedelta(days=1)
-    raw_readings, raw_rain = _with_ids(*_window_inputs(spark, source_dir, start, end))
-    regions = read_table(spark, source_dir, "regions")
+    raw_readings, raw_rain = _with_ids(*_window_inputs(spark, source_dir, out_dir, start, end))
+    regions = dimension(spark, source_dir, out_dir, "regions")
     # The window's daily aggregates feed both the writes and the features:
     # materialise them once (one row per region and day).
     gw = checkpointed(daily_groundwater(clean_water_readings(raw_readings)))
@@ -149,8 +155,8 @@ def rerun_days(spark: SparkSession, source_dir: str, out_dir: str, days: list) -
     """
     wanted = sorted(_day(d) for d in days)
     start, end = wanted[0] - dt.timedelta(days=HISTORY_ROWS), wanted[-1] + dt.timedelta(days=1)
-    raw_readings, raw_rain = _with_ids(*_window_inputs(spark, source_dir, start, end))
-    regions = read_table(spark, source_dir, "regions")
+    raw_readings, raw_rain = _with_ids(*_window_inputs(spark, source_dir, out_dir, start, end))
+    regions = dimension(spark, source_dir, out_dir, "regions")
     gw = checkpointed(daily_groundwater(clean_water_readings(raw_readings)))
     rain = checkpointed(daily_rainfall(clean_rainfall(raw_rain)))
     feats = complete_history_features(gw, rain, regions)
@@ -176,12 +182,12 @@ def backfill_daily_summary(spark: SparkSession, source_dir: str, out_dir: str, f
 
 
 def read_features(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = read_partitioned(spark, f"{out_dir}/{FEATURES}", schemas.REGION_FEATURES)
+    df = read_partitioned(spark, f"{out_dir}/{FEATURES}")
     return df.select(*[f.name for f in schemas.REGION_FEATURES.fields])
 
 
 def read_groundwater(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = read_partitioned(spark, f"{out_dir}/{GROUNDWATER}", schemas.DAILY_GROUNDWATER)
+    df = read_partitioned(spark, f"{out_dir}/{GROUNDWATER}")
     return df.select(*[f.name for f in schemas.DAILY_GROUNDWATER.fields])
 
 
@@ -192,23 +198,22 @@ def groundwater_aggregation_job(spark: SparkSession, source_dir: str, out_dir: s
     ``skipped_regions`` instead of being dropped silently.
     """
     d = _day(day)
-    readings, _ = _window_inputs(spark, source_dir, d, d + dt.timedelta(days=1))
+    readings, _ = _window_inputs(spark, source_dir, out_dir, d, d + dt.timedelta(days=1))
     readings = readings.withColumn("reading_id", F.lit(None).cast("bigint"))
-    regions = read_table(spark, source_dir, "regions")
-    wells = read_table(spark, source_dir, "wells")
+    regions = dimension(spark, source_dir, out_dir, "regions")
+    wells = dimension(spark, source_dir, out_dir, "wells")
     clean = clean_water_readings(readings)
     record = region_day_full(clean, regions, wells).where(
         F.col("date") == F.lit(d.isoformat()).cast("date")
     )
-    upsert_partitions(spark, record, f"{out_dir}/{REGION_DAY_FULL}", ["region_id", "date"],
-                      schema=schemas.REGION_DAY_FULL)
+    upsert_partitions(spark, record, f"{out_dir}/{REGION_DAY_FULL}", ["region_id", "date"])
     skipped = (
-        clean.join(F.broadcast(regions.select("region_id")), "region_id", "left_anti")
+        clean.join(regions.select("region_id"), "region_id", "left_anti")
         .groupBy("region_id", "date").agg(F.count(F.lit(1)).alias("readings"))
         .withColumn("recorded_at", F.current_timestamp())
     )
     skipped.coalesce(1).write.mode("append").parquet(f"{out_dir}/{SKIPPED}")
-    full = read_partitioned(spark, f"{out_dir}/{REGION_DAY_FULL}", schemas.REGION_DAY_FULL)
+    full = read_partitioned(spark, f"{out_dir}/{REGION_DAY_FULL}")
     return full.where(F.col("date") == F.lit(d.isoformat()).cast("date")).select(
         *[f.name for f in schemas.REGION_DAY_FULL.fields]
     )

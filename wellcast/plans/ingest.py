@@ -76,7 +76,7 @@ def read_loaded(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """Rows of a landing table (or the quarantine) from committed loads only."""
     rows = spark.read.parquet(f"{out_dir}/{table}")
     committed = spark.read.parquet(f"{out_dir}/{LOADS}").select("load_id").distinct()
-    return rows.join(F.broadcast(committed), "load_id", "left_semi")
+    return rows.join(committed, "load_id", "left_semi")
 
 
 def _append(df: DataFrame, path: str) -> None:

@@ -6,7 +6,7 @@ Warehouse layout under ``out_dir``:
 * ``model_runs/``           append-only log of trained models (one row each)
 * ``model_registry/``       versioned table: one entry per region
 * ``run_summary/``          JSON summary of the latest training run
-* ``forecasts/forecast_date_month=.../``  forecast table, one partition per month
+* ``forecasts/``  forecast table, one partition per month
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from wellcast.operators.modeling import (
 from wellcast.operators.ranking import global_position
 from wellcast.session import checkpointed, run_together
 from wellcast.sinks.tables import (
+    has_commits,
     month_partition,
     read_current,
     read_partitioned,
@@ -52,7 +53,7 @@ NO_HASH = "nohash"
 
 
 def read_runs(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_partitioned(spark, f"{out_dir}/{RUNS}", schemas.MODEL_RUNS)
+    return spark.read.schema(schemas.MODEL_RUNS).parquet(f"{out_dir}/{RUNS}")
 
 
 def read_registry(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def read_registry(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_forecasts(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = read_partitioned(spark, f"{out_dir}/{FORECASTS}", schemas.FORECASTS)
+    df = read_partitioned(spark, f"{out_dir}/{FORECASTS}")
     return df.select(*[f.name for f in schemas.FORECASTS.fields])
 
 
@@ -79,7 +80,7 @@ def init_warehouse(spark: SparkSession, source_dir: str, out_dir: str) -> None:
     if read_current(spark, f"{out_dir}/{REGISTRY}") is None:
         registry = read_table(spark, source_dir, "model_registry")
         tasks.append(partial(write_version, spark, registry, f"{out_dir}/{REGISTRY}"))
-    if not table_exists(spark, f"{out_dir}/{FORECASTS}"):
+    if not has_commits(spark, f"{out_dir}/{FORECASTS}"):
         forecasts = with_month(read_table(spark, source_dir, "forecasts"), "forecast_date")
         tasks.append(partial(write_partitions, forecasts, f"{out_dir}/{FORECASTS}", month_partition("forecast_date")))
     run_together(*tasks)
@@ -166,12 +167,14 @@ def verify_forecast_write(spark: SparkSession, out_dir: str, batch: DataFrame) -
 
     Raises when a written region has no rows.
     """
-    table = read_forecasts(spark, out_dir)
+    month = month_partition("forecast_date")
+    months = [r[0] for r in with_month(batch, "forecast_date").select(month).distinct().collect()]
+    table = read_partitioned(spark, f"{out_dir}/{FORECASTS}").where(F.col(month).isin(months))
     days = batch.select("forecast_date").distinct()
     regions = batch.select("region_id").distinct()
     counts = (
-        table.join(F.broadcast(days), "forecast_date", "left_semi")
-        .join(F.broadcast(regions), "region_id", "left_semi")
+        table.join(days, "forecast_date", "left_semi")
+        .join(regions, "region_id", "left_semi")
         .groupBy("region_id").agg(F.count(F.lit(1)).alias("rows"))
     )
     result = checkpointed(regions.join(counts, "region_id", "left").select(
@@ -191,6 +194,6 @@ def forecast_job(spark: SparkSession, features: DataFrame, out_dir: str) -> Data
     models = read_active_models(read_registry(spark, out_dir), read_runs(spark, out_dir))
     batch = forecast(features, models).withColumn("created_at", F.current_timestamp())
     batch = checkpointed(batch.select(*[f.name for f in schemas.FORECASTS.fields]))
-    replace_overlap(spark, batch, f"{out_dir}/{FORECASTS}", schema=schemas.FORECASTS)
+    replace_overlap(spark, batch, f"{out_dir}/{FORECASTS}")
     verify_forecast_write(spark, out_dir, batch)
     return batch

@@ -1,35 +1,45 @@
-"""Writing derived tables on plain Parquet.
-
-Three write patterns cover every job:
-
-* **Day partitions** (:func:`overwrite_days`): tables partitioned by a date
-  column are written with dynamic partition overwrite, so exactly the
-  partitions present in the new rows are replaced (staged by the committer,
-  then swapped in). Requested days that have no new rows are cleared by
-  overwriting that partition with an empty file, so a day never keeps stale
-  rows. Rerunning a day gives the same table.
-* **Staged merges** (:func:`upsert_partitions`, :func:`replace_overlap`):
-  a merge reads the current partitions, so the merged result is first
-  written to a staging folder under the checkpoint root and only then
-  swapped into the table; a table is never read and overwritten in one step.
+"""Writing derived tables on plain Parquet, each write in one atomic step.
+
+Two kinds of table cover every job:
+
+* **Partitioned tables** (:func:`write_partitions` / :func:`read_partitioned`):
+  every write puts its partitions into a new folder ``v=<version>`` and then
+  appends one file to the ``_commits`` log, which says for each partition
+  which version is current and whether it holds rows. Readers take the newest
+  version of each partition, so they see a write as a whole or not at all,
+  and a write that stops early changes nothing. Merges
+  (:func:`upsert_partitions`, :func:`replace_overlap`) read the current
+  versions while they write the next one.
 * **Versioned tables** (:func:`write_version` / :func:`read_current`):
   small whole-table states (registry, dimensions after change sets) are
   written as a new version folder; a version becomes current only when its
-  row is appended to the ``_versions`` log after the data commit, so
-  readers never see a half-written version.
+  row is appended to the ``_versions`` log after the data commit.
+
+Superseded versions stay on disk for readers that still use them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wellcast.session import checkpointed, new_work_dir
+from wellcast.session import checkpointed
+
+COMMITS = "_commits"
+_COMMIT = "version string, partition string, has_rows boolean, partition_col string, table_schema string"
+
+
+def _new_version() -> str:
+    """A name that sorts by time."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def _date_text(value) -> str:
@@ -38,28 +48,59 @@ def _date_text(value) -> str:
     return str(value)
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str, compact: bool = True) -> None:
-    """Replace the partitions present in ``df`` (dynamic overwrite).
+def has_commits(spark: SparkSession, path: str) -> bool:
+    """Whether a partitioned table has been written at ``path``."""
+    return table_exists(spark, f"{path}/{COMMITS}")
+
+
+def _current_partitions(spark: SparkSession, path: str) -> list:
+    """The newest commit of each partition: one row per calendar day or month."""
+    commits = spark.read.schema(_COMMIT).parquet(f"{path}/{COMMITS}")
+    row = F.struct("version", "partition", "has_rows", "partition_col", "table_schema")
+    return commits.groupBy("partition").agg(F.max_by(row, "version").alias("row")).select("row.*").collect()
+
 
-    ``compact`` shuffles rows by partition value first so each partition is
-    one file; use it for small derived tables, not for large appends where
-    one value may hold a large share of the rows.
+def write_partitions(
+    df: DataFrame, path: str, partition_col: str, compact: bool = True, also: Iterable = ()
+) -> list[str]:
+    """Replace the partitions present in ``df``, and empty those of ``also`` it has no rows for.
+
+    ``partition_col`` is a date. ``compact`` shuffles rows by partition value
+    first so each partition is one file; use it for small derived tables, not
+    for large appends where one value may hold a large share of the rows.
+    Returns the partitions that held rows before and are empty now.
     """
+    spark = df.sparkSession
+    version = _new_version()
+    folder = f"{path}/v={version}"
     if compact:
         df = df.repartition(partition_col)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-
-
-def clear_partition(spark: SparkSession, path: str, partition_col: str, value, schema: T.StructType) -> None:
-    """Make one partition empty (an empty Parquet file keeps the schema)."""
-    data_schema = T.StructType([f for f in schema.fields if f.name != partition_col])
-    empty = spark.createDataFrame([], data_schema)
-    empty.coalesce(1).write.mode("overwrite").parquet(f"{path}/{partition_col}={_date_text(value)}")
+    df.write.mode("errorifexists").partitionBy(partition_col).parquet(folder)
+    stored = spark.read.schema(df.schema).parquet(folder).select(partition_col).distinct()
+    written = {_date_text(r[0]) for r in stored.collect()}
+    empty = {_date_text(value) for value in also} - written
+    held = set()
+    if empty and has_commits(spark, path):
+        held = {r["partition"] for r in _current_partitions(spark, path) if r["has_rows"]}
+    schema = df.schema.json()
+    rows = [(version, p, p in written, partition_col, schema) for p in sorted(written | empty)]
+    # One file, so the whole write becomes visible at once. A write without any partition still makes a table.
+    log = spark.createDataFrame(rows or [(version, None, False, partition_col, schema)], _COMMIT)
+    log.coalesce(1).write.mode("append").parquet(f"{path}/{COMMITS}")
+    return sorted(empty & held)
+
+
+def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a partitioned table, with the columns of its newest write.
+
+    Filters on the partition column prune folders as in any partitioned table.
+    """
+    commits = _current_partitions(spark, path)
+    schema = T.StructType.fromJson(json.loads(max(commits, key=lambda r: r["version"])["table_schema"]))
+    folders = [f"{path}/v={r['version']}/{r['partition_col']}={r['partition']}" for r in commits if r["has_rows"]]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
 
 
 def overwrite_days(
@@ -69,36 +110,13 @@ def overwrite_days(
     days: list,
     date_col: str = "date",
 ) -> list[str]:
-    """Write the rows of ``days``; clear requested days left with stale rows.
+    """Write the rows of ``days``; requested days without new rows become empty.
 
-    ``df`` is checkpointed first (to the shared checkpoint folder), so the
-    write and the check for empty days read the same data and lineage is
-    cut. A requested day without new rows is cleared only when the table
-    holds rows for it (a missing day has nothing stale). Returns the days
-    that were cleared.
+    Returns the days that held rows before and are empty now. Rerunning a day
+    gives the same table.
     """
-    wanted = [_date_text(d) for d in days]
-    wanted_dates = [F.lit(d).cast("date") for d in wanted]
-    rows = checkpointed(df.where(F.col(date_col).isin(wanted_dates)))
-    write_partitions(rows, path, date_col)
-    present = {_date_text(r[0]) for r in rows.select(date_col).distinct().collect()}
-    missing = [d for d in wanted if d not in present]
-    if not missing or not table_exists(spark, path):
-        return []
-    # Only the partitions of requested days without new rows are read.
-    missing_dates = [F.lit(d).cast("date") for d in missing]
-    stored = read_partitioned(spark, path).select(date_col).where(F.col(date_col).isin(missing_dates))
-    stale = sorted({_date_text(r[0]) for r in stored.distinct().collect()})
-    for d in stale:
-        clear_partition(spark, path, date_col, d, rows.schema)
-    return stale
-
-
-def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    wanted = [F.lit(_date_text(d)).cast("date") for d in days]
+    return write_partitions(df.where(F.col(date_col).isin(wanted)), path, date_col, also=days)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -118,28 +136,19 @@ def upsert_partitions(
     path: str,
     keys: list[str],
     date_col: str = "date",
-    schema: T.StructType | None = None,
 ) -> None:
     """Upsert by ``keys`` into a date-partitioned table.
 
     Only the partitions of the new rows change: their content becomes the
-    old rows whose key is not in the new rows, plus the new rows. The merged
-    partitions are staged under the checkpoint root, then swapped in with a
-    dynamic partition overwrite.
+    old rows whose key is not in the new rows, plus the new rows.
     """
-    new_rows = checkpointed(new_rows)
-    cols = new_rows.columns
-    if table_exists(spark, path):
-        old = read_partitioned(spark, path, schema).select(*cols)
-        days = new_rows.select(date_col).distinct()
-        touched = old.join(F.broadcast(days), date_col, "left_semi")
+    merged = new_rows = checkpointed(new_rows)
+    if has_commits(spark, path):
+        # Filtered by value, so that other days are not read.
+        days = [r[0] for r in new_rows.select(date_col).distinct().collect()]
+        touched = read_partitioned(spark, path).where(F.col(date_col).isin(days)).select(*new_rows.columns)
         merged = touched.join(new_rows.select(*keys), keys, "left_anti").unionByName(new_rows)
-    else:
-        merged = new_rows
-    staging = new_work_dir(spark, "staged-upsert")
-    write_partitions(merged, staging, date_col)
-    staged = read_partitioned(spark, staging, merged.schema).select(*cols)
-    write_partitions(staged, path, date_col)
+    write_partitions(merged.select(*new_rows.columns), path, date_col)
 
 
 MONTH_SUFFIX = "_month"
@@ -160,7 +169,6 @@ def replace_overlap(
     path: str,
     region_col: str = "region_id",
     date_col: str = "forecast_date",
-    schema: T.StructType | None = None,
 ) -> None:
     """Merge a forecast batch: remove old rows whose region is among the
     batch's regions and whose date is among the batch's dates (any pair of
@@ -168,31 +176,19 @@ def replace_overlap(
 
     The table is partitioned by the month of ``date_col`` (a forecast table
     is small, and daily partitions would be many tiny files). Only the
-    months of the batch's dates are rewritten, through a staging folder.
-    The batch's region, day and month sets are one row per region, day or
-    month and are broadcast.
+    months of the batch's dates are read and rewritten.
     """
     month = month_partition(date_col)
-    batch = checkpointed(with_month(batch, date_col))
-    cols = batch.columns
-    if table_exists(spark, path):
-        # The stored partition column is filtered by value, so other months are not read.
+    merged = batch = checkpointed(with_month(batch, date_col))
+    if has_commits(spark, path):
         months = [r[0] for r in batch.select(month).distinct().collect()]
-        touched = read_partitioned(spark, path, schema).where(F.col(month).isin(months)).select(*cols)
-        regions = batch.select(region_col).distinct()
-        days = batch.select(date_col).distinct()
-        flagged = touched.join(
-            F.broadcast(days.withColumn("_batch_day", F.lit(True))), date_col, "left"
-        ).join(F.broadcast(regions.withColumn("_batch_region", F.lit(True))), region_col, "left")
-        clash = F.col("_batch_day").isNotNull() & F.col("_batch_region").isNotNull()
-        kept = flagged.where(~clash).select(*cols)
-        merged = kept.unionByName(batch)
-    else:
-        merged = batch
-    staging = new_work_dir(spark, "staged-merge")
-    write_partitions(merged, staging, month)
-    staged = read_partitioned(spark, staging, merged.schema).select(*cols)
-    write_partitions(staged, path, month)
+        touched = read_partitioned(spark, path).where(F.col(month).isin(months)).select(*batch.columns)
+        regions = batch.select(region_col).distinct().withColumn("_batch_region", F.lit(True))
+        days = batch.select(date_col).distinct().withColumn("_batch_day", F.lit(True))
+        flagged = touched.join(days, date_col, "left").join(regions, region_col, "left")
+        kept = flagged.where(F.col("_batch_day").isNull() | F.col("_batch_region").isNull())
+        merged = kept.select(*batch.columns).unionByName(batch)
+    write_partitions(merged, path, month, also=months if merged is not batch else ())
 
 
 VERSION_LOG = "_versions"
@@ -200,8 +196,7 @@ VERSION_LOG = "_versions"
 
 def write_version(spark: SparkSession, df: DataFrame, root: str) -> str:
     """Write ``df`` as a new version of the table at ``root`` and make it current."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    version = f"{stamp}-{uuid.uuid4().hex[:8]}"
+    version = _new_version()
     df.write.mode("errorifexists").parquet(f"{root}/v={version}")
     log = spark.createDataFrame(
         [(version, dt.datetime.now(dt.timezone.utc))], "version string, written_at timestamp"
