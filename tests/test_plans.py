@@ -70,3 +70,34 @@ def test_retention_limits_before_the_shuffle(spark, sf_dir, capsys):
 
     plan = _plan(artifacts.run_select_expired_artifacts(spark, sf_dir), capsys)
     assert "WindowGroupLimit" in plan
+
+
+def test_hot_well_of_upload_lines_is_split(spark):
+    from pyspark.sql import functions as F
+
+    from wellcast.operators.ingest import validate_readings
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100KB",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        # Half of the lines name one well.
+        well = F.when(F.col("id") % 2 == 0, "w0").otherwise(F.concat(F.lit("w"), F.col("id") % 500))
+        lines = spark.range(0, 200_000, 1, 8).select(
+            F.lit("f").alias("upload_id"), F.col("id").cast("int").alias("line_no"), well.alias("well_id"),
+            F.lit("r").alias("region_id"), F.lit(None).cast("string").alias("timestamp"),
+            F.col("id").cast("string").alias("water_level"), F.lit("manual").alias("source"),
+        )
+        wells = spark.range(500).select(F.concat(F.lit("w"), "id").alias("well_id"), F.lit("r").alias("region_id"))
+        checked = validate_readings(lines, wells)
+        assert len(checked.collect()) == 200_000
+        assert "skew=true" in checked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
