@@ -2,19 +2,16 @@
 
 Lines are compared by their character shingles. MinHash values of each line
 are banded so that similar lines meet in some band with high probability; the
-lines that meet are compared exactly with two leaders of the band, of which
+lines that meet are compared exactly with three leaders of the band, of which
 one differs from band to band. Similar lines form components, of which the first
-line stays.
+line stays. All steps are built-in functions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import random
 
-import numpy as np
-import pandas as pd
-import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast.llm.common import read, saved
@@ -22,128 +19,87 @@ from wellcast.llm.components import components
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BANDS = 10
-ROWS = 4
-CHUNK = 1 << 17
+LEAST_MATCHES = 7  # of 16 MinHash values; similar lines agree in fewer once in about 4,000 cases
 
-_MASKS = np.random.default_rng(11).integers(0, 2**63, BANDS * ROWS, dtype=np.uint64)
+_DRAW = random.Random(11)
+_MASKS = [_DRAW.getrandbits(63) for _ in range(16)]
+# The 16 values form a square. A band is a row, or a line through the square over
+# the field of four elements, so that any two bands share one value at most.
+_PRODUCTS = [[0, 0, 0, 0], [0, 1, 2, 3], [0, 2, 3, 1], [0, 3, 1, 2]]
+BANDS = [[4 * x + y for y in range(4)] for x in range(4)] + [[4 * x + (slope[x] ^ c) for x in range(4)] for slope in _PRODUCTS for c in range(4)]
 
 
-def document_lines(text: str | None) -> list[tuple[int, str]]:
-    """(line number, line without blanks at its ends) of all lines that are not blank."""
-    return [(i, line) for i, part in enumerate((text or "").split("\n")) if (line := part.strip(" "))]
+def document_lines(documents: DataFrame) -> DataFrame:
+    """(doc_id, line_no, line) of all lines that are not blank, without blanks at their ends."""
+    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.select("doc_id", "line_no", F.trim("line").alias("line")).filter("line <> ''")
 
 
-def line_key(line: str) -> int:
-    """Signed 64-bit hash; two of n different lines share it with a probability of about n * n / 2^65."""
-    return xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace")) - (1 << 63)
+def line_key() -> Column:
+    """64-bit hash; two of n different lines share it with a probability of about n * n / 2^65."""
+    return F.xxhash64("line")
 
 
-def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the character shingles of all lines, and where each line's begin.
+def shingle_at(code: Column, at: Column) -> Column:
+    """A shingle of a line in UTF-32, where every character has four bytes and is found at once."""
+    return F.substring(code, at * 4 + 1, F.lit(4 * SHINGLE))
 
-    A line that is shorter than a shingle has one, of all its characters.
-    """
-    padded = [line.ljust(SHINGLE, "\0") for line in lines]
-    codes = np.frombuffer("".join(padded).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
-    mixed = np.zeros(len(codes) - SHINGLE + 1, np.uint64)
-    for i in range(SHINGLE):
-        mixed = (mixed ^ codes[i : len(mixed) + i]) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(32)
-    sizes = np.array([len(line) for line in padded])
-    ends = np.cumsum(sizes)
-    inside = np.ones(len(codes), bool)
-    for i in range(1, SHINGLE):
-        inside[ends - i] = False
-    return mixed[inside[: len(mixed)]], np.concatenate([[0], np.cumsum(sizes - SHINGLE + 1)[:-1]])
-
-
-def band_keys(lines: list[str]) -> np.ndarray:
-    """A row of ``BANDS`` keys for each line.
 
-    The least shingle hashes under different exclusive-or masks serve as
-    MinHash values; a band's key mixes ``ROWS`` of them.
-    """
-    out = np.empty((len(lines), BANDS), np.uint64)
-    start = 0
-    while start < len(lines):
-        end, size = start, 0
-        while end < len(lines) and (end == start or size + len(lines[end]) <= CHUNK):
-            size += len(lines[end])
-            end += 1
-        hashes, first = shingle_hashes(lines[start:end])
-        for band in range(BANDS):
-            key = np.full(end - start, band + 1, np.uint64)
-            for mask in _MASKS[band * ROWS : (band + 1) * ROWS]:
-                key = (key ^ np.minimum.reduceat(hashes ^ mask, first)) * np.uint64(0xD6E8FEB86659FD93)
-                key ^= key >> np.uint64(32)
-            out[start:end, band] = key
-        start = end
-    return out.view(np.int64)
+def shingle_places(code: Column) -> Column:
+    """Where shingles begin; a line that is shorter than a shingle has one, of all its characters."""
+    return F.sequence(F.lit(0), F.greatest((F.length(code) / 4).cast("int") - SHINGLE, F.lit(0)))
 
 
 def signatures(documents: DataFrame) -> DataFrame:
-    """(doc_id, line_no, key, bands) of all lines that are not blank."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at : at + 1000]
-                rows = [(doc_id, no, line) for doc_id, text in zip(part["doc_id"], part["text"], strict=True) for no, line in document_lines(text)]
-                if rows:
-                    ids, numbers, lines = map(list, zip(*rows, strict=True))
-                    yield pd.DataFrame({"doc_id": ids, "line_no": numbers, "key": [line_key(x) for x in lines], "bands": list(band_keys(lines))})
-
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, line_no int, key long, bands array<long>")
-
-
-def texts_at(documents: DataFrame, places: DataFrame) -> DataFrame:
-    """(key, line) of the lines at ``places`` (doc_id, line_no)."""
-    wanted = places.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers"))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            lines = [line for text, numbers in zip(batch["text"], map(set, batch["numbers"]), strict=True) for no, line in document_lines(text) if no in numbers]
-            yield pd.DataFrame({"key": [line_key(x) for x in lines], "line": lines})
-
-    texts = documents.select("doc_id", "text").join(wanted, "doc_id").select("text", "numbers")
-    return texts.mapInPandas(run, "key long, line string").dropDuplicates(["key"])
-
-
-def similar(pairs: pd.DataFrame) -> list[bool]:
-    """Whether the shingle sets of ``line_a`` and ``line_b`` have a Jaccard similarity of 0.8 or more."""
-    sets = {line: np.unique(shingle_hashes([line])[0]) for line in {*pairs["line_a"], *pairs["line_b"]}}
-    out = []
-    for one, other in zip(pairs["line_a"], pairs["line_b"], strict=True):
-        a, b = sets[one], sets[other]
-        if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
-            out.append(False)
-            continue
-        both = np.sort(np.concatenate([a, b]))
-        common = np.count_nonzero(both[1:] == both[:-1])
-        out.append(bool(common >= SIMILARITY * (len(both) - common)))
-    return out
-
-
-def similar_lines(documents: DataFrame, signed: DataFrame) -> DataFrame:
-    """(a, b) keys of different lines that meet in a band and are similar."""
-    banded = signed.dropDuplicates(["key"]).select("key", F.explode("bands").alias("band")).repartition("band")
+    """(key, bands, sketch) of each different line.
+
+    The least shingle hashes under different exclusive-or masks serve as
+    MinHash values. A band's key mixes four of them; the sketch has 16 bits
+    of each. Shingles are single rows up to the partial aggregation, which
+    keeps them inside generated code and long lines out of arrays.
+    """
+    coded = document_lines(documents).select(line_key().alias("key"), F.encode("line", "UTF-32").alias("code"))
+    placed = coded.select("key", "code", F.explode(shingle_places(F.col("code"))).alias("at"))
+    hashed = placed.select("key", F.xxhash64(shingle_at(F.col("code"), F.col("at"))).alias("hash"))
+    least = hashed.groupBy("key").agg(*(F.min(F.col("hash").bitwiseXOR(F.lit(mask))).alias(f"least_{i}") for i, mask in enumerate(_MASKS)))
+    bands = F.array(*(F.xxhash64(F.lit(number), *(f"least_{i}" for i in band)) for number, band in enumerate(BANDS)))
+    sketch = F.array(*(F.expr(f"cast(least_{i} & 32767 as smallint)") for i in range(len(_MASKS))))
+    return least.select("key", bands.alias("bands"), sketch.alias("sketch"))
+
+
+def candidates(signed: DataFrame) -> DataFrame:
+    """(a, b) keys of lines that meet in a band and agree in enough MinHash values."""
+    banded = signed.select("key", F.explode("bands").alias("band")).repartition("band")
     other = F.min(F.col("key").bitwiseXOR(F.col("band"))).bitwiseXOR(F.col("band"))
     leaders = banded.groupBy("band").agg(F.min("key").alias("least"), F.max("key").alias("most"), other.alias("other")).filter("least < most")
-    met = banded.join(leaders, "band").select("key", F.explode(F.array("least", "other")).alias("leader")).filter("key <> leader")
-    pairs = saved(met.select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct(), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    places = signed.select("key", "doc_id", "line_no").join(wanted, "key").groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("place")).select("place.*")
-    texts = saved(texts_at(documents, places), "line-texts")
+    met = banded.join(leaders, "band").select("key", F.explode(F.array("least", "most", "other")).alias("leader")).filter("key <> leader")
+    pairs = met.select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
     for end in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("key").alias(end), F.col("line").alias(f"line_{end}")), end)
+        pairs = pairs.join(signed.select(F.col("key").alias(end), F.col("sketch").alias(f"sketch_{end}")), end)
+    agree = F.size(F.filter(F.zip_with("sketch_a", "sketch_b", lambda x, y: x == y), lambda same: same))
+    return pairs.filter(agree >= LEAST_MATCHES).select("a", "b")
+
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.loc[similar(batch), ["a", "b"]]
+def similar_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
+    """(a, b) keys of different lines whose shingle sets have a Jaccard similarity of 0.8 or more.
 
-    return pairs.mapInPandas(run, "a long, b long")
+    ``lines`` has the key of each line of ``documents`` by doc_id and line_no.
+    """
+    pairs = saved(candidates(saved(signatures(documents), "line-signatures")), "line-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    places = lines.join(wanted, "key").groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("place")).select("place.*")
+    numbers = places.groupBy(F.col("doc_id").alias("wanted_id")).agg(F.collect_set("line_no").alias("numbers"))
+    holders = documents.select("doc_id", "text").join(numbers, F.col("doc_id").eqNullSafe(F.col("wanted_id")))
+    chosen = F.filter(F.split("text", "\n"), lambda _, at: F.array_contains("numbers", at))
+    texts = saved(holders.select(F.explode(chosen).alias("line")).select(F.trim("line").alias("line")).select(line_key().alias("key"), "line").dropDuplicates(["key"]), "line-texts")
+    for end in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("key").alias(end), F.encode("line", "UTF-32").alias(f"code_{end}")), end)
+    for end in ("a", "b"):
+        code = F.col(f"code_{end}")
+        pairs = pairs.withColumn(f"set_{end}", F.array_distinct(F.transform(shingle_places(code), lambda at, code=code: F.xxhash64(shingle_at(code, at)))))
+    # Written before the filter, which would otherwise compute the sets once for each mention.
+    sized = saved(pairs.select("a", "b", (F.size("set_a") + F.size("set_b")).alias("both"), F.size(F.array_intersect("set_a", "set_b")).alias("common")), "line-overlaps")
+    return sized.filter(F.col("common") >= SIMILARITY * (F.col("both") - F.col("common"))).select("a", "b")
 
 
 def mark_lines(documents: DataFrame) -> DataFrame:
@@ -154,9 +110,8 @@ def mark_lines(documents: DataFrame) -> DataFrame:
     without white space at their ends. Blank lines and null texts give no row.
     Rows that repeat a document id share its lines' positions.
     """
-    signed = saved(signatures(documents), "line-signatures")
-    groups = components(similar_lines(documents, signed))
-    lines, place = signed.select("doc_id", "line_no", "key"), F.struct("doc_id", "line_no")
+    lines = saved(document_lines(documents).select("doc_id", "line_no", line_key().alias("key")), "lines")
+    groups, place = components(similar_lines(documents, lines)), F.struct("doc_id", "line_no")
     firsts = lines.groupBy("key").agg(F.min(place).alias("first"))
     named = saved(firsts.join(groups.withColumnRenamed("id", "key"), "key", "left").select("key", "first", F.coalesce("component", "key").alias("component")), "line-groups")
     best = named.groupBy("component").agg(F.min("first").alias("first"))
