@@ -18,6 +18,7 @@ from wellcast.llm.common import read, saved
 from wellcast.llm.components import components
 
 SHINGLE = 5
+STEP = 4
 SIMILARITY = 0.8
 LEAST_MATCHES = 7  # of 16 MinHash values; similar lines agree in fewer once in about 4,000 cases
 
@@ -45,9 +46,9 @@ def shingle_at(code: Column, at: Column) -> Column:
     return F.substring(code, at * 4 + 1, F.lit(4 * SHINGLE))
 
 
-def shingle_places(code: Column) -> Column:
-    """Where shingles begin; a line that is shorter than a shingle has one, of all its characters."""
-    return F.sequence(F.lit(0), F.greatest((F.length(code) / 4).cast("int") - SHINGLE, F.lit(0)))
+def last_shingle(code: Column) -> Column:
+    """Where the last shingle begins; a line that is shorter than a shingle has one, of all its characters."""
+    return F.greatest(F.shiftright(F.length(code), 2) - SHINGLE, F.lit(0))
 
 
 def signatures(documents: DataFrame) -> DataFrame:
@@ -55,13 +56,15 @@ def signatures(documents: DataFrame) -> DataFrame:
 
     The least shingle hashes under different exclusive-or masks serve as
     MinHash values. A band's key mixes four of them; the sketch has 16 bits
-    of each. Shingles are single rows up to the partial aggregation, which
-    keeps them inside generated code and long lines out of arrays.
+    of each. ``STEP`` neighbouring shingles are one row up to the partial
+    aggregation, which keeps them inside generated code.
     """
     coded = document_lines(documents).select(line_key().alias("key"), F.encode("line", "UTF-32").alias("code"))
-    placed = coded.select("key", "code", F.explode(shingle_places(F.col("code"))).alias("at"))
-    hashed = placed.select("key", F.xxhash64(shingle_at(F.col("code"), F.col("at"))).alias("hash"))
-    least = hashed.groupBy("key").agg(*(F.min(F.col("hash").bitwiseXOR(F.lit(mask))).alias(f"least_{i}") for i, mask in enumerate(_MASKS)))
+    last = last_shingle(F.col("code"))
+    placed = coded.select("key", "code", last.alias("last"), F.explode(F.sequence(F.lit(0), last, F.lit(STEP))).alias("at"))
+    # Behind the last shingle it is taken again, which changes no minimum.
+    hashed = placed.select("key", *(F.xxhash64(shingle_at(F.col("code"), F.least(F.col("at") + i, "last"))).alias(f"hash_{i}") for i in range(STEP)))
+    least = hashed.groupBy("key").agg(*(F.min(F.least(*(F.col(f"hash_{j}").bitwiseXOR(F.lit(mask)) for j in range(STEP)))).alias(f"least_{i}") for i, mask in enumerate(_MASKS)))
     bands = F.array(*(F.xxhash64(F.lit(number), *(f"least_{i}" for i in band)) for number, band in enumerate(BANDS)))
     sketch = F.array(*(F.expr(f"cast(least_{i} & 32767 as smallint)") for i in range(len(_MASKS))))
     return least.select("key", bands.alias("bands"), sketch.alias("sketch"))
@@ -72,7 +75,7 @@ def candidates(signed: DataFrame) -> DataFrame:
     banded = signed.select("key", F.explode("bands").alias("band")).repartition("band")
     other = F.min(F.col("key").bitwiseXOR(F.col("band"))).bitwiseXOR(F.col("band"))
     leaders = banded.groupBy("band").agg(F.min("key").alias("least"), F.max("key").alias("most"), other.alias("other")).filter("least < most")
-    met = banded.join(leaders, "band").select("key", F.explode(F.array("least", "most", "other")).alias("leader")).filter("key <> leader")
+    met = banded.join(leaders.hint("shuffle_hash"), "band").select("key", F.explode(F.array("least", "most", "other")).alias("leader")).filter("key <> leader")
     pairs = met.select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
     for end in ("a", "b"):
         pairs = pairs.join(signed.select(F.col("key").alias(end), F.col("sketch").alias(f"sketch_{end}")), end)
@@ -96,7 +99,7 @@ def similar_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
         pairs = pairs.join(texts.select(F.col("key").alias(end), F.encode("line", "UTF-32").alias(f"code_{end}")), end)
     for end in ("a", "b"):
         code = F.col(f"code_{end}")
-        pairs = pairs.withColumn(f"set_{end}", F.array_distinct(F.transform(shingle_places(code), lambda at, code=code: F.xxhash64(shingle_at(code, at)))))
+        pairs = pairs.withColumn(f"set_{end}", F.array_distinct(F.transform(F.sequence(F.lit(0), last_shingle(code)), lambda at, code=code: F.xxhash64(shingle_at(code, at)))))
     # Written before the filter, which would otherwise compute the sets once for each mention.
     sized = saved(pairs.select("a", "b", (F.size("set_a") + F.size("set_b")).alias("both"), F.size(F.array_intersect("set_a", "set_b")).alias("common")), "line-overlaps")
     return sized.filter(F.col("common") >= SIMILARITY * (F.col("both") - F.col("common"))).select("a", "b")
