@@ -49,6 +49,7 @@ class MergeTransducer:
         self.token = {rank: token for token, rank in ranks.items()}
         self.beginnings = {token[:i] for token in ranks for i in range(1, len(token))}
         self.pairs: dict[tuple[int, int], bool] = {}
+        self.edges: dict[int, tuple[list[int], list[int]] | None] = {}
         self.reset()
 
     def reset(self) -> None:
@@ -57,25 +58,55 @@ class MergeTransducer:
         self.number = {(-1, b""): 0}
         self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
 
-    def merge(self, piece: bytes) -> list[int]:
-        """BPE by its definition: merge the neighbours of lowest rank, leftmost first."""
+    def merge(self, piece: bytes, down_to: int = 1) -> list[int]:
+        """BPE by its definition, until so many parts are left: merge the neighbours of lowest rank, leftmost first."""
         parts = [piece[i : i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
+        while len(parts) > down_to:
             rank, i = min((self.ranks.get(a + b, 1 << 60), i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
             if rank == 1 << 60:
                 break
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return [self.ranks[p] for p in parts]
 
+    def edge_parts(self, token: int) -> tuple[list[int], list[int]] | None:
+        """The parts at a token's left and at its right edge while it is merged; none if BPE never makes it."""
+        if token not in self.edges:
+            halves = self.merge(self.token[token], 2)
+            if len(halves) == 1:
+                self.edges[token] = [token], [token]
+            elif len(halves) == 2:
+                self.edges[token] = [*self.edge_parts(halves[0])[0], token], [*self.edge_parts(halves[1])[1], token]
+            else:
+                self.edges[token] = None
+        return self.edges[token]
+
     def follows(self, left: int, right: int) -> bool:
         """Whether BPE leaves these two tokens as they are when they stand side by side."""
         found = self.pairs.get((left, right))
         if found is None:
-            before = self.token[left] if left >= 0 else b""
-            found = self.merge(before + self.token[right]) == ([left, right] if left >= 0 else [right])
-            self.pairs[left, right] = found
+            found = self.pairs[left, right] = self._stay_apart(left, right)
         return found
 
+    def _stay_apart(self, left: int, right: int) -> bool:
+        after = self.edge_parts(right)
+        if left < 0 or after is None:
+            return after is not None
+        # Both sides grow in order of rank; they stay apart unless the parts that touch merge first.
+        before, after = self.edge_parts(left)[1], after[0]
+        i = j = 0
+        while True:
+            grown_left = before[i + 1] if i + 1 < len(before) else 1 << 60
+            grown_right = after[j + 1] if j + 1 < len(after) else 1 << 60
+            across = self.ranks.get(self.token[before[i]] + self.token[after[j]])
+            if across is not None and across < grown_left and across <= grown_right:
+                return False
+            if grown_left == grown_right == 1 << 60:
+                return True
+            if grown_left <= grown_right:
+                i += 1
+            else:
+                j += 1
+
     def compile(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The next state and the tokens that become certain; remembered in ``moves``."""
         certain, open_bytes, ends = self.states[state]
