@@ -113,26 +113,32 @@ class MergeTransducer:
         text = open_bytes + bytes([byte])
         n = len(text)
         # Exactly one token that ends here fits the encoding of what precedes it.
-        for start in range(n):
-            token = self.ranks.get(text[start:])
-            if token is not None and (start == 0 or start in ends) and self.follows(ends[start][1] if start else certain, token):
-                break
-        ends = {**ends, n: (start, token)}
+        token = self.ranks.get(text)
+        if token is not None and self.follows(certain, token):
+            last = 0, token
+        else:
+            for start, (_, before) in ends.items():
+                token = self.ranks.get(text[start:])
+                if token is not None and self.follows(before, token):
+                    last = start, token
+                    break
+        ends = {**ends, n: last}
         # Later tokens start here or where a longer token has begun; what all of them build on is certain.
-        paths = []
-        for at in range(n + 1):
-            if at == n or (at == 0 or at in ends) and text[at:] in self.beginnings:
-                path = [at]
-                while path[-1]:
-                    path.append(ends[path[-1]][0])
-                paths.append(path)
-        shared = set(paths[0]).intersection(*paths[1:])
-        cut = max(shared)
+        heads = {at for at in ends if text[at:] in self.beginnings}
+        heads.add(n)
+        if text in self.beginnings:
+            heads.add(0)
+        alive = []
+        while len(heads) > 1:
+            at = max(heads)
+            heads.remove(at)
+            alive.append(at)
+            heads.add(ends[at][0])
+        (cut,) = heads
         out, at = [], cut
         while at:
             at, token = ends[at]
             out.append(token)
-        alive = {at for path in paths for at in path if at > cut}
         key = (out[0] if out else certain, text[cut:])
         if key not in self.number:
             self.number[key] = len(self.states)
