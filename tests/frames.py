@@ -13,7 +13,7 @@ import pandas as pd
 TABLES = [
     "regions", "wells", "water_readings", "rainfall", "reading_uploads",
     "rainfall_uploads", "model_runs", "model_registry", "forecasts",
-    "well_requests", "region_requests",
+    "well_requests", "region_requests", "run_log",
 ]
 
 
