@@ -1,4 +1,4 @@
-"""Alert periods, forecast errors and run states: against DuckDB and on hand-built rows."""
+"""Alert periods, forecast errors, run states and repeated deliveries: against DuckDB and on hand-built rows."""
 
 from __future__ import annotations
 
@@ -7,12 +7,15 @@ import datetime as dt
 import pytest
 
 from frames import assert_same_rows, duck_connection
-from wellcast.operators import monitoring
+from wellcast.operators import cleaning, monitoring
+from wellcast.plans import maintenance
+from wellcast.sinks.tables import read_current
 
 CASES = [
     (monitoring.run_critical_level_episodes, monitoring.CRITICAL_LEVEL_EPISODES_SQL),
     (monitoring.run_forecast_accuracy, monitoring.FORECAST_ACCURACY_SQL),
     (monitoring.run_pipeline_status, monitoring.PIPELINE_STATUS_SQL),
+    (maintenance.run_redelivery_job, cleaning.COLLAPSE_REDELIVERIES_SQL),
 ]
 
 
@@ -33,3 +36,14 @@ def test_a_level_equal_to_the_critical_one_is_above(spark):
     regions = spark.createDataFrame([("r", True, 79.1), ("s", False, 1.0)], "region_id string, is_active boolean, critical_level double")
     got = monitoring.critical_level_episodes(clean, regions).orderBy("first_date").collect()
     assert [(r.first_date.day, r.last_date.day, r.side, r.days, r.is_latest) for r in got] == [(1, 4, "above", 3, False), (5, 5, "below", 1, True)]
+
+
+def test_repeated_deliveries_are_written_once(spark, tmp_path):
+    at = [dt.datetime(2024, 1, d) for d in (1, 2, 3)]
+    nan = float("nan")
+    rows = [(1, None, "r", at[0], nan, "x", at[2]), (2, None, "r", at[0], nan, "x", at[1]), (3, None, "r", at[0], nan, "x", None), (4, "w", "r", at[0], 1.0, "x", at[1])]
+    readings = spark.createDataFrame(rows, "reading_id long, well_id string, region_id string, timestamp timestamp, water_level double, source string, loaded_at timestamp")
+    got = maintenance.redelivery_job(spark, readings, str(tmp_path)).collect()
+    assert sorted((r.reading_id, r.deliveries, r.last_loaded_at) for r in got) == [(2, 3, at[2]), (4, 1, at[1])]
+    removed = read_current(spark, f"{tmp_path}/{maintenance.REMOVED}").collect()
+    assert sorted((r.reading_id, r.kept_reading_id) for r in removed) == [(1, 2), (3, 2)]

@@ -14,6 +14,7 @@ from wellcast.functions.timeparse import utc_day
 from wellcast.sources.tables import read_table
 
 UNKNOWN_SOURCE = "unknown"
+MEASUREMENT = ["well_id", "region_id", "timestamp", "water_level", "source"]
 
 
 def _present(name: str):
@@ -45,6 +46,29 @@ def clean_water_readings(readings: DataFrame, keep: tuple[str, ...] = ()) -> Dat
     )
 
 
+def collapse_redeliveries(readings: DataFrame) -> DataFrame:
+    """Each measurement once, so that one delivered again does not weigh twice in averages.
+
+    Rows that agree in :data:`MEASUREMENT` are deliveries of one measurement;
+    null agrees with null and NaN with NaN. The first delivery stays (earliest
+    load, then smallest id; loads without a time come last), with the number
+    of deliveries and the time of the last one.
+    """
+    first = F.min(F.struct(F.col("loaded_at").isNull().alias("no_time"), "loaded_at", "reading_id"))
+    groups = readings.groupBy(*MEASUREMENT).agg(
+        first.alias("first"), F.count(F.lit(1)).alias("deliveries"), F.max("loaded_at").alias("last_loaded_at")
+    )
+    return groups.select("first.reading_id", *MEASUREMENT, "first.loaded_at", "deliveries", "last_loaded_at")
+
+
+def removed_redeliveries(readings: DataFrame, collapsed: DataFrame) -> DataFrame:
+    """(reading_id, kept_reading_id) of the deliveries that :func:`collapse_redeliveries` drops."""
+    kept = collapsed.where("deliveries > 1").select(F.col("reading_id").alias("kept_reading_id"), *(F.col(c).alias(f"kept_{c}") for c in MEASUREMENT))
+    same = [F.col(c).eqNullSafe(F.col(f"kept_{c}")) for c in MEASUREMENT]
+    pairs = readings.join(kept, same).select("reading_id", "kept_reading_id")
+    return pairs.where(~F.col("reading_id").eqNullSafe(F.col("kept_reading_id")))
+
+
 def clean_rainfall(rainfall: DataFrame) -> DataFrame:
     """Keep rain rows with a region and a non-negative amount (NaN is kept)."""
     amount = F.col("amount_mm")
@@ -144,3 +168,10 @@ SELECT 'rainfall',
        (SELECT count(*) FROM ({CLEAN_RAINFALL_SQL})),
        (SELECT count(*) FROM rainfall) - (SELECT count(*) FROM ({CLEAN_RAINFALL_SQL}))
 """
+
+COLLAPSE_REDELIVERIES_SQL = """
+SELECT first(reading_id ORDER BY loaded_at NULLS LAST, reading_id) AS reading_id,
+       well_id, region_id, timestamp, water_level, source,
+       min(loaded_at) AS loaded_at, count(*) AS deliveries, max(loaded_at) AS last_loaded_at
+FROM water_readings GROUP BY well_id, region_id, timestamp, water_level, source
+"""
