@@ -94,6 +94,15 @@ def test_near_duplicates_link_by_full_sets(spark, odd, empty):
     assert near_duplicates.near_duplicates(empty, 4).count() == 0
 
 
+def test_short_similar_lines_meet_in_a_band():
+    draw = random.Random(6)
+    for size, changed in ((14, 1), (22, 2), (40, 4)):
+        ones = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=size)) for _ in range(5000)]
+        others = [one[:-changed] + "".join(draw.choices("0123456789", k=changed)) for one in ones]
+        # Ten bands of four independent values bring together 99.5 per cent of the pairs with a similarity of 0.8.
+        assert (lines.band_keys(ones) == lines.band_keys(others)).any(axis=1).mean() > 0.99
+
+
 def test_lines_keep_the_first_of_each_component(spark, odd, empty):
     one = " ".join(prose(5, 30))
     rows = [(1, f"{one}\n\nshort"), (2, f"unlike all others\n{one[:-2]}zz"), (3, f" {one} \nshort"), (4, ""), (5, None)]

@@ -26,7 +26,7 @@ BANDS = 10
 ROWS = 4
 CHUNK = 1 << 17
 
-_MASKS = np.random.default_rng(11).integers(0, 2**63, BANDS * ROWS, dtype=np.uint64)
+_KEYS = np.random.default_rng(11).integers(0, 2**64, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 
 
 def document_lines(text: str | None) -> list[tuple[int, str]]:
@@ -61,8 +61,9 @@ def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def band_keys(lines: list[str]) -> np.ndarray:
     """A row of ``BANDS`` keys for each line.
 
-    The least shingle hashes under different exclusive-or masks serve as
-    MinHash values; a band's key mixes ``ROWS`` of them.
+    The least products of the shingle hashes with different odd numbers serve
+    as MinHash values: each number puts the shingles in another order. A band's
+    key mixes ``ROWS`` of them.
     """
     out = np.empty((len(lines), BANDS), np.uint64)
     start = 0
@@ -74,8 +75,8 @@ def band_keys(lines: list[str]) -> np.ndarray:
         hashes, first = shingle_hashes(lines[start:end])
         for band in range(BANDS):
             key = np.full(end - start, band + 1, np.uint64)
-            for mask in _MASKS[band * ROWS : (band + 1) * ROWS]:
-                key = (key ^ np.minimum.reduceat(hashes ^ mask, first)) * np.uint64(0xD6E8FEB86659FD93)
+            for factor in _KEYS[band * ROWS : (band + 1) * ROWS]:
+                key = (key ^ np.minimum.reduceat(hashes * factor, first)) * np.uint64(0xD6E8FEB86659FD93)
                 key ^= key >> np.uint64(32)
             out[start:end, band] = key
         start = end
