@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import random
+import string
 import zlib
 
 import numpy as np
@@ -103,6 +104,22 @@ def test_short_similar_lines_meet_in_a_band():
         assert (lines.band_keys(ones) == lines.band_keys(others)).any(axis=1).mean() > 0.99
 
 
+def test_similar_lines_in_a_crowded_band_are_linked(spark, monkeypatch):
+    draw = random.Random(7)
+    frame = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=86))
+    texts = []
+    for _ in range(1500):
+        part = "".join(draw.choices(string.ascii_letters + string.digits, k=14))
+        texts += [f"{frame}{part}", f"{frame}{part[:-5]}-----"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    # Small blocks, so that a band has several.
+    monkeypatch.setattr(lines, "LEFT_BLOCK", 40_000)
+    monkeypatch.setattr(lines, "RIGHT_BLOCK", 100_000)
+    first = {r.doc_id: r.first_doc_id for r in lines.mark_lines(docs).collect()}
+    assert all(first[i] == first[i + 1] for i in range(0, len(texts), 2))
+    assert len(set(first.values())) > 1000
+
+
 def test_lines_keep_the_first_of_each_component(spark, odd, empty):
     one = " ".join(prose(5, 30))
     rows = [(1, f"{one}\n\nshort"), (2, f"unlike all others\n{one[:-2]}zz"), (3, f" {one} \nshort"), (4, ""), (5, None)]

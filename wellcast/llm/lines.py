@@ -1,10 +1,10 @@
 """Near-duplicate lines across all documents.
 
 Lines are compared by their character shingles. MinHash values of each line
-are banded so that similar lines meet in some band with high probability; the
-lines that meet are compared exactly with two leaders of the band, of which
-one differs from band to band. Similar lines form components, of which the first
-line stays.
+are banded so that similar lines meet in some band with high probability. The
+lines that meet are compared exactly, first with two leaders of the band, of
+which one differs from band to band, then with all lines of the band that this
+has not linked. Similar lines form components, of which the first line stays.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ SIMILARITY = 0.8
 BANDS = 10
 ROWS = 4
 CHUNK = 1 << 17
+LEFT_BLOCK, RIGHT_BLOCK = 1 << 18, 1 << 20  # characters
+PAIRS = 1 << 20
 
 _KEYS = np.random.default_rng(11).integers(0, 2**64, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 
@@ -127,13 +129,115 @@ def similar(pairs: pd.DataFrame) -> list[bool]:
     return out
 
 
-def similar_lines(documents: DataFrame, signed: DataFrame) -> DataFrame:
-    """(a, b) keys of different lines that meet in a band and are similar."""
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions of the given ranges, and for each the number of its range."""
+    which = np.repeat(np.arange(len(sizes)), sizes)
+    return which, np.arange(len(which)) + (starts - np.cumsum(sizes) + sizes)[which]
+
+
+def pieces(sizes: np.ndarray) -> Iterator[slice]:
+    """Slices of ``sizes`` that add up to about ``PAIRS`` each."""
+    if len(sizes):
+        cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // PAIRS)) + 1
+        yield from map(slice, [0, *cuts], [*cuts, len(sizes)])
+
+
+def missing_links(rows: pd.DataFrame) -> pd.DataFrame:
+    """(a, b) keys of similar lines of one cell whose components differ.
+
+    ``rows`` has (cell, on_left, on_right, key, component, line); lines on the
+    left are compared with those on the right. The shingles of a line are put in
+    order, the rarest first. What two lines have in common begins at their first
+    common shingle, so in similar lines that comes early: within the first ninth
+    of the shorter line and the first fifth of the longer one. Only lines that
+    share such a shingle are compared in full.
+    """
+    hashes, first = shingle_hashes(list(rows["line"]))
+    owner = np.repeat(np.arange(len(rows)), np.diff(first, append=len(hashes)))
+    # Mixed with the cell, as lines of different cells are not compared.
+    values, token, counts = np.unique(hashes ^ rows["cell"].to_numpy().view(np.uint64)[owner], return_inverse=True, return_counts=True)
+    rank = np.empty(len(values), np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(values))
+    entries = np.unique(owner * len(values) + rank[token])
+    owner, token = np.divmod(entries, len(values))
+    sizes = np.bincount(owner, minlength=len(rows))
+    starts = np.cumsum(sizes) - sizes
+    after = sizes[owner] - np.arange(len(entries)) + starts[owner]
+    component, found = rows["component"].to_numpy(), [np.empty(0, np.int64)]
+    share = 2 * SIMILARITY / (1 + SIMILARITY)  # of the mean size of two similar lines is common at least
+    for least_left, least_right in ((share, SIMILARITY), (SIMILARITY, share)):
+        left, right = (
+            np.flatnonzero((after >= least * sizes[owner] - 1e-6) & rows[side].to_numpy()[owner]) for side, least in (("on_left", least_left), ("on_right", least_right))
+        )
+        right = right[np.argsort(token[right], kind="stable")]
+        begin = np.searchsorted(token[right], token[left])
+        shared = np.searchsorted(token[right], token[left], "right") - begin
+        for piece in pieces(shared):
+            which, at = ranges(begin[piece], shared[piece])
+            one, other = left[piece][which], right[at]
+            a, b = owner[one], owner[other]
+            near = np.minimum(after[one], after[other]) >= share * (sizes[a] + sizes[b]) / 2 - 1e-6
+            near &= component[a] != component[b]
+            found.append(np.unique(a[near] * len(rows) + b[near]))
+    a, b = np.divmod(np.unique(np.concatenate(found)), len(rows))
+    similar_pairs = np.zeros(len(a), bool)
+    for piece in pieces(sizes[a]):
+        one, other = a[piece], b[piece]
+        which, at = ranges(starts[one], sizes[one])
+        wanted = other[which] * len(values) + token[at]
+        hit = entries[np.minimum(np.searchsorted(entries, wanted), len(entries) - 1)] == wanted
+        common = np.bincount(which[hit], minlength=len(one))
+        similar_pairs[piece] = common >= SIMILARITY * (sizes[one] + sizes[other] - common)
+    a, b, key = a[similar_pairs], b[similar_pairs], rows["key"].to_numpy()
+    # One link to each component says it all.
+    return pd.DataFrame({"a": key[a], "b": key[b], "part": component[b]}).drop_duplicates(["a", "part"])[["a", "b"]]
+
+
+def remaining_links(met: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Similar pairs (a, b) between the parts of a band that are not linked yet.
+
+    ``met`` is (band, key) and ``groups`` (key, component, size). In each band
+    the lines outside its largest component are compared with all others. Large
+    bands are cut into blocks, and each pair of blocks is a cell of its own.
+    """
+    members = met.join(groups, "key")
+    parts = members.groupBy("band", "component").agg(F.sum("size").alias("n"))
+    bands = parts.groupBy("band").agg(F.sum("n").alias("all"), F.max("n").alias("most"), F.max_by("component", "n").alias("main")).filter("all > most")
+    rows = members.join(bands, "band").select(
+        "band", "key", "component", (F.col("component") != F.col("main")).alias("outside"),
+        F.ceil((F.col("all") - F.col("most")) / LEFT_BLOCK).alias("lefts"), F.ceil(F.col("all") / RIGHT_BLOCK).alias("rights"),
+    ).withColumns({"own_left": F.expr("pmod(xxhash64(key), lefts)"), "own_right": F.expr("pmod(xxhash64(key, 1), rights)")})
+    # A line outside stands on the left of a row of cells, and every line on the right of a column of them.
+    across = "transform(sequence(0L, rights - 1), x -> struct(own_left AS l, x AS r, true AS on_left, x = own_right AS on_right))"
+    down = "transform(sequence(0L, lefts - 1), x -> struct(x AS l, own_right AS r, false AS on_left, true AS on_right))"
+    cells = F.expr(f"if(outside, concat({across}, filter({down}, x -> x.l <> own_left)), {down})")
+    placed = rows.select("band", "key", "component", F.explode(cells).alias("at"))
+    placed = placed.select(F.xxhash64("band", "at.l", "at.r").alias("cell"), "at.on_left", "at.on_right", "key", "component").join(texts, "key")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            last = rows["cell"] == rows["cell"].iloc[-1]
+            rest, rows = rows[last], rows[~last]
+            length = rows["line"].str.len()
+            share = (length.cumsum() - length).groupby(rows["cell"]).transform("min") // RIGHT_BLOCK
+            for _, part in rows.groupby(share):
+                yield missing_links(part)
+        if rest is not None:
+            yield missing_links(rest)
+
+    return placed.repartition("cell").sortWithinPartitions("cell").mapInPandas(run, "a long, b long")
+
+
+def line_groups(documents: DataFrame, signed: DataFrame) -> DataFrame:
+    """(id, component) keys of the lines that are similar to others, directly or by way of others."""
     banded = signed.dropDuplicates(["key"]).select("key", F.explode("bands").alias("band")).repartition("band")
     other = F.min(F.col("key").bitwiseXOR(F.col("band"))).bitwiseXOR(F.col("band"))
-    leaders = banded.groupBy("band").agg(F.min("key").alias("least"), F.max("key").alias("most"), other.alias("other")).filter("least < most")
-    met = banded.join(leaders, "band").select("key", F.explode(F.array("least", "other")).alias("leader")).filter("key <> leader")
-    pairs = saved(met.select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct(), "line-pairs")
+    leaders = banded.groupBy("band").agg(F.min("key").alias("least"), other.alias("other"), F.count("*").alias("lines")).filter("lines > 1")
+    met = saved(banded.join(leaders, "band"), "line-bands")
+    led = met.select("key", F.explode(F.array("least", "other")).alias("leader")).filter("key <> leader")
+    pairs = saved(led.select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     places = signed.select("key", "doc_id", "line_no").join(wanted, "key").groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("place")).select("place.*")
     texts = saved(texts_at(documents, places), "line-texts")
@@ -144,7 +248,13 @@ def similar_lines(documents: DataFrame, signed: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.loc[similar(batch), ["a", "b"]]
 
-    return pairs.mapInPandas(run, "a long, b long")
+    links = saved(pairs.mapInPandas(run, "a long, b long"), "line-links")
+    linked = components(links)
+    groups = texts.select("key", F.length("line").alias("size")).join(linked.withColumnRenamed("id", "key"), "key", "left")
+    groups = saved(groups.select("key", "size", F.coalesce("component", "key").alias("component")), "line-parts")
+    # In a band of two lines the leaders have met all.
+    more = saved(remaining_links(met.filter("lines > 2").select("band", "key"), groups, texts), "more-line-links")
+    return linked if more.isEmpty() else components(links.union(more))
 
 
 def mark_lines(documents: DataFrame) -> DataFrame:
@@ -156,7 +266,7 @@ def mark_lines(documents: DataFrame) -> DataFrame:
     Rows that repeat a document id share its lines' positions.
     """
     signed = saved(signatures(documents), "line-signatures")
-    groups = components(similar_lines(documents, signed))
+    groups = line_groups(documents, signed)
     lines, place = signed.select("doc_id", "line_no", "key"), F.struct("doc_id", "line_no")
     firsts = lines.groupBy("key").agg(F.min(place).alias("first"))
     named = saved(firsts.join(groups.withColumnRenamed("id", "key"), "key", "left").select("key", "first", F.coalesce("component", "key").alias("component")), "line-groups")
