@@ -85,6 +85,29 @@ def test_strict_rain_rules(spark):
     assert got[8][1] == ingest.MISSING_FIELDS
 
 
+def test_headers_of_delivered_files(spark):
+    from wellcast.sources.uploads import delivered_headers
+
+    # Made-up upload files, some of them deliberately malformed.
+    files = [
+        (1, " region_id ,\tamount_mm\t\nr1,2"),
+        (2, '"region_id,amount_mm"\n"r1,2"'),
+        (3, "region_id;amount_mm\nr1;2"),
+        (4, "\ufeffregion_id,Source\r\nr1,radar\r\n"),
+        (5, ""),
+        (6, "region_id,amount_mm"),
+    ]
+    got = {r.file_id: (r.refused, r.header_columns) for r in delivered_headers(spark.createDataFrame(files, "file_id long, content string")).collect()}
+    assert got == {
+        1: (False, ["region_id", "amount_mm"]),
+        2: (True, ["region_id,amount_mm"]),
+        3: (False, ["region_id;amount_mm"]),
+        4: (False, ["region_id", "Source"]),
+        5: (False, []),
+        6: (False, ["region_id", "amount_mm"]),
+    }
+
+
 def test_rain_csv_files_end_to_end(spark, tmp_path):
     from wellcast.plans.ingest import ingest_rainfall_files
     from wellcast.session import new_work_dir

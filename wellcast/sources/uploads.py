@@ -27,7 +27,21 @@ OPTIONAL_UPLOAD_COLUMNS = ["timestamp", "source"]
 def header_names(line: Column) -> Column:
     """Header fields split on unquoted commas, unquoted and trimmed."""
     fields = F.split(line, FIELD_SEPARATOR)
-    return F.transform(fields, lambda f: F.trim(F.regexp_replace(f, r'^\s*"|"\s*$', "")))
+    return F.transform(fields, lambda f: F.regexp_replace(F.regexp_replace(f, r'^\s*"|"\s*$', ""), r"^\s+|\s+$", ""))
+
+
+def delivered_headers(files: DataFrame) -> DataFrame:
+    """(file_id, refused, header_columns) of files whose whole text is in ``content``.
+
+    An empty file has no names. A single name with a comma in it means that
+    whole lines were quoted; such a file is refused.
+    """
+    text = F.regexp_replace(F.coalesce("content", F.lit("")), "^\ufeff", "")
+    first = F.split(text, "\r\n|\n", 2)[0]
+    names = F.when(text == "", F.array().cast("array<string>")).otherwise(header_names(first))
+    named = files.select("file_id", names.alias("header_columns"))
+    refused = (F.size("header_columns") == 1) & F.get("header_columns", F.lit(0)).contains(",")
+    return named.select("file_id", refused.alias("refused"), "header_columns")
 
 
 def csv_headers(spark: SparkSession, folder: str) -> DataFrame:
