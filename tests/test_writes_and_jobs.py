@@ -20,7 +20,7 @@ SCHEMA = "region_id string, value double, date date"
 def _rows(spark, path):
     return sorted(
         (r.region_id, r.value, r.date)
-        for r in sinks.read_partitioned(spark, path).collect()
+        for r in sinks.read_current(spark, path).collect()
     )
 
 
@@ -29,24 +29,24 @@ def test_overwrite_days_is_idempotent_and_clears_empty_days(spark):
     start = spark.createDataFrame(
         [("a", 1.0, D1), ("a", 2.0, D2), ("b", 3.0, D2), ("a", 4.0, D3)], SCHEMA
     )
-    sinks.write_partitions(start, path, "date")
+    sinks.write_version(spark, start, path)
     new = spark.createDataFrame([("a", 20.0, D2), ("c", 1.0, D1)], SCHEMA)
     for _ in range(2):
         sinks.overwrite_days(spark, new, path, [D2])
     # Only D2 was requested: the D1 row of the new frame is not written.
     assert _rows(spark, path) == [("a", 1.0, D1), ("a", 4.0, D3), ("a", 20.0, D2)]
     cleared = sinks.overwrite_days(spark, new.limit(0), path, [D3])
-    assert cleared == ["2024-06-16"]
+    assert cleared == [D3]
     assert _rows(spark, path) == [("a", 1.0, D1), ("a", 20.0, D2)]
 
 
 def test_upsert_replaces_keys_and_keeps_others(spark):
     path = f"{new_work_dir(spark, 'test-upsert')}/t"
     old = spark.createDataFrame([("a", 1.0, D1), ("b", 2.0, D1), ("a", 3.0, D2)], SCHEMA)
-    sinks.write_partitions(old, path, "date")
+    sinks.write_version(spark, old, path)
     new = spark.createDataFrame([("b", 20.0, D1), ("c", 5.0, D2)], SCHEMA)
     for _ in range(2):
-        sinks.upsert_partitions(spark, new, path, ["region_id", "date"])
+        sinks.upsert(spark, new, path, ["region_id", "date"])
     assert _rows(spark, path) == [("a", 1.0, D1), ("a", 3.0, D2), ("b", 20.0, D1), ("c", 5.0, D2)]
 
 
@@ -57,12 +57,12 @@ def test_replace_overlap_removes_every_region_date_pair(spark):
         [("a", 1.0, D1), ("b", 2.0, D2), ("b", 2.0, D2), ("c", 3.0, D2), ("a", 4.0, D3),
          ("b", 5.0, dt.date(2024, 7, 1))], schema
     )
-    sinks.write_partitions(sinks.with_month(old, "forecast_date"), path, "forecast_date_month")
+    sinks.write_version(spark, old, path)
     # Batch pairs are (a, D2) and (b, D1): (a, D1) and (b, D2) clash too.
     batch = spark.createDataFrame([("a", 10.0, D2), ("b", 11.0, D1)], schema)
     sinks.replace_overlap(spark, batch, path)
     got = sorted((r.region_id, r.predicted_level, r.forecast_date)
-                 for r in sinks.read_partitioned(spark, path).collect())
+                 for r in sinks.read_current(spark, path).collect())
     assert got == [("a", 4.0, D3), ("a", 10.0, D2), ("b", 5.0, dt.date(2024, 7, 1)),
                    ("b", 11.0, D1), ("c", 3.0, D2)]
 
@@ -86,8 +86,8 @@ def test_backfill_equals_nightly_runs(spark, data_root):
         nightly = daily.daily_summary_job(spark, dense, night, day)
         assert sorted(map(tuple, nightly.collect())) == sorted(tuple(r) for r in filled if r.date == day)
         for table in (daily.GROUNDWATER, daily.RAINFALL):
-            a = sinks.read_partitioned(spark, f"{night}/{table}")
-            b = sinks.read_partitioned(spark, f"{out}/{table}").where(F.col("date") == F.lit(str(day)).cast("date"))
+            a = sinks.read_current(spark, f"{night}/{table}")
+            b = sinks.read_current(spark, f"{out}/{table}").where(F.col("date") == F.lit(str(day)).cast("date"))
             assert a.count() == b.count() > 0
             assert a.exceptAll(b.select(*a.columns)).count() == 0
 
@@ -153,35 +153,6 @@ def test_late_readings_match_brute_force(spark, sf_dir):
         assert got[key][1] is True
 
 
-def test_well_changes_job_removes_only_unused_wells(spark):
-    from wellcast import schemas
-    from wellcast.plans.maintenance import well_changes_job
-
-    t = dt.datetime(2024, 1, 1)
-    wells = spark.createDataFrame(
-        [("w1", "r1", 5.0, "active", t), ("w2", "r1", 6.0, "active", t), ("w3", "r2", 7.0, None, t)],
-        schemas.WELLS,
-    )
-    readings = spark.createDataFrame(
-        [(1, "w1", "r1", t, 1.0, "sensor", t), (2, "w1", "r1", t, 2.0, "sensor", t)], schemas.WATER_READINGS
-    )
-    requests = spark.createDataFrame(
-        [
-            (1, "delete", "w1", None, None, None, t),               # blocked: two readings
-            (2, "delete", "w2", None, None, None, t),               # deleted
-            (3, "delete", "w9", None, None, None, t),               # unknown
-            (4, "update", "w3", None, 9.0, "maintenance", t),
-            (5, "update", "w3", None, -1.0, None, t + dt.timedelta(hours=1)),  # rejected
-        ],
-        schemas.WELL_REQUESTS,
-    )
-    out = new_work_dir(spark, "test-wells")
-    got = {r.well_id: (r.depth, r.status, r.created_at) for r in well_changes_job(spark, requests, wells, readings, out).collect()}
-    assert got == {"w1": (5.0, "active", t), "w3": (9.0, "maintenance", t)}
-    reasons = {r.key: r.reason for r in spark.read.parquet(f"{out}/rejected_requests").collect()}
-    assert reasons == {"w1": "blocked 2", "w9": "not_found", "w3": "Invalid depth"}
-
-
 def test_restatement_job_rewrites_changed_days(spark, small_dir):
     from wellcast.plans.maintenance import restatement_job
 
@@ -243,7 +214,7 @@ def test_ingest_rerun_appends_nothing_twice_and_ignores_uncommitted_rows(spark):
 def test_failed_day_write_leaves_previous_rows(spark):
     path = f"{new_work_dir(spark, 'test-failed-write')}/t"
     start = spark.createDataFrame([("a", 1.0, D1), ("a", 2.0, D2)], SCHEMA)
-    sinks.write_partitions(start, path, "date")
+    sinks.write_version(spark, start, path)
     # The new value of D2 cannot be computed: the write job fails.
     broken = spark.createDataFrame([("a", 5.0, D2)], SCHEMA).withColumn(
         "value", F.when(F.col("value") > 0, F.raise_error(F.lit("source row is corrupt"))).cast("double")
@@ -253,9 +224,10 @@ def test_failed_day_write_leaves_previous_rows(spark):
     assert _rows(spark, path) == [("a", 1.0, D1), ("a", 2.0, D2)]
 
 
-def test_full_run_succeeds_after_a_failed_start(spark, small_dir, monkeypatch):
+def test_full_run_succeeds_after_a_failed_start(spark, data_root, monkeypatch):
+    dense = str(data_root / "sf0.1")
     out = new_work_dir(spark, "test-full-run")
-    orchestration.seed_feature_store(spark, small_dir, out, orchestration.FULL_RUN_DAY)
+    daily.backfill_daily_summary(spark, dense, out, dt.date(2024, 1, 1), orchestration.FULL_RUN_DAY - dt.timedelta(days=1))
 
     def broken(*args):
         raise OSError("no storage")
@@ -263,8 +235,8 @@ def test_full_run_succeeds_after_a_failed_start(spark, small_dir, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr(orchestration, "init_warehouse", broken)
         with pytest.raises(OSError):
-            orchestration.full_run(spark, small_dir, out, orchestration.FULL_RUN_DAY)
-    stages = orchestration.full_run(spark, small_dir, out, orchestration.FULL_RUN_DAY).collect()
+            orchestration.full_run(spark, dense, out, orchestration.FULL_RUN_DAY)
+    stages = orchestration.full_run(spark, dense, out, orchestration.FULL_RUN_DAY).collect()
     assert [r.status for r in stages] == ["success"] * 4
     assert sorted(r.state for r in orchestration.run_history(spark, out).collect()) == ["failed", "success"]
 
@@ -281,7 +253,7 @@ def test_only_a_missing_table_counts_as_missing(spark, tmp_path):
 
 def test_stop_before_the_commit_leaves_the_old_day_readable(spark, monkeypatch):
     path = f"{new_work_dir(spark, 'test-stopped-write')}/t"
-    sinks.write_partitions(spark.createDataFrame([("a", 1.0, D1), ("a", 2.0, D2)], SCHEMA), path, "date")
+    sinks.write_version(spark, spark.createDataFrame([("a", 1.0, D1), ("a", 2.0, D2)], SCHEMA), path)
     new = spark.createDataFrame([("a", 20.0, D2)], SCHEMA)
     with monkeypatch.context() as patch:
         # The data files are complete; the job ends before the log names them.

@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"wellcast-{args.job}")
-    from wellcast.plans import daily, ingest, maintenance, orchestration
+    from wellcast.plans import changes, daily, ingest, maintenance, orchestration
     from wellcast.plans.warehouse import dimension
     from wellcast.sources.tables import read_table
 
@@ -71,14 +71,9 @@ def main(argv: list[str] | None = None) -> None:
         else:
             result.groupBy("status").count().show()
     elif args.job == "region-changes":
-        requests, regions = (read_table(spark, args.source, t) for t in ("region_requests", "regions"))
-        maintenance.region_creations_job(spark, requests, regions, args.out)
-        print(f"regions: {maintenance.region_updates_job(spark, requests, regions, args.out).count()}")
+        print(f"regions: {changes.region_changes_job(spark, args.source, args.out).count()}")
     elif args.job == "well-changes":
-        requests, wells, regions = (read_table(spark, args.source, t) for t in ("well_requests", "wells", "regions"))
-        maintenance.well_creations_job(spark, requests, wells, regions, args.out)
-        readings = read_table(spark, args.source, "water_readings")
-        print(f"wells: {maintenance.well_changes_job(spark, requests, wells, readings, args.out).count()}")
+        print(f"wells: {changes.well_changes_job(spark, args.source, args.out).count()}")
     elif args.job == "restate":
         days = maintenance.restatement_job(spark, args.source, args.out)
         print(f"days rewritten: {len(days)}")

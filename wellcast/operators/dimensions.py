@@ -32,8 +32,11 @@ UNKNOWN_REGION = "Region not found"
 UNKNOWN_WELL = "Well not found"
 DUPLICATE_WELL = "Well exists already"
 
+# Status of a new well when its request names none.
+ACTIVE_WELL = "active"
 
-def _non_negative_decimal(text: Column) -> Column:
+
+def non_negative_decimal(text: Column) -> Column:
     """The text as a number when it is entirely a decimal and not below 0."""
     value = F.when(strip_space(text).rlike(DECIMAL_FULL), strict_finite_decimal(text))
     return F.when(value >= 0, value)
@@ -49,7 +52,7 @@ def validate_new_regions(requests: DataFrame, regions: DataFrame) -> DataFrame:
     """
     creates = requests.where(F.col("action") == "create")
     existing = regions.select("name", "state").distinct().withColumn("_exists", F.lit(True))
-    level = _non_negative_decimal(F.col("critical_level"))
+    level = non_negative_decimal(F.col("critical_level"))
     with_flags = creates.join(existing, ["name", "state"], "left")
     field_reason = (
         F.when(~(present("name") & present("state")) | F.col("critical_level").isNull(), F.lit(MISSING_FIELDS))
@@ -99,7 +102,7 @@ def validate_new_wells(requests: DataFrame, regions: DataFrame) -> DataFrame:
         "well_id",
         "region_id",
         "depth",
-        F.when(ok, F.coalesce(status, F.lit("active"))).otherwise(status).alias("status"),
+        F.when(ok, F.coalesce(status, F.lit(ACTIVE_WELL))).otherwise(status).alias("status"),
     )
 
 
@@ -107,7 +110,7 @@ def region_update_decisions(requests: DataFrame, regions: DataFrame) -> DataFram
     """Every region update request with its decision and reason."""
     updates = requests.where(F.col("action") == "update")
     known = regions.select("region_id", F.lit(True).alias("_known"))
-    level = _non_negative_decimal(F.col("critical_level"))
+    level = non_negative_decimal(F.col("critical_level"))
     reason = (
         F.when(F.col("_known").isNull(), F.lit(UNKNOWN_REGION))
         .when(F.col("critical_level").isNotNull() & level.isNull(), F.lit(INVALID_CRITICAL_LEVEL))

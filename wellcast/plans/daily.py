@@ -2,10 +2,10 @@
 
 Layout of the output folder ``out_dir``:
 
-* ``daily_region_groundwater/`` daily level statistics
+* ``daily_region_groundwater/`` daily level statistics, with names and completeness where the
+  regional aggregation wrote the day
 * ``daily_region_rainfall/`` daily rain totals
 * ``region_feature_store/`` model features
-* ``region_day_full/`` full groundwater record (upserts)
 * ``job_audit/``                          raw and cleaned row counts per run
 * ``skipped_regions/``                    readings of unknown regions per run
 
@@ -51,13 +51,12 @@ from wellcast.operators.features import (
 )
 from wellcast.plans.warehouse import dimension, measurements
 from wellcast.session import checkpointed, new_work_dir, run_together
-from wellcast.sinks.tables import overwrite_days, read_partitioned, upsert_partitions
+from wellcast.sinks.tables import overwrite_days, read_current, upsert
 from wellcast.sources.tables import read_table, scan_rainfall_window, scan_readings_window
 
 GROUNDWATER = "daily_region_groundwater"
 RAINFALL = "daily_region_rainfall"
 FEATURES = "region_feature_store"
-REGION_DAY_FULL = "region_day_full"
 AUDIT = "job_audit"
 SKIPPED = "skipped_regions"
 
@@ -103,8 +102,7 @@ def write_daily_tables(
 ) -> None:
     """Replace ``days`` in the three daily tables.
 
-    The tables are independent, so their writes are submitted as concurrent
-    Spark jobs and the many small partition writes overlap.
+    The tables are independent, so their writes are concurrent Spark jobs.
     """
     run_together(*[
         partial(overwrite_days, spark, df, f"{out_dir}/{name}", days)
@@ -182,17 +180,17 @@ def backfill_daily_summary(spark: SparkSession, source_dir: str, out_dir: str, f
 
 
 def read_features(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = read_partitioned(spark, f"{out_dir}/{FEATURES}")
+    df = read_current(spark, f"{out_dir}/{FEATURES}")
     return df.select(*[f.name for f in schemas.REGION_FEATURES.fields])
 
 
 def read_groundwater(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = read_partitioned(spark, f"{out_dir}/{GROUNDWATER}")
+    df = read_current(spark, f"{out_dir}/{GROUNDWATER}")
     return df.select(*[f.name for f in schemas.DAILY_GROUNDWATER.fields])
 
 
 def groundwater_aggregation_job(spark: SparkSession, source_dir: str, out_dir: str, day) -> DataFrame:
-    """Full regional record for day D, upserted by (region_id, date).
+    """Full regional record for day D, upserted into the daily groundwater table.
 
     Readings of regions missing from the region table are reported in
     ``skipped_regions`` instead of being dropped silently.
@@ -206,17 +204,15 @@ def groundwater_aggregation_job(spark: SparkSession, source_dir: str, out_dir: s
     record = region_day_full(clean, regions, wells).where(
         F.col("date") == F.lit(d.isoformat()).cast("date")
     )
-    upsert_partitions(spark, record, f"{out_dir}/{REGION_DAY_FULL}", ["region_id", "date"])
+    record = checkpointed(record.select(*[f.name for f in schemas.REGION_DAY_FULL.fields]))
+    upsert(spark, record, f"{out_dir}/{GROUNDWATER}", ["region_id", "date"])
     skipped = (
         clean.join(regions.select("region_id"), "region_id", "left_anti")
         .groupBy("region_id", "date").agg(F.count(F.lit(1)).alias("readings"))
         .withColumn("recorded_at", F.current_timestamp())
     )
     skipped.coalesce(1).write.mode("append").parquet(f"{out_dir}/{SKIPPED}")
-    full = read_partitioned(spark, f"{out_dir}/{REGION_DAY_FULL}")
-    return full.where(F.col("date") == F.lit(d.isoformat()).cast("date")).select(
-        *[f.name for f in schemas.REGION_DAY_FULL.fields]
-    )
+    return record
 
 
 def late_readings_restatement(readings: DataFrame, run_hour_utc: int = 2) -> DataFrame:

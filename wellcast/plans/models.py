@@ -6,7 +6,7 @@ Warehouse layout under ``out_dir``:
 * ``model_runs/``           append-only log of trained models (one row each)
 * ``model_registry/``       versioned table: one entry per region
 * ``run_summary/``          JSON summary of the latest training run
-* ``forecasts/``  forecast table, one partition per month
+* ``forecasts/``            versioned table of all forecasts
 """
 
 from __future__ import annotations
@@ -31,14 +31,10 @@ from wellcast.operators.modeling import (
 from wellcast.operators.ranking import global_position
 from wellcast.session import checkpointed, run_together
 from wellcast.sinks.tables import (
-    has_commits,
-    month_partition,
+    current_version,
     read_current,
-    read_partitioned,
     replace_overlap,
     table_exists,
-    with_month,
-    write_partitions,
     write_version,
 )
 from wellcast.sources.tables import read_table
@@ -64,7 +60,7 @@ def read_registry(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_forecasts(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = read_partitioned(spark, f"{out_dir}/{FORECASTS}")
+    df = read_current(spark, f"{out_dir}/{FORECASTS}")
     return df.select(*[f.name for f in schemas.FORECASTS.fields])
 
 
@@ -77,12 +73,9 @@ def init_warehouse(spark: SparkSession, source_dir: str, out_dir: str) -> None:
     if not table_exists(spark, f"{out_dir}/{RUNS}"):
         runs = read_table(spark, source_dir, "model_runs")
         tasks.append(partial(runs.write.mode("append").parquet, f"{out_dir}/{RUNS}"))
-    if read_current(spark, f"{out_dir}/{REGISTRY}") is None:
-        registry = read_table(spark, source_dir, "model_registry")
-        tasks.append(partial(write_version, spark, registry, f"{out_dir}/{REGISTRY}"))
-    if not has_commits(spark, f"{out_dir}/{FORECASTS}"):
-        forecasts = with_month(read_table(spark, source_dir, "forecasts"), "forecast_date")
-        tasks.append(partial(write_partitions, forecasts, f"{out_dir}/{FORECASTS}", month_partition("forecast_date")))
+    for table in (REGISTRY, FORECASTS):
+        if current_version(spark, f"{out_dir}/{table}") is None:
+            tasks.append(partial(write_version, spark, read_table(spark, source_dir, table), f"{out_dir}/{table}"))
     run_together(*tasks)
 
 
@@ -167,9 +160,7 @@ def verify_forecast_write(spark: SparkSession, out_dir: str, batch: DataFrame) -
 
     Raises when a written region has no rows.
     """
-    month = month_partition("forecast_date")
-    months = [r[0] for r in with_month(batch, "forecast_date").select(month).distinct().collect()]
-    table = read_partitioned(spark, f"{out_dir}/{FORECASTS}").where(F.col(month).isin(months))
+    table = read_forecasts(spark, out_dir)
     days = batch.select("forecast_date").distinct()
     regions = batch.select("region_id").distinct()
     counts = (

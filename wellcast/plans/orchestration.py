@@ -29,7 +29,7 @@ from wellcast.plans.models import (
     verify_forecast_write,
 )
 from wellcast.session import new_work_dir
-from wellcast.sinks.tables import table_exists, write_partitions
+from wellcast.sinks.tables import table_exists
 
 RUN_LOG = "_run_log"
 STAGES = ["daily_summary", "train", "promote", "forecast"]
@@ -121,17 +121,11 @@ def full_run(spark: SparkSession, source_dir: str, out_dir: str, day) -> DataFra
 FULL_RUN_DAY = dt.date(2024, 6, 15)
 
 
-def seed_feature_store(spark: SparkSession, source_dir: str, out_dir: str, before) -> None:
-    """Fill the warehouse feature store with the feature history before a day."""
-    history = load_features(spark, source_dir).where(F.col("date") < F.lit(str(before)).cast("date"))
-    write_partitions(history, f"{out_dir}/{daily.FEATURES}", "date")
-
-
 def run_full_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Full run for the published day in a fresh warehouse whose feature
-    store already holds the feature history of the earlier days."""
+    """Full run for the published day in a fresh warehouse whose daily tables
+    already hold all earlier days."""
     out_dir = new_work_dir(spark, "full-run")
-    seed_feature_store(spark, source_dir, out_dir, FULL_RUN_DAY)
+    daily.backfill_daily_summary(spark, source_dir, out_dir, daily.BACKFILL_FIRST, FULL_RUN_DAY - dt.timedelta(days=1))
     return full_run(spark, source_dir, out_dir, FULL_RUN_DAY)
 
 

@@ -1,29 +1,21 @@
 """Writing derived tables on plain Parquet, each write in one atomic step.
 
-Two kinds of table cover every job:
-
-* **Partitioned tables** (:func:`write_partitions` / :func:`read_partitioned`):
-  every write puts its partitions into a new folder ``v=<version>`` and then
-  appends one file to the ``_commits`` log, which says for each partition
-  which version is current and whether it holds rows. Readers take the newest
-  version of each partition, so they see a write as a whole or not at all,
-  and a write that stops early changes nothing. Merges
-  (:func:`upsert_partitions`, :func:`replace_overlap`) read the current
-  versions while they write the next one.
-* **Versioned tables** (:func:`write_version` / :func:`read_current`):
-  small whole-table states (registry, dimensions after change sets) are
-  written as a new version folder; a version becomes current only when its
-  row is appended to the ``_versions`` log after the data commit.
-
-Superseded versions stay on disk for readers that still use them.
+A table is a folder of whole versions, ``v=<version>``, and a log of them,
+``_versions``. A version becomes current when its row is appended to the log,
+after all its data has been written. Readers see a write as a whole or not at
+all, and a write that stops early changes nothing.
+
+The tables kept this way are small against the measurements they come from: a
+row for each region and day, region, well, model or forecast. Changing part of
+one (:func:`overwrite_days`, :func:`upsert`, :func:`replace_overlap`) writes
+what stays and what is new as the next version. Superseded versions stay on
+disk for readers that still use them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
-from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -32,93 +24,15 @@ from pyspark.sql import types as T
 
 from wellcast.session import checkpointed
 
-COMMITS = "_commits"
-_COMMIT = "version string, partition string, has_rows boolean, partition_col string, table_schema string"
+VERSION_LOG = "_versions"
 
 
-def _new_version() -> str:
+def new_version() -> str:
     """A name that sorts by time."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def _date_text(value) -> str:
-    if isinstance(value, (dt.date, dt.datetime)):
-        return value.strftime("%Y-%m-%d")
-    return str(value)
-
-
-def has_commits(spark: SparkSession, path: str) -> bool:
-    """Whether a partitioned table has been written at ``path``."""
-    return table_exists(spark, f"{path}/{COMMITS}")
-
-
-def _current_partitions(spark: SparkSession, path: str) -> list:
-    """The newest commit of each partition: one row per calendar day or month."""
-    commits = spark.read.schema(_COMMIT).parquet(f"{path}/{COMMITS}")
-    row = F.struct("version", "partition", "has_rows", "partition_col", "table_schema")
-    return commits.groupBy("partition").agg(F.max_by(row, "version").alias("row")).select("row.*").collect()
-
-
-def write_partitions(
-    df: DataFrame, path: str, partition_col: str, compact: bool = True, also: Iterable = ()
-) -> list[str]:
-    """Replace the partitions present in ``df``, and empty those of ``also`` it has no rows for.
-
-    ``partition_col`` is a date. ``compact`` shuffles rows by partition value
-    first so each partition is one file; use it for small derived tables, not
-    for large appends where one value may hold a large share of the rows.
-    Returns the partitions that held rows before and are empty now.
-    """
-    spark = df.sparkSession
-    version = _new_version()
-    folder = f"{path}/v={version}"
-    if compact:
-        df = df.repartition(partition_col)
-    df.write.mode("errorifexists").partitionBy(partition_col).parquet(folder)
-    stored = spark.read.schema(df.schema).parquet(folder).select(partition_col).distinct()
-    written = {_date_text(r[0]) for r in stored.collect()}
-    empty = {_date_text(value) for value in also} - written
-    held = set()
-    if empty and has_commits(spark, path):
-        held = {r["partition"] for r in _current_partitions(spark, path) if r["has_rows"]}
-    schema = df.schema.json()
-    rows = [(version, p, p in written, partition_col, schema) for p in sorted(written | empty)]
-    # One file, so the whole write becomes visible at once. A write without any partition still makes a table.
-    log = spark.createDataFrame(rows or [(version, None, False, partition_col, schema)], _COMMIT)
-    log.coalesce(1).write.mode("append").parquet(f"{path}/{COMMITS}")
-    return sorted(empty & held)
-
-
-def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a partitioned table, with the columns of its newest write.
-
-    Filters on the partition column prune folders as in any partitioned table.
-    """
-    commits = _current_partitions(spark, path)
-    schema = T.StructType.fromJson(json.loads(max(commits, key=lambda r: r["version"])["table_schema"]))
-    folders = [f"{path}/v={r['version']}/{r['partition_col']}={r['partition']}" for r in commits if r["has_rows"]]
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
-
-
-def overwrite_days(
-    spark: SparkSession,
-    df: DataFrame,
-    path: str,
-    days: list,
-    date_col: str = "date",
-) -> list[str]:
-    """Write the rows of ``days``; requested days without new rows become empty.
-
-    Returns the days that held rows before and are empty now. Rerunning a day
-    gives the same table.
-    """
-    wanted = [F.lit(_date_text(d)).cast("date") for d in days]
-    return write_partitions(df.where(F.col(date_col).isin(wanted)), path, date_col, also=days)
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds a table; any fault but a missing one is raised."""
     try:
@@ -130,92 +44,77 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def upsert_partitions(
-    spark: SparkSession,
-    new_rows: DataFrame,
-    path: str,
-    keys: list[str],
-    date_col: str = "date",
-) -> None:
-    """Upsert by ``keys`` into a date-partitioned table.
+def write_version(spark: SparkSession, df: DataFrame, root: str, version: str | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``root`` and make it current."""
+    version = version or new_version()
+    df.hint("rebalance").write.mode("errorifexists").parquet(f"{root}/v={version}")
+    log = spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc))], "version string, written_at timestamp")
+    log.coalesce(1).write.mode("append").parquet(f"{root}/{VERSION_LOG}")
+    return version
 
-    Only the partitions of the new rows change: their content becomes the
-    old rows whose key is not in the new rows, plus the new rows.
-    """
-    merged = new_rows = checkpointed(new_rows)
-    if has_commits(spark, path):
-        # Filtered by value, so that other days are not read.
-        days = [r[0] for r in new_rows.select(date_col).distinct().collect()]
-        touched = read_partitioned(spark, path).where(F.col(date_col).isin(days)).select(*new_rows.columns)
-        merged = touched.join(new_rows.select(*keys), keys, "left_anti").unionByName(new_rows)
-    write_partitions(merged.select(*new_rows.columns), path, date_col)
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    if not table_exists(spark, f"{root}/{VERSION_LOG}"):
+        return None
+    row = spark.read.parquet(f"{root}/{VERSION_LOG}").agg(F.max("version")).first()
+    return row[0] if row else None
+
+
+def read_current(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The current version of a table, or None when it has none."""
+    version = current_version(spark, root)
+    if version is None:
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{root}/v={version}")
 
 
-MONTH_SUFFIX = "_month"
+def overwrite_days(spark: SparkSession, df: DataFrame, root: str, days: list, date_col: str = "date") -> list[dt.date]:
+    """Replace the rows of ``days`` by those of ``df``; other days stay.
 
+    Returns the requested days that held rows before and are empty now.
+    Rerunning a day gives the same table.
+    """
+    wanted = F.col(date_col).isin([F.lit(str(d)).cast("date") for d in days])
+    new, old = df.where(wanted), read_current(spark, root)
+    if old is None:
+        write_version(spark, new, root)
+        return []
+    version = write_version(spark, old.where(~wanted).unionByName(new, allowMissingColumns=True), root)
+    held = old.where(wanted).select(date_col).distinct()
+    filled = spark.read.parquet(f"{root}/v={version}").where(wanted).select(date_col)
+    return sorted(r[0] for r in held.join(filled, date_col, "left_anti").collect())
 
-def month_partition(date_col: str) -> str:
-    """Name of the monthly partition column derived from ``date_col``."""
-    return f"{date_col}{MONTH_SUFFIX}"
 
+def upsert(spark: SparkSession, new_rows: DataFrame, root: str, keys: list[str]) -> None:
+    """Add ``new_rows``; they replace the rows with the same ``keys``.
 
-def with_month(df: DataFrame, date_col: str) -> DataFrame:
-    return df.withColumn(month_partition(date_col), F.trunc(F.col(date_col), "month"))
+    Columns that only the old or only the new rows have are null in the others.
+    """
+    old = read_current(spark, root)
+    if old is not None:
+        new_rows = checkpointed(new_rows)
+        new_rows = old.join(new_rows.select(*keys), keys, "left_anti").select(*old.columns).unionByName(new_rows, allowMissingColumns=True)
+    write_version(spark, new_rows, root)
 
 
 def replace_overlap(
     spark: SparkSession,
     batch: DataFrame,
-    path: str,
+    root: str,
     region_col: str = "region_id",
     date_col: str = "forecast_date",
 ) -> None:
     """Merge a forecast batch: remove old rows whose region is among the
     batch's regions and whose date is among the batch's dates (any pair of
     the two sets), then add the batch.
-
-    The table is partitioned by the month of ``date_col`` (a forecast table
-    is small, and daily partitions would be many tiny files). Only the
-    months of the batch's dates are read and rewritten.
     """
-    month = month_partition(date_col)
-    merged = batch = checkpointed(with_month(batch, date_col))
-    if has_commits(spark, path):
-        months = [r[0] for r in batch.select(month).distinct().collect()]
-        touched = read_partitioned(spark, path).where(F.col(month).isin(months)).select(*batch.columns)
+    old = read_current(spark, root)
+    if old is not None:
+        batch = checkpointed(batch)
         regions = batch.select(region_col).distinct().withColumn("_batch_region", F.lit(True))
         days = batch.select(date_col).distinct().withColumn("_batch_day", F.lit(True))
-        flagged = touched.join(days, date_col, "left").join(regions, region_col, "left")
+        flagged = old.join(days, date_col, "left").join(regions, region_col, "left")
         kept = flagged.where(F.col("_batch_day").isNull() | F.col("_batch_region").isNull())
-        merged = kept.select(*batch.columns).unionByName(batch)
-    write_partitions(merged, path, month, also=months if merged is not batch else ())
-
-
-VERSION_LOG = "_versions"
-
-
-def write_version(spark: SparkSession, df: DataFrame, root: str) -> str:
-    """Write ``df`` as a new version of the table at ``root`` and make it current."""
-    version = _new_version()
-    df.write.mode("errorifexists").parquet(f"{root}/v={version}")
-    log = spark.createDataFrame(
-        [(version, dt.datetime.now(dt.timezone.utc))], "version string, written_at timestamp"
-    )
-    log.coalesce(1).write.mode("append").parquet(f"{root}/{VERSION_LOG}")
-    return version
-
-
-def current_version(spark: SparkSession, root: str) -> str | None:
-    if not table_exists(spark, f"{root}/{VERSION_LOG}"):
-        return None
-    row = spark.read.parquet(f"{root}/{VERSION_LOG}").agg(F.max("version")).first()
-    return row[0] if row else None
-
-
-def read_current(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """The current version of a versioned table, or None when it has none."""
-    version = current_version(spark, root)
-    if version is None:
-        return None
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{root}/v={version}")
+        batch = kept.select(*old.columns).unionByName(batch)
+    write_version(spark, batch, root)
