@@ -4,10 +4,12 @@ plus hand-made lines covering each rejection rule."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from frames import assert_same_rows
 from wellcast import schemas
 from wellcast.operators import ingest
+from wellcast.plans import ingest as ingest_jobs
 
 CASES = [
     (ingest.run_normalize_utc_midnight, ingest.NORMALIZE_UTC_MIDNIGHT_SQL),
@@ -16,7 +18,7 @@ CASES = [
     (ingest.readings_ingest_results, ingest.CSV_READINGS_INGEST_SQL),
     (ingest.rainfall_ingest_results, ingest.CSV_RAINFALL_INGEST_SQL),
     (ingest.run_ingest_summary, ingest.INGEST_SUMMARY_SQL),
-    (ingest.run_ingest_error_sample, ingest.INGEST_ERROR_SAMPLE_SQL),
+    (ingest_jobs.run_ingest_error_sample, ingest.INGEST_ERROR_SAMPLE_SQL),
     (ingest.run_validate_single_readings, ingest.VALIDATE_SINGLE_READINGS_SQL),
     (ingest.run_validate_single_rainfall, ingest.VALIDATE_SINGLE_RAINFALL_SQL),
 ]
@@ -109,7 +111,7 @@ def test_headers_of_delivered_files(spark):
 
 
 def test_rain_csv_files_end_to_end(spark, tmp_path):
-    from wellcast.plans.ingest import ingest_rainfall_files
+    from wellcast.plans.ingest import RAINFALL, SUMMARY, ingest_folder
     from wellcast.session import new_work_dir
 
     folder = tmp_path / "uploads"
@@ -131,18 +133,90 @@ def test_rain_csv_files_end_to_end(spark, tmp_path):
     )
     out = new_work_dir(spark, "test-csv")
 
+    def name(upload_id):
+        return upload_id.rpartition("#")[0].rpartition("/")[2]
+
     def load():
-        rows = ingest_rainfall_files(spark, str(folder), regions, out).collect()
-        return {(r.upload_id.rpartition("#")[0].rpartition("/")[2], r.line_no): (r.status, r.reason) for r in rows}
+        rows = ingest_folder(spark, str(folder), RAINFALL, regions, out).collect()
+        return {(name(r.upload_id), r.line_no): (r.status, r.reason) for r in rows}
 
     assert load() == {
         ("short%20file.csv", 2): ("inserted", None),
+        ("no%20amount.csv", 2): ("rejected", ingest.MISSING_COLUMNS),
         ("good.csv", 2): ("inserted", None),
         ("good.csv", 3): ("rejected", ingest.INVALID_AMOUNT),
         ("good.csv", 4): ("rejected", ingest.INVALID_SOURCE),
     }
-    refused = {r.file.rpartition("/")[2]: r.reason for r in spark.read.parquet(f"{out}/refused_files").collect()}
-    assert set(refused) == {"bad.csv", "no%20amount.csv"} and "amount_mm" in refused["no%20amount.csv"]
+    summary = {name(r.upload_id): (r.total_processed, r.inserted, r.failed, r.reason is not None) for r in spark.read.parquet(f"{out}/{SUMMARY}").collect()}
+    assert summary == {"bad.csv": (0, 0, 0, True), "no%20amount.csv": (1, 0, 1, False), "short%20file.csv": (1, 1, 0, False), "good.csv": (3, 1, 2, False)}
     # Unchanged files are not loaded again; the same name with new content is.
     (folder / "good.csv").write_text("region_id,timestamp,amount_mm,source\nr1,2024-01-02,7,sensor\n")
     assert load() == {("good.csv", 2): ("inserted", None)}
+
+
+def test_delivered_files_as_written(spark, tmp_path):
+    import datetime as dt
+
+    from test_changes import store
+    from wellcast.plans.ingest import SUMMARY, read_loaded, upload_files_ingest
+
+    came = dt.datetime(2024, 5, 1, 12)
+    # Made-up upload files with quoted line breaks, other column orders and other odd forms.
+    readings = (
+        '\ufeffnotes,water_level,region_id,well_id,timestamp\r\n"cable wet\nread ""twice"", late",12.5,r1,w1,2024-01-01T10:00:00.250Z\r\n'
+        "\r\n,7abc,r1,w1,\r\nshort,1\r\n,bad,r1,w1,\r\n,3,r1,w9,"
+    )
+    files = [
+        (1, "in/a b.csv", "readings", came, readings),
+        (2, "in/a b.csv", "readings", came, readings),
+        (3, "in/rain#1%.csv", "rainfall", came, " amount_mm , region_id\n2,r1\n-1,r1\n4,r2"),
+        (4, "in/q.csv", "rainfall", came, '"region_id,amount_mm"\n"r1,2"\n'),
+        (5, "in/q.csv", "readings", came, '"well_id,region_id,water_level"\n"w1,r1,2"\n'),
+        (6, "in/empty.csv", "rainfall", came, ""),
+        (7, "in/header.csv", "readings", came, "well_id,region_id,water_level"),
+        (8, "in/padded.csv", "readings", came, " well_id,region_id,water_level\nw1,r1,2\n"),
+    ]
+    source = store(
+        spark, tmp_path / "source", upload_files=(files, "file_id long, path string, kind string, arrived_at timestamp, content string"),
+        wells=([("w1", "r1", 1.0, "active", came)], schemas.WELLS), regions=([("r1", "A", "S", 1.0, True, came), ("r2", "B", "S", 1.0, False, came)], schemas.REGIONS),
+    )
+    out = str(tmp_path / "out")
+    found = {(r.file_id, r.row_no): (r.reason, r.well_id, r.value, r.timestamp, r.source) for r in upload_files_ingest(spark, source, out).collect()}
+    none = (None, None, None, None)
+    lines = [
+        (None, "w1", 12.5, dt.datetime(2024, 1, 1, 10, 0, 0, 250_000), "csv_upload"), (None, "w1", 7.0, came, "csv_upload"),
+        (ingest.MISSING_COLUMNS, *none), (ingest.INVALID_LEVEL, *none), (ingest.WELL_REGION_MISMATCH, *none),
+    ]
+    assert found == {
+        **{(file, row): line for file in (1, 2) for row, line in enumerate(lines, 1)},
+        (3, 1): (None, None, 2.0, came, "csv_upload"), (3, 2): (ingest.INVALID_AMOUNT, *none), (3, 3): (ingest.REGION_NOT_ACTIVE, *none),
+        (5, 1): (ingest.MISSING_COLUMNS, *none), (8, 1): (ingest.MISSING_COLUMNS, *none),
+    }
+    assert spark.read.parquet(f"{out}/{SUMMARY}").count() == len(files)
+    assert upload_files_ingest(spark, source, out).isEmpty()
+    assert (read_loaded(spark, out, "water_readings").count(), read_loaded(spark, out, "rainfall").count()) == (4, 1)
+
+
+def test_manual_entries_are_stored_once(spark, tmp_path):
+    import datetime as dt
+
+    from test_changes import store
+    from wellcast.plans.ingest import QUARANTINE, manual_entry_job, read_loaded
+
+    t = dt.datetime(2025, 1, 1)
+    # Entries made up for the test, some of them deliberately malformed.
+    readings = [("f", 2, "w1", "r1", "", "1.5", "sensor"), ("f", 3, "w1", "r1", "2024", "1.5", "sensor"), ("f", 4, "w1", "r1", None, "1.5x", "sensor"), ("f", 5, "w1", "r1", "2024-02-01T01:00:00+01:00", "2", "manual")]
+    rain = [("f", 2, "r1", None, "3", ""), ("f", 3, "r1", None, "-3", "sensor")]
+    source = store(
+        spark, tmp_path / "source", reading_uploads=(readings, schemas.READING_UPLOADS), rainfall_uploads=(rain, schemas.RAINFALL_UPLOADS),
+        wells=([("w1", "r1", 1.0, "active", t)], schemas.WELLS), regions=([("r1", "A", "S", 1.0, True, t)], schemas.REGIONS),
+    )
+    out, entered = str(tmp_path / "out"), F.lit(t)
+    found = {tuple(r) for r in manual_entry_job(spark, source, out, entered).collect()}
+    assert found == {
+        ("reading", "f", 2, "w1", "r1", t, 1.5, "sensor"), ("reading", "f", 5, "w1", "r1", dt.datetime(2024, 2, 1), 2.0, "manual"),
+        ("rain", "f", 2, None, "r1", t, 3.0, "manual"),
+    }
+    assert manual_entry_job(spark, source, out, entered).isEmpty()
+    refused = {(r.kind, r.line_no): r.reason for r in read_loaded(spark, out, QUARANTINE).collect()}
+    assert refused == {("manual readings", 3): ingest.INVALID_TIMESTAMP, ("manual readings", 4): ingest.LEVEL_NOT_NUMBER, ("manual rainfall", 3): ingest.AMOUNT_NOT_NON_NEGATIVE}

@@ -27,7 +27,7 @@ from wellcast.session import build_session
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="wellcast")
     parser.add_argument("job", choices=[
-        "nightly", "backfill", "full-run", "ingest-readings", "ingest-rainfall", "region-changes", "well-changes",
+        "nightly", "backfill", "full-run", "ingest-readings", "ingest-rainfall", "region-changes", "well-changes", "rebuild",
         "restate", "status",
     ])
     parser.add_argument("--source")
@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"wellcast-{args.job}")
-    from wellcast.plans import changes, daily, ingest, maintenance, orchestration
+    from wellcast.plans import changes, daily, ingest, maintenance, orchestration, rebuild
     from wellcast.plans.warehouse import dimension
     from wellcast.sources.tables import read_table
 
@@ -57,23 +57,22 @@ def main(argv: list[str] | None = None) -> None:
         for r in orchestration.full_run(spark, args.source, args.out, args.day).collect():
             print(f"{r.ordinal} {r.stage:<14} {r.status:<8} {r.started_at} {r.finished_at}")
     elif args.job in ("ingest-readings", "ingest-rainfall"):
-        lines, known, from_lines, from_files = {
-            "ingest-readings": ("reading_uploads", "wells", ingest.ingest_readings, ingest.ingest_readings_files),
-            "ingest-rainfall": ("rainfall_uploads", "regions", ingest.ingest_rainfall, ingest.ingest_rainfall_files),
+        lines, known, kind, from_lines = {
+            "ingest-readings": ("reading_uploads", "wells", ingest.READINGS, ingest.ingest_readings),
+            "ingest-rainfall": ("rainfall_uploads", "regions", ingest.RAINFALL, ingest.ingest_rainfall),
         }[args.job]
         known = dimension(spark, args.source, args.out, known)
         if args.files:
-            result = from_files(spark, args.files, known, args.out)
+            result = ingest.ingest_folder(spark, args.files, kind, known, args.out)
         else:
             result = from_lines(read_table(spark, args.source, lines), known, args.out)
-        if result is None:
-            print("no file was accepted; see refused_files")
-        else:
-            result.groupBy("status").count().show()
+        result.groupBy("status").count().show()
     elif args.job == "region-changes":
         print(f"regions: {changes.region_changes_job(spark, args.source, args.out).count()}")
     elif args.job == "well-changes":
         print(f"wells: {changes.well_changes_job(spark, args.source, args.out).count()}")
+    elif args.job == "rebuild":
+        print(f"region-days: {rebuild.ingest_rebuild_job(spark, args.source, args.out).count()}")
     elif args.job == "restate":
         days = maintenance.restatement_job(spark, args.source, args.out)
         print(f"days rewritten: {len(days)}")

@@ -132,11 +132,11 @@ def daily_rainfall(clean: DataFrame) -> DataFrame:
     total = F.when(big.isNotNull(), F.coalesce(F.sum("s_exact").cast("double"), F.lit(0.0)) + big).otherwise(
         F.sum("s_exact")
     )
-    n = F.sum("s_n")
+    intensity = _mean(F.sum("s_exact"), total.cast("double"), F.sum("s_n"), F.count("s_big"))
     return per_source.groupBy(*DAY_KEY).agg(
         round_half_even(F.coalesce(total, F.lit(0)), 2).alias("total_rainfall_mm"),
         round_half_even(F.max("s_max"), 2).alias("max_single_reading_mm"),
-        round_half_even(F.when(n > 0, total / n), 2).alias("rainfall_intensity_mm"),
+        round_half_even(intensity, 2).alias("rainfall_intensity_mm"),
         F.count("source").alias("unique_source_count"),
         # Most frequent source; ties go to the smallest string.
         F.min_by("source", F.struct(-F.col("s_rows"), F.col("source"))).alias("primary_source"),
@@ -172,12 +172,16 @@ def active_wells_per_region(wells: DataFrame) -> DataFrame:
 def region_day_full(
     clean_readings: DataFrame, regions: DataFrame, wells: DataFrame
 ) -> DataFrame:
-    """Daily groundwater record for known regions, with names and completeness.
+    """Daily groundwater record for known regions, with names and completeness."""
+    return with_region_details(daily_groundwater(clean_readings), regions, wells)
+
+
+def with_region_details(gw: DataFrame, regions: DataFrame, wells: DataFrame) -> DataFrame:
+    """Daily groundwater statistics of known regions, with names and completeness.
 
     ``regions`` and the per-region well counts are one row per region, so
     both joins are broadcast hash joins after the aggregate.
     """
-    gw = daily_groundwater(clean_readings)
     names = regions.select(
         "region_id", F.col("name").alias("region_name"), "state"
     )

@@ -64,7 +64,7 @@ def _status(reason: Column, ok: str) -> Column:
     return F.when(reason.isNull(), F.lit(ok)).otherwise(F.lit(REJECTED))
 
 
-def _timestamp_invalid(text: Column) -> Column:
+def timestamp_invalid(text: Column) -> Column:
     return present(text) & parse_iso_instant(text).isNull()
 
 
@@ -90,14 +90,14 @@ def region_flags(regions: DataFrame) -> DataFrame:
     )
 
 
-def validate_readings(uploads: DataFrame, wells: DataFrame) -> DataFrame:
+def validate_readings(uploads: DataFrame, wells: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Lenient file ingest of level-reading lines.
 
     Rules, first failure wins: required cells present; the exact
     (well_id, region_id) pair exists in wells; a numeric prefix can be read
     from the level; the source, when given, is known; the timestamp, when
     given, is a valid ISO time. Well status and region activity are not
-    checked on this path.
+    checked on this path. ``keep`` names further columns to carry along.
     """
     joined = uploads.join(well_region_pairs(wells), ["well_id", "region_id"], "left")
     level = parse_float_prefix(F.col("water_level"))
@@ -106,7 +106,7 @@ def validate_readings(uploads: DataFrame, wells: DataFrame) -> DataFrame:
         (F.col("_pair").isNull(), WELL_REGION_MISMATCH),
         (level.isNull(), INVALID_LEVEL),
         (_source_invalid(F.col("source"), UPLOAD_READING_SOURCES), INVALID_SOURCE),
-        (_timestamp_invalid(F.col("timestamp")), INVALID_TIMESTAMP),
+        (timestamp_invalid(F.col("timestamp")), INVALID_TIMESTAMP),
     ])
     out = joined.withColumn("reason", reason)
     return out.select(
@@ -121,10 +121,11 @@ def validate_readings(uploads: DataFrame, wells: DataFrame) -> DataFrame:
         .otherwise(F.lit(schemas.UPLOAD_SOURCE)).alias("source"),
         # Carried for the append step: measurement time (null = load time).
         parse_iso_instant(F.col("timestamp")).alias("event_time"),
+        *keep,
     )
 
 
-def validate_rainfall(uploads: DataFrame, regions: DataFrame) -> DataFrame:
+def validate_rainfall(uploads: DataFrame, regions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Lenient file ingest of rain lines against active regions."""
     joined = uploads.join(region_flags(regions), "region_id", "left")
     amount = parse_float_prefix(F.col("amount_mm"))
@@ -133,7 +134,7 @@ def validate_rainfall(uploads: DataFrame, regions: DataFrame) -> DataFrame:
         (~F.coalesce(F.col("_region_active"), F.lit(False)), REGION_NOT_ACTIVE),
         (amount.isNull() | (amount < 0), INVALID_AMOUNT),
         (_source_invalid(F.col("source"), UPLOAD_RAINFALL_SOURCES), INVALID_SOURCE),
-        (_timestamp_invalid(F.col("timestamp")), INVALID_TIMESTAMP),
+        (timestamp_invalid(F.col("timestamp")), INVALID_TIMESTAMP),
     ])
     out = joined.withColumn("reason", reason)
     return out.select(
@@ -146,6 +147,7 @@ def validate_rainfall(uploads: DataFrame, regions: DataFrame) -> DataFrame:
         F.when(present("source"), F.col("source"))
         .otherwise(F.lit(schemas.UPLOAD_SOURCE)).alias("source"),
         parse_iso_instant(F.col("timestamp")).alias("event_time"),
+        *keep,
     )
 
 
@@ -157,7 +159,7 @@ RAINFALL_INGEST_COLUMNS = [
 ]
 
 
-def validate_single_readings(uploads: DataFrame, regions: DataFrame, wells: DataFrame) -> DataFrame:
+def validate_single_readings(uploads: DataFrame, regions: DataFrame, wells: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Strict validation as for single-row entry: every field, a finite
     number, an existing active region and the well in that region."""
     joined = uploads.join(region_flags(regions), "region_id", "left").join(
@@ -179,10 +181,11 @@ def validate_single_readings(uploads: DataFrame, regions: DataFrame, wells: Data
         _status(F.col("reason"), ACCEPTED).alias("status"),
         "reason",
         F.when(F.col("reason").isNull(), level).alias("water_level"),
+        *keep,
     )
 
 
-def validate_single_rainfall(uploads: DataFrame, regions: DataFrame) -> DataFrame:
+def validate_single_rainfall(uploads: DataFrame, regions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Strict rain validation; a missing source defaults to 'manual'."""
     joined = uploads.join(region_flags(regions), "region_id", "left")
     amount = strict_finite_decimal(F.col("amount_mm"))
@@ -200,6 +203,7 @@ def validate_single_rainfall(uploads: DataFrame, regions: DataFrame) -> DataFram
         "reason",
         F.when(F.col("reason").isNull(), amount).alias("amount_mm"),
         F.when(present("source"), F.col("source")).otherwise(F.lit(MANUAL_SOURCE)).alias("source"),
+        *keep,
     )
 
 
@@ -270,10 +274,6 @@ def run_ingest_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest_summary(readings_ingest_results(spark, source_dir))
 
 
-def run_ingest_error_sample(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ingest_error_sample(readings_ingest_results(spark, source_dir))
-
-
 def run_validate_single_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     return validate_single_readings(
         read_table(spark, source_dir, "reading_uploads"),

@@ -51,7 +51,7 @@ from wellcast.operators.features import (
 )
 from wellcast.plans.warehouse import dimension, measurements
 from wellcast.session import checkpointed, new_work_dir, run_together
-from wellcast.sinks.tables import overwrite_days, read_current, upsert
+from wellcast.sinks.tables import overwrite_days, read_current, upsert, write_version
 from wellcast.sources.tables import read_table, scan_rainfall_window, scan_readings_window
 
 GROUNDWATER = "daily_region_groundwater"
@@ -59,6 +59,10 @@ RAINFALL = "daily_region_rainfall"
 FEATURES = "region_feature_store"
 AUDIT = "job_audit"
 SKIPPED = "skipped_regions"
+_MEASURED = {
+    "water_readings": ["reading_id", "well_id", "region_id", "timestamp", "water_level", "source"],
+    "rainfall": ["rain_id", "region_id", "timestamp", "amount_mm", "source"],
+}
 
 
 def _day(value) -> dt.date:
@@ -164,6 +168,29 @@ def rerun_days(spark: SparkSession, source_dir: str, out_dir: str, days: list) -
     )
 
 
+def refresh_daily_tables(spark: SparkSession, source_dir: str, out_dir: str, days: list | None = None) -> None:
+    """Bring the daily tables up to date with new measurements on ``days``, by default on all.
+
+    Only those days are aggregated anew. The features look back over several
+    days and use the current critical levels, so they are derived again from
+    the daily tables, which are small.
+    """
+    if days is None:
+        readings, rain = (measurements(spark, source_dir, out_dir, t, lambda rows: rows.select(*columns)) for t, columns in _MEASURED.items())
+        run_together(
+            partial(write_version, spark, daily_groundwater(clean_water_readings(readings)), f"{out_dir}/{GROUNDWATER}"),
+            partial(write_version, spark, daily_rainfall(clean_rainfall(rain)), f"{out_dir}/{RAINFALL}"),
+        )
+    elif days:
+        readings, rain = _with_ids(*_window_inputs(spark, source_dir, out_dir, min(days), max(days) + dt.timedelta(days=1)))
+        run_together(
+            partial(overwrite_days, spark, daily_groundwater(clean_water_readings(readings)), f"{out_dir}/{GROUNDWATER}", days),
+            partial(overwrite_days, spark, daily_rainfall(clean_rainfall(rain)), f"{out_dir}/{RAINFALL}", days),
+        )
+    gw, rain = read_groundwater(spark, out_dir), read_current(spark, f"{out_dir}/{RAINFALL}")
+    write_version(spark, complete_history_features(gw, rain, dimension(spark, source_dir, out_dir, "regions")), f"{out_dir}/{FEATURES}")
+
+
 def backfill_daily_summary(spark: SparkSession, source_dir: str, out_dir: str, first, last) -> DataFrame:
     """Rebuild the three daily tables for every day in [first, last] in one pass.
 

@@ -1,27 +1,28 @@
-"""Uploaded CSV files: header check and all-text reads.
+"""Uploaded CSV files, as delivered.
 
-Upload files are small (the upload limit is 10 MB, below Spark's split
-size), so each file is read by one task in line order; the header of a file
-is its first line within that task. Headers of all files are found in one
-distributed pass: ``min_by(line, row id)`` per file name, a plain aggregate.
+A file's whole text is one value, from a stored table or from files in a
+folder. Uploads are limited to some megabytes each, so a file is the unit of
+work and many files are read in parallel.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import csv
+import io
+import sys
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # A comma outside double quotes.
 FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 SINGLE_COLUMN_WITH_COMMA = "Header parsed to a single column containing a comma"
 
-RAINFALL_UPLOAD_COLUMNS = ["region_id", "timestamp", "amount_mm", "source"]
-READING_UPLOAD_COLUMNS = ["well_id", "region_id", "timestamp", "water_level", "source"]
-# A file may lack these; its lines then have no value there.
-OPTIONAL_UPLOAD_COLUMNS = ["timestamp", "source"]
+READINGS, RAINFALL = "readings", "rainfall"
+CELLS = ["well_id", "region_id", "timestamp", "water_level", "amount_mm", "source"]
+ROWS_AT_A_TIME = 20_000
 
 
 def header_names(line: Column) -> Column:
@@ -30,8 +31,8 @@ def header_names(line: Column) -> Column:
     return F.transform(fields, lambda f: F.regexp_replace(F.regexp_replace(f, r'^\s*"|"\s*$', ""), r"^\s+|\s+$", ""))
 
 
-def delivered_headers(files: DataFrame) -> DataFrame:
-    """(file_id, refused, header_columns) of files whose whole text is in ``content``.
+def with_headers(files: DataFrame) -> DataFrame:
+    """``files`` with ``header_columns`` and ``refused``, read from their ``content``.
 
     An empty file has no names. A single name with a comma in it means that
     whole lines were quoted; such a file is refused.
@@ -39,60 +40,61 @@ def delivered_headers(files: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.coalesce("content", F.lit("")), "^\ufeff", "")
     first = F.split(text, "\r\n|\n", 2)[0]
     names = F.when(text == "", F.array().cast("array<string>")).otherwise(header_names(first))
-    named = files.select("file_id", names.alias("header_columns"))
     refused = (F.size("header_columns") == 1) & F.get("header_columns", F.lit(0)).contains(",")
-    return named.select("file_id", refused.alias("refused"), "header_columns")
+    return files.withColumn("header_columns", names).withColumn("refused", refused)
+
+
+def delivered_headers(files: DataFrame) -> DataFrame:
+    """(file_id, refused, header_columns) of files whose whole text is in ``content``."""
+    return with_headers(files).select("file_id", "refused", "header_columns")
 
 
-def csv_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per CSV file under ``folder``: its header, checked, and a digest of its lines.
+def folder_files(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """(upload_id, kind, arrived_at, content) of the files in a folder.
 
-    A header that parses to a single column containing a comma (the file
-    was not comma-separated as sent) is refused, and the whole file with it.
+    The upload id is the path and a digest of the content, so a changed file
+    is an upload of its own.
     """
-    lines = spark.read.option("recursiveFileLookup", "true").text(folder).select(
-        F.input_file_name().alias("file"),
-        F.monotonically_increasing_id().alias("_pos"),
-        "value",
-    )
-    digest = F.hex(F.xxhash64(F.sum(F.xxhash64("value").cast("decimal(20,0)")), F.count("*")))
-    first = lines.groupBy("file").agg(F.min_by("value", "_pos").alias("header"), digest.alias("digest"))
-    names = header_names(F.regexp_replace("header", "^\ufeff", ""))
-    refused = (F.size(names) == 1) & F.element_at(names, 1).contains(",")
-    return first.select(
-        "file",
-        "header",
-        names.alias("columns"),
-        (~refused).alias("accepted"),
-        F.when(refused, F.lit(SINGLE_COLUMN_WITH_COMMA)).alias("reason"),
-        "digest",
+    texts = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
+    digest = F.substring(F.sha2("value", 256), 1, 16)
+    return texts.select(
+        F.concat_ws("#", "_metadata.file_path", digest).alias("upload_id"), F.lit(kind).alias("kind"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"), F.col("value").alias("content"),
     )
 
 
-def check_columns(headers: DataFrame, required: list[str]) -> DataFrame:
-    """``headers`` with files refused that lack a required column or name one twice."""
-    missing = F.array_except(F.array(*[F.lit(c) for c in required]), "columns")
-    repeated = F.size(F.array_distinct("columns")) < F.size("columns")
-    fault = F.when(F.size(missing) > 0, F.concat(F.lit("Missing columns: "), F.array_join(missing, ", "))).when(repeated, F.lit("Repeated column names"))
-    reason = F.coalesce("reason", fault)
-    return headers.withColumn("reason", reason).withColumn("accepted", reason.isNull())
+def _records(content: str, trimmed: bool) -> Iterator[list[str | None]]:
+    """The known cells of every data row of a file, in the order of ``CELLS``."""
+    rows = csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""))
+    names = {name.strip() if trimmed else name: i for i, name in enumerate(next(rows, []))}
+    places = [names.get(cell, sys.maxsize) for cell in CELLS]
+    for row in rows:
+        if row:
+            yield [row[i] if i < len(row) else None for i in places]
 
 
-def read_accepted_csv(spark: SparkSession, headers: DataFrame, columns: list[str]) -> DataFrame | None:
-    """All-text rows of the accepted files, each read by its own header.
+def file_lines(files: DataFrame) -> DataFrame:
+    """Upload lines (upload_id, line_no, cells as text, arrived_at) of whole files.
 
-    Columns come in any order; those that a file lacks are null and others
-    are left out. Files of equal header are read together. The file list is
-    one row per file and is collected to name the paths.
+    Double quotes enclose cells with commas, line breaks or doubled quotes.
+    The header, which is line 1, names the columns in any order; around the
+    names of rain files blanks don't count. Cells that a file or a line lacks
+    are null, other columns are left out, and empty lines are not counted.
     """
-    # File names are reported with percent escapes, but are read as they are.
-    path = F.url_decode(F.replace(F.col("file"), F.lit("+"), F.lit("%2B")))
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for row in headers.where("accepted").select("columns", path.alias("path")).collect():
-        by_header.setdefault(tuple(row["columns"]), []).append(row["path"])
-    parts = []
-    for names, paths in by_header.items():
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in names])
-        rows = spark.read.schema(schema).option("header", True).option("enforceSchema", True).csv(paths)
-        parts.append(rows.select(*[F.col(c) if c in names else F.lit(None).cast("string").alias(c) for c in columns], F.input_file_name().alias("file")))
-    return reduce(DataFrame.union, parts) if parts else None
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        csv.field_size_limit(2**31 - 1)
+        for batch in batches:
+            for upload_id, kind, arrived_at, content in batch.itertuples(index=False):
+                held, line_no = [], 1
+                for line_no, cells in enumerate(_records(content or "", kind == RAINFALL), start=2):
+                    held.append((upload_id, line_no, *cells, arrived_at))
+                    if len(held) == ROWS_AT_A_TIME:
+                        yield pd.DataFrame(held, columns=columns)
+                        held = []
+                if held:
+                    yield pd.DataFrame(held, columns=columns)
+
+    columns = ["upload_id", "line_no", *CELLS, "arrived_at"]
+    schema = f"upload_id string, line_no int, {', '.join(f'{c} string' for c in CELLS)}, arrived_at timestamp"
+    return files.select("upload_id", "kind", "arrived_at", "content").mapInPandas(run, schema)
