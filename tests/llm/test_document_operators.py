@@ -209,6 +209,12 @@ def test_maximal_segments_equal_a_full_search():
         assert got == [(a, b, round(s, 6)) for a, b, s in recursive(scores, 0)]
 
 
+def test_segment_search_takes_long_falling_texts():
+    # Each token alone is a segment here; with a look at all earlier ones this would take hours.
+    scores = np.tile([1.0, -1.5], 500_000)
+    assert len(toxicity.maximal_segments(scores)) == 500_000
+
+
 @pytest.mark.parametrize("operator", ["toxicity", "quality"])
 def test_scores_of_held_out_documents(spark, odd, empty, operator):
     # Made-up insults and made-up symbol noise stand for label 1 of toxicity and 0 of quality.

@@ -39,22 +39,24 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 
     A segment is maximal if no part of it has a higher total and no longer
     segment with that property contains it. Tokens without a positive score
-    are only crossed through their running sum.
+    are only crossed through their running sum. Each segment knows the nearest
+    earlier one with a smaller sum before it, so the search for that one skips
+    what lies between, and the time stays in proportion to the text.
     """
     running = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[tuple[int, int, float, float]] = []  # start, end, sum before it, sum at its end
+    found: list[tuple[int, int, float, float, int]] = []  # start, end, sum before it, sum at its end, nearest smaller
     for i in np.flatnonzero(scores > 0).tolist():
         start, end, before, at = i, i + 1, running[i], running[i + 1]
         while True:
             k = len(found) - 1
             while k >= 0 and found[k][2] >= before:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= at:
-                found.append((start, end, before, at))
+                found.append((start, end, before, at, k))
                 break
             start, before = found[k][0], found[k][2]
             del found[k:]
-    return [(a, b, float(y - x)) for a, b, x, y in found]
+    return [(a, b, float(y - x)) for a, b, x, y, _ in found]
 
 
 class _Scores(dict):
