@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from wellcast.llm.common import read
 
 # Text bytes encoded at a time, but whole texts at least.
-SLICE_BYTES = 1 << 24
+SLICE_BYTES = 1 << 22
 # Fragments up to this size are merged together; the tokenizer library takes longer ones.
 WIDTHS = (4, 8, 16, 32)
 NO_MERGE = np.iinfo(np.int32).max
@@ -35,7 +35,7 @@ _PLAIN = re.compile(" ?(?:[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]+|[!-/:-@[-`{-~]+)")
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 
-_encoders: dict[int, Encoder] = {}
+_encoders: dict[tuple[int, bool], Encoder] = {}
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -52,9 +52,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """A byte-level BPE tokenizer file, applied to many texts at once."""
+    """A byte-level BPE tokenizer file, applied to many texts at once.
 
-    def __init__(self, tokenizer: str):
+    With ``plain_text`` the names of special tokens in a text are ordinary text.
+    """
+
+    def __init__(self, tokenizer: str, plain_text: bool = False):
         spec = json.loads(tokenizer)
         split = spec["pre_tokenizer"] or {}
         if spec["model"]["type"] != "BPE" or spec["normalizer"] or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True):
@@ -63,6 +66,7 @@ class Encoder:
         self.library = Tokenizer.from_str(tokenizer)
         self.library.no_truncation()
         self.library.no_padding()
+        self.library.encode_special_tokens = plain_text
         # Only an added token of one character class can hide in a plain fragment.
         self.added = [t["content"] for t in spec["added_tokens"] if _PLAIN.fullmatch(t["content"])]
 
@@ -185,11 +189,11 @@ class Encoder:
         return self.token_bytes[ranges(self.token_start[ids], self.token_length[ids])].tobytes()
 
 
-def _encoder(tokenizer: str) -> Encoder:
+def shared_encoder(tokenizer: str, plain_text: bool = False) -> Encoder:
     """One encoder for each tokenizer and worker process."""
-    name = zlib.crc32(tokenizer.encode())
+    name = zlib.crc32(tokenizer.encode()), plain_text
     if name not in _encoders:
-        _encoders[name] = Encoder(tokenizer)
+        _encoders[name] = Encoder(tokenizer, plain_text)
     return _encoders[name]
 
 
@@ -213,7 +217,7 @@ def encode(documents: DataFrame, tokenizer: str) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        encoder = shared_encoder(shared.value)
         for batch in batches:
             for part in slices(batch, "text"):
                 ids, counts = encoder.encode(part["text"])
@@ -235,7 +239,7 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     others = [c for c in encoded.columns if c not in ("ids", "text")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        encoder = shared_encoder(shared.value)
         for batch in batches:
             for part in slices(batch, "ids"):
                 texts = [encoder.decode(np.frombuffer(ids.as_py() or b"", np.uint32)).decode(errors="replace") for ids in part["ids"]]

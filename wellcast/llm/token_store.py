@@ -10,7 +10,6 @@ every chunk in the whole sequence and the documents it spans.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -20,10 +19,9 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from wellcast.llm.boundaries import shared_encoder, slices
 from wellcast.llm.common import read
-from wellcast.llm.pieces import PieceCache
 from wellcast.session import new_work_dir
 
 BLOCK_IDS = 1 << 16
@@ -31,8 +29,6 @@ CHUNK_IDS = 1 << 18
 END_ID = 2
 _CHUNK = "part int, seq int, start_in_part long, n_ids long, doc_ids array<{kind}>, n_tokens array<long>, planes array<binary>"
 
-_caches: dict[int, PieceCache] = {}
-
 
 def to_planes(ids: bytes) -> list[bytes]:
     """Compressed byte planes, four for each block of ``BLOCK_IDS`` ids."""
@@ -59,20 +55,11 @@ def write_store(documents: DataFrame, tokenizer: str, path: str, end_id: int = E
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(tokenizer)
-    name = zlib.crc32(tokenizer.encode())
-    end = end_id.to_bytes(4, "little")
+    end = np.array([end_id], np.uint32)
     kind = documents.schema["doc_id"].dataType.simpleString()
 
-    def cache() -> PieceCache:
-        if name not in _caches:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            library = Tokenizer.from_str(shared.value)
-            library.encode_special_tokens = True
-            _caches[name] = PieceCache(lambda piece: np.array(library.encode(piece, add_special_tokens=False).ids, np.uint32).tobytes())
-        return _caches[name]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = cache().text, TaskContext.get().partitionId()
+        encoder, part = shared_encoder(shared.value, plain_text=True), TaskContext.get().partitionId()
         seq, start, doc_ids, ids = 0, 0, [], []
 
         def chunk() -> pa.RecordBatch:
@@ -87,13 +74,15 @@ def write_store(documents: DataFrame, tokenizer: str, path: str, end_id: int = E
                 types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(id_type), pa.list_(pa.int64()), pa.list_(pa.binary())]
                 names = ["part", "seq", "start_in_part", "n_ids", "doc_ids", "n_tokens", "planes"]
             size = sum(map(len, ids))
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                doc_ids.append(doc_id.as_py())
-                ids.append(encode(text.as_py()) + end)
-                size += len(ids[-1])
-                if size >= 4 * CHUNK_IDS:
-                    yield chunk()
-                    seq, start, doc_ids, ids, size = seq + 1, start + size // 4, [], [], 0
+            for rows in slices(batch, "text"):
+                flat, counts = encoder.encode(rows["text"])
+                for doc_id, own in zip(rows["doc_id"], np.split(flat, np.cumsum(counts)[:-1]), strict=True):
+                    doc_ids.append(doc_id.as_py())
+                    ids.append(np.concatenate([own, end]).tobytes())
+                    size += len(ids[-1])
+                    if size >= 4 * CHUNK_IDS:
+                        yield chunk()
+                        seq, start, doc_ids, ids, size = seq + 1, start + size // 4, [], [], 0
         if ids:
             yield chunk()
 
