@@ -25,8 +25,8 @@ SIMILARITY = 0.8
 BANDS = 10
 ROWS = 4
 CHUNK = 1 << 17
-LEFT_BLOCK, RIGHT_BLOCK = 1 << 18, 1 << 20  # characters
-PAIRS = 1 << 20
+LEFT_BLOCK, RIGHT_BLOCK = 1 << 16, 1 << 18  # characters
+PAIRS = 1 << 18
 
 _KEYS = np.random.default_rng(11).integers(0, 2**64, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 
@@ -86,7 +86,10 @@ def band_keys(lines: list[str]) -> np.ndarray:
 
 
 def signatures(documents: DataFrame) -> DataFrame:
-    """(doc_id, line_no, key, bands) of all lines that are not blank."""
+    """(doc_id, line_no, key, bands) of all lines that are not blank.
+
+    Only the first of equal lines that are read together has ``bands``.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -95,7 +98,10 @@ def signatures(documents: DataFrame) -> DataFrame:
                 rows = [(doc_id, no, line) for doc_id, text in zip(part["doc_id"], part["text"], strict=True) for no, line in document_lines(text)]
                 if rows:
                     ids, numbers, lines = map(list, zip(*rows, strict=True))
-                    yield pd.DataFrame({"doc_id": ids, "line_no": numbers, "key": [line_key(x) for x in lines], "bands": list(band_keys(lines))})
+                    distinct = {line: at for at, line in reversed(list(enumerate(lines)))}
+                    bands = np.full(len(lines), None)
+                    bands[list(distinct.values())] = list(band_keys(list(distinct)))
+                    yield pd.DataFrame({"doc_id": ids, "line_no": numbers, "key": [line_key(x) for x in lines], "bands": bands})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, line_no int, key long, bands array<long>")
@@ -232,7 +238,7 @@ def remaining_links(met: DataFrame, groups: DataFrame, texts: DataFrame) -> Data
 
 def line_groups(documents: DataFrame, signed: DataFrame) -> DataFrame:
     """(id, component) keys of the lines that are similar to others, directly or by way of others."""
-    banded = signed.dropDuplicates(["key"]).select("key", F.explode("bands").alias("band")).repartition("band")
+    banded = signed.filter(F.col("bands").isNotNull()).dropDuplicates(["key"]).select("key", F.explode("bands").alias("band")).repartition("band")
     other = F.min(F.col("key").bitwiseXOR(F.col("band"))).bitwiseXOR(F.col("band"))
     leaders = banded.groupBy("band").agg(F.min("key").alias("least"), other.alias("other"), F.count("*").alias("lines")).filter("lines > 1")
     met = saved(banded.join(leaders, "band"), "line-bands")
