@@ -24,7 +24,7 @@ from wellcast.llm.common import read, saved
 
 # Counts held in a worker before they are handed on, and compared at a time.
 HELD_COUNTS = 1 << 18
-BLOCK_COUNTS = 1 << 19
+BLOCK_COUNTS = 1 << 16
 
 # Letters A to Z in lower case, other ASCII characters as blanks.
 _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
