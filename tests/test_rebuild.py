@@ -58,3 +58,30 @@ def test_requests_and_uploads_reach_the_daily_record_once(spark, tmp_path, table
 def test_rain_intensity_rounds_the_exact_quotient(spark):
     rain = spark.createDataFrame([(i, "r1", T, amount, "sensor", T) for i, amount in enumerate([0.21, 0.0, 0.0, 0.0, 0.0, 0.0])], schemas.RAINFALL)
     assert daily_rainfall(clean_rainfall(rain)).first().rainfall_intensity_mm == 0.04
+
+
+def test_streamed_lines_count_once(spark, tmp_path, tables):
+    from wellcast.streaming.warehouse import start_warehouse_ingest, uploaded_region_days
+
+    tables["wells"][0].append(("w1", "r1", 1.0, "active", T))
+    source, out = store(spark, tmp_path / "source", **tables), str(tmp_path / "out")
+
+    def arrive(*levels: float, upload: str, region: str = "r1") -> None:
+        rows = [(u, n, w, region, t, level, s) for u, n, w, _, t, level, s in lines(*levels, upload=upload)]
+        spark.createDataFrame(rows, schemas.READING_UPLOADS).coalesce(1).write.mode("append").parquet(f"{tmp_path}/arriving")
+
+    def run(checkpoint: str) -> dict:
+        start_warehouse_ingest(spark, f"{tmp_path}/arriving", "readings", source, out, f"{tmp_path}/{checkpoint}", 5, F.lit(T)).awaitTermination()
+        record = {r.region_id: (r.avg_water_level, r.reading_count) for r in rebuild.daily_record(spark, source, out).collect()}
+        days = {(r.region_id, r.date): tuple(r)[2:] for r in uploaded_region_days(spark, source, out).collect()}
+        assert days == {("r1", DAY): (days["r1", DAY][0], 0, record["r1"][1], 2, record["r1"][0], 2.5)}
+        return {**record, "new": days["r1", DAY][0]}
+
+    arrive(30, 40, upload="a")
+    assert run("one") == {"r1": (25.0, 4), "new": 2}
+    # The same upload again with one more line, and one from an unknown place.
+    arrive(30, 40, 50, upload="a")
+    arrive(1, upload="b", region="r7")
+    assert run("one") == {"r1": (30.0, 5), "new": 3}
+    # A lost checkpoint delivers everything anew.
+    assert run("two") == {"r1": (30.0, 5), "new": 3}

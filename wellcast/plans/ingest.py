@@ -75,6 +75,23 @@ def read_loaded(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     return rows.join(committed, "load_id", "left_semi")
 
 
+def lines_not_yet_loaded(lines: DataFrame, out_dir: str, kind: str) -> DataFrame:
+    """``lines`` that no committed load has taken in, accepted or rejected.
+
+    Only loads with one of their uploads are read.
+    """
+    spark = lines.sparkSession
+    if not table_exists(spark, f"{out_dir}/{LOADS}"):
+        return lines
+    log = spark.read.parquet(f"{out_dir}/{LOADS}").where(F.col("kind") == kind)
+    loads = log.join(lines.select("upload_id").distinct(), "upload_id", "left_semi").select("load_id").distinct()
+    for table in (_STORED[kind][0], QUARANTINE):
+        if table_exists(spark, f"{out_dir}/{table}"):
+            taken = spark.read.parquet(f"{out_dir}/{table}").join(loads, "load_id", "left_semi")
+            lines = lines.join(taken.select("upload_id", "line_no"), ["upload_id", "line_no"], "left_anti")
+    return lines
+
+
 def _append(df: DataFrame, path: str) -> None:
     df.write.mode("append").partitionBy("load_id").parquet(path)
 
@@ -119,23 +136,28 @@ def _arrival(uploads: DataFrame) -> tuple[str, ...]:
     return ("arrived_at",) if "arrived_at" in uploads.columns else ()
 
 
-def ingest_readings(uploads: DataFrame, wells: DataFrame, out_dir: str, files: DataFrame | None = None) -> DataFrame:
-    """Take in the reading lines of new uploads. Returns this run's line results.
+def load_lines(lines: DataFrame, kind: str, known: DataFrame, out_dir: str, files: DataFrame | None = None) -> DataFrame:
+    """Validate ``lines`` and store them as one load. Returns the line results.
 
-    ``uploads`` may say in ``arrived_at`` when a line came.
+    ``known`` are the wells for readings and the regions for rain. The lines
+    may say in ``arrived_at`` when they came. Nothing is written when there is
+    neither a line nor a file to report.
     """
-    new = not_yet_loaded(uploads, out_dir, READINGS)
-    results = checkpointed(_timed(validate_readings(new, wells, keep=_arrival(uploads))))
-    store_load(results, out_dir, READINGS, files)
+    validate = validate_readings if kind == READINGS else validate_rainfall
+    results = checkpointed(_timed(validate(lines, known, keep=_arrival(lines))))
+    if not (results if files is None else files).isEmpty():
+        store_load(results, out_dir, kind, files)
     return results
 
 
+def ingest_readings(uploads: DataFrame, wells: DataFrame, out_dir: str, files: DataFrame | None = None) -> DataFrame:
+    """Take in the reading lines of new uploads. Returns this run's line results."""
+    return load_lines(not_yet_loaded(uploads, out_dir, READINGS), READINGS, wells, out_dir, files)
+
+
 def ingest_rainfall(uploads: DataFrame, regions: DataFrame, out_dir: str, files: DataFrame | None = None) -> DataFrame:
     """Take in the rain lines of new uploads (as :func:`ingest_readings`)."""
-    new = not_yet_loaded(uploads, out_dir, RAINFALL)
-    results = checkpointed(_timed(validate_rainfall(new, regions, keep=_arrival(uploads))))
-    store_load(results, out_dir, RAINFALL, files)
-    return results
+    return load_lines(not_yet_loaded(uploads, out_dir, RAINFALL), RAINFALL, regions, out_dir, files)
 
 
 def ingest_files(files: DataFrame, kind: str, known: DataFrame, out_dir: str) -> DataFrame:

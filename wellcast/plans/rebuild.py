@@ -12,23 +12,42 @@ from pyspark.sql import functions as F
 
 from wellcast.functions.timeparse import utc_day
 from wellcast.operators.aggregates import with_region_details
-from wellcast.operators.ingest import INSERTED
 from wellcast.plans import daily
 from wellcast.plans.changes import region_changes_job, well_changes_job
-from wellcast.plans.ingest import ENTRY_TIME, ingest_rainfall, ingest_readings
+from wellcast.plans.ingest import ENTRY_TIME, LOADS, ingest_rainfall, ingest_readings
 from wellcast.plans.warehouse import dimension
-from wellcast.session import new_work_dir
-from wellcast.sinks.tables import current_version, read_current
+from wellcast.session import checkpointed, new_work_dir
+from wellcast.sinks.tables import current_version, read_current, table_exists
 from wellcast.sources.tables import read_table
 
+# Loads that the daily tables include.
+INCLUDED = "included_loads"
 
-def touched_days(*results: DataFrame) -> list:
-    """Days with newly stored lines; at most one value per calendar day reaches the driver."""
-    days = [r.where(F.col("status") == INSERTED).select(utc_day("timestamp").alias("day")) for r in results]
-    both = days[0]
-    for more in days[1:]:
-        both = both.union(more)
-    return sorted(r.day for r in both.distinct().collect())
+
+def bring_up_to_date(spark: SparkSession, source_dir: str, out_dir: str) -> None:
+    """Aggregate the days of all loads that the daily tables don't include yet.
+
+    The loads are noted once the tables are written. A run that stops before
+    that is repeated by the next one, with the same result. At most one value
+    per calendar day reaches the driver.
+    """
+    pending = None
+    if table_exists(spark, f"{out_dir}/{LOADS}"):
+        pending = spark.read.parquet(f"{out_dir}/{LOADS}").select("load_id").distinct()
+        if table_exists(spark, f"{out_dir}/{INCLUDED}"):
+            pending = pending.join(spark.read.parquet(f"{out_dir}/{INCLUDED}"), "load_id", "left_anti")
+        pending = checkpointed(pending)
+    days = set()
+    if current_version(spark, f"{out_dir}/{daily.FEATURES}") is None:
+        days = None
+    elif pending is not None:
+        for table in ("water_readings", "rainfall"):
+            if table_exists(spark, f"{out_dir}/{table}"):
+                rows = spark.read.parquet(f"{out_dir}/{table}").join(pending, "load_id", "left_semi")
+                days |= {r.day for r in rows.select(utc_day("timestamp").alias("day")).distinct().collect()}
+    daily.refresh_daily_tables(spark, source_dir, out_dir, days if days is None else sorted(days))
+    if pending is not None:
+        pending.coalesce(1).write.mode("append").parquet(f"{out_dir}/{INCLUDED}")
 
 
 def daily_record(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
@@ -48,12 +67,9 @@ def ingest_rebuild_job(spark: SparkSession, source_dir: str, out_dir: str, arriv
     well_changes_job(spark, source_dir, out_dir)
     arrival = F.current_timestamp() if arrived_at is None else arrived_at
     lines = {t: read_table(spark, source_dir, t).withColumn("arrived_at", arrival) for t in ("reading_uploads", "rainfall_uploads")}
-    results = [
-        ingest_readings(lines["reading_uploads"], dimension(spark, source_dir, out_dir, "wells"), out_dir),
-        ingest_rainfall(lines["rainfall_uploads"], dimension(spark, source_dir, out_dir, "regions"), out_dir),
-    ]
-    first = current_version(spark, f"{out_dir}/{daily.FEATURES}") is None
-    daily.refresh_daily_tables(spark, source_dir, out_dir, None if first else touched_days(*results))
+    ingest_readings(lines["reading_uploads"], dimension(spark, source_dir, out_dir, "wells"), out_dir)
+    ingest_rainfall(lines["rainfall_uploads"], dimension(spark, source_dir, out_dir, "regions"), out_dir)
+    bring_up_to_date(spark, source_dir, out_dir)
     return daily_record(spark, source_dir, out_dir)
 
 
