@@ -121,6 +121,27 @@ def test_full_run_refuses_while_running(spark, sf_dir):
         orchestration.full_run(spark, sf_dir, out, D2)
 
 
+def test_one_of_two_starts_runs_and_a_killed_run_frees_the_warehouse(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
+    out, short = new_work_dir(spark, "test-lock"), dt.timedelta(seconds=8)
+
+    def start(run_id):
+        try:
+            with orchestration.run_lock(spark, out, run_id, short):
+                orchestration.time.sleep(12)  # longer than a claim lasts without renewal
+                holder = orchestration.lock_holder(spark, out, short)
+                # No end is recorded, as after a kill.
+                return holder == run_id
+        except RuntimeError:
+            return None
+
+    with ThreadPoolExecutor(2) as pool:
+        assert sorted(map(str, pool.map(start, ["one", "two"]))) == ["None", "True"]
+    orchestration.time.sleep(8)
+    assert orchestration.lock_holder(spark, out, short) is None
+
+
 def test_approx_reporting_wells_within_five_percent(spark, sf_dir, duck):
     exact = duck.sql("""
         SELECT region_id, date_trunc('month', CAST(timezone('UTC', "timestamp") AS DATE))::DATE AS month,

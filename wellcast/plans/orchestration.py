@@ -2,17 +2,24 @@
 
 Stages hand off through the tables they write in one warehouse folder. The
 run stops at the first failing stage; later stages are recorded as
-'skipped'. A run lock in the warehouse refuses a second run while one is in
-progress, and the final state and finish time of every run are always
-recorded, also when a stage fails.
+'skipped'. The final state and finish time of every run are always recorded,
+also when a stage fails.
+
+One run at a time works on a warehouse. A run claims it with a row in the run
+log, waits until a claim made at the same time must be visible too, and goes on
+only if its claim is the oldest. While it works it renews the claim; a killed
+run stops doing so, and its claim expires.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import threading
+import time
 import traceback
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +40,10 @@ from wellcast.sinks.tables import table_exists
 
 RUN_LOG = "_run_log"
 STAGES = ["daily_summary", "train", "promote", "forecast"]
+OPEN_STATES = ("running", "renewed")
+IN_PROGRESS = "a run is already in progress in this warehouse"
+EXPIRY = dt.timedelta(minutes=20)
+SETTLE_SECONDS = 2.0
 RUN_RECORD_SCHEMA = (
     "ordinal int, stage string, status string, started_at timestamp, finished_at timestamp"
 )
@@ -44,20 +55,57 @@ def _now() -> dt.datetime:
 
 def _log_state(spark: SparkSession, out_dir: str, run_id: str, state: str, detail: str = "") -> None:
     row = [(run_id, state, detail, _now())]
-    spark.createDataFrame(row, "run_id string, state string, detail string, at timestamp").coalesce(
-        1
-    ).write.mode("append").parquet(f"{out_dir}/{RUN_LOG}")
+    # Each entry has a folder of its own, as two writers can't append to one folder at the same time.
+    entry = f"{out_dir}/{RUN_LOG}/entry={uuid.uuid4().hex}"
+    spark.createDataFrame(row, "run_id string, state string, detail string, at timestamp").coalesce(1).write.parquet(entry)
 
 
-def run_in_progress(spark: SparkSession, out_dir: str, besides: str = "") -> bool:
-    """Whether a run other than ``besides`` has started and not ended."""
+def lock_holder(spark: SparkSession, out_dir: str, expiry: dt.timedelta = EXPIRY) -> str | None:
+    """The run with the oldest claim that has neither ended nor expired, or None."""
     path = f"{out_dir}/{RUN_LOG}"
     if not table_exists(spark, path):
-        return False
-    log = spark.read.parquet(path)
-    started = log.where((F.col("state") == "running") & (F.col("run_id") != besides)).select("run_id")
-    ended = log.where(F.col("state") != "running").select("run_id")
-    return not started.join(ended, "run_id", "left_anti").isEmpty()
+        return None
+    claims = spark.read.parquet(path).groupBy("run_id").agg(
+        F.min("at").alias("claimed_at"), F.max("at").alias("renewed_at"), F.bool_or(~F.col("state").isin(*OPEN_STATES)).alias("ended")
+    )
+    live = claims.where(~F.col("ended") & (F.col("renewed_at") > F.lit(_now() - expiry)))
+    oldest = live.orderBy("claimed_at", "run_id").first()
+    return oldest.run_id if oldest else None
+
+
+def run_in_progress(spark: SparkSession, out_dir: str) -> bool:
+    """Whether a run holds the warehouse."""
+    return lock_holder(spark, out_dir) is not None
+
+
+@contextmanager
+def run_lock(spark: SparkSession, out_dir: str, run_id: str, expiry: dt.timedelta = EXPIRY, settle: float = SETTLE_SECONDS) -> Iterator[None]:
+    """Hold the warehouse for ``run_id``, or raise if another run does.
+
+    ``settle`` must exceed the time in which a written claim becomes visible to
+    others, clock differences included. The caller records the end of the run;
+    a refused run is recorded here.
+    """
+    if lock_holder(spark, out_dir, expiry):
+        raise RuntimeError(IN_PROGRESS)
+    _log_state(spark, out_dir, run_id, "running")
+    time.sleep(settle)
+    if lock_holder(spark, out_dir, expiry) != run_id:
+        _log_state(spark, out_dir, run_id, "refused", IN_PROGRESS)
+        raise RuntimeError(IN_PROGRESS)
+    done = threading.Event()
+
+    def renew() -> None:
+        while not done.wait(expiry.total_seconds() / 4):
+            _log_state(spark, out_dir, run_id, "renewed")
+
+    keeper = threading.Thread(target=renew, daemon=True)
+    keeper.start()
+    try:
+        yield
+    finally:
+        done.set()
+        keeper.join()
 
 
 def run_history(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -67,7 +115,7 @@ def run_history(spark: SparkSession, out_dir: str) -> DataFrame:
     """
     log = spark.read.parquet(f"{out_dir}/{RUN_LOG}")
     started = log.where(F.col("state") == "running").select("run_id", F.col("at").alias("started_at"))
-    ended = log.where(F.col("state") != "running").select(
+    ended = log.where(~F.col("state").isin(*OPEN_STATES)).select(
         "run_id", F.col("at").alias("finished_at"), F.col("state").alias("final_state"), "detail"
     )
     return started.join(ended, "run_id", "left").select(
@@ -78,11 +126,12 @@ def run_history(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def full_run(spark: SparkSession, source_dir: str, out_dir: str, day) -> DataFrame:
     """Run the four stages for day D and return one record per stage."""
-    if run_in_progress(spark, out_dir):
-        raise RuntimeError("a run is already in progress in this warehouse")
     run_id = uuid.uuid4().hex
-    _log_state(spark, out_dir, run_id, "running")
+    with run_lock(spark, out_dir, run_id):
+        return _run_stages(spark, source_dir, out_dir, day, run_id)
+
 
+def _run_stages(spark: SparkSession, source_dir: str, out_dir: str, day, run_id: str) -> DataFrame:
     stages: list[tuple[str, Callable[[], object]]] = [
         ("daily_summary", lambda: daily.daily_summary_job(spark, source_dir, out_dir, day).count()),
         ("train", lambda: training_job(spark, daily.read_features(spark, out_dir), out_dir).count()),
@@ -93,10 +142,6 @@ def full_run(spark: SparkSession, source_dir: str, out_dir: str, day) -> DataFra
     failed = False
     final_state, detail = "failed", "stopped before its end"
     try:
-        # Of two runs that start together, at least the later one sees the other here.
-        if run_in_progress(spark, out_dir, besides=run_id):
-            detail = "another run was in progress"
-            raise RuntimeError(detail)
         init_warehouse(spark, source_dir, out_dir)
         for ordinal, (name, stage) in enumerate(stages, start=1):
             if failed:
