@@ -9,6 +9,7 @@ import re
 import pytest
 
 from wellcast.operators import aggregates, features, ingest, lookups
+from wellcast.plans import ingest as ingest_jobs
 from wellcast.sources import tables
 
 
@@ -61,7 +62,7 @@ def test_daily_groundwater_groups_by_well_first(spark, sf_dir, capsys):
 
 
 def test_error_sample_limits_before_the_shuffle(spark, sf_dir, capsys):
-    plan = _plan(ingest.run_ingest_error_sample(spark, sf_dir), capsys)
+    plan = _plan(ingest_jobs.run_ingest_error_sample(spark, sf_dir), capsys)
     assert "WindowGroupLimit" in plan
 
 
