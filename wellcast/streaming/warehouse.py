@@ -57,15 +57,14 @@ def start_warehouse_ingest(
 def uploaded_region_days(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
     """Region-days with uploaded lines: how many there are, and statistics over all measurements of the day."""
     keys = ["region_id", "date"]
-    new, measured = [], {}
+    lines, measured = spark.createDataFrame([], "region_id string, date date, kind string"), {}
     for table, name, columns, clean in (
         ("water_readings", "new_readings", ["reading_id", "well_id", "region_id", "timestamp", "water_level", "source"], clean_water_readings),
         ("rainfall", "new_rain", ["rain_id", "region_id", "timestamp", "amount_mm", "source"], clean_rainfall),
     ):
         measured[table] = clean(measurements(spark, source_dir, out_dir, table, lambda rows, columns=columns: rows.select(*columns)))
         if table_exists(spark, f"{out_dir}/{table}"):
-            new.append(read_loaded(spark, out_dir, table).select("region_id", utc_day("timestamp").alias("date"), F.lit(name).alias("kind")))
-    lines = new[0] if len(new) == 1 else new[0].union(new[1])
+            lines = lines.union(read_loaded(spark, out_dir, table).select("region_id", utc_day("timestamp").alias("date"), F.lit(name).alias("kind")))
     counts = lines.groupBy(*keys).agg(*[F.count_if(F.col("kind") == name).alias(name) for name in ("new_readings", "new_rain")])
     levels = measured["water_readings"].join(counts.select(*keys), keys, "left_semi").groupBy(*keys, "well_id").agg(
         F.sum(nan_to_null("water_level")).alias("sum"), F.count(nan_to_null("water_level")).alias("n")
