@@ -7,14 +7,18 @@ import datetime as dt
 import pytest
 
 from frames import assert_same_rows, duck_connection
-from wellcast.operators import cleaning, monitoring
+from wellcast.operators import cleaning, monitoring, sensors
 from wellcast.plans import maintenance
+from wellcast.plans import sensors as sensor_jobs
 from wellcast.sinks.tables import read_current
 
 CASES = [
     (monitoring.run_critical_level_episodes, monitoring.CRITICAL_LEVEL_EPISODES_SQL),
     (monitoring.run_forecast_accuracy, monitoring.FORECAST_ACCURACY_SQL),
     (monitoring.run_pipeline_status, monitoring.PIPELINE_STATUS_SQL),
+    (monitoring.run_critical_level_warnings, monitoring.CRITICAL_LEVEL_WARNINGS_SQL),
+    (sensor_jobs.run_sensor_fault_job, sensors.SENSOR_FAULTS_SQL),
+    (sensors.run_well_outages, sensors.WELL_OUTAGES_SQL),
     (maintenance.run_redelivery_job, cleaning.COLLAPSE_REDELIVERIES_SQL),
 ]
 

@@ -229,11 +229,10 @@ def _test_part(features: DataFrame) -> DataFrame:
     return chrono_split(features, min_rows=0).where(F.col("part") == "test")
 
 
-def regression_metrics(scored: DataFrame, features: DataFrame) -> DataFrame:
-    """MAE and RMSE per region over the test part of all its feature rows."""
-    test = _test_part(features).select("region_id", "date")
+def regression_metrics(features: DataFrame, models: DataFrame) -> DataFrame:
+    """MAE and RMSE of current models per region over the test part of all its feature rows."""
     err = F.col("actual") - F.col("prediction")
-    return scored.join(test, ["region_id", "date"]).groupBy("region_id").agg(
+    return score_models(_test_part(features), models).groupBy("region_id").agg(
         F.count(F.lit(1)).alias("n"),
         round_half_even(F.avg(F.abs(err)), 4).alias("mae"),
         round_half_even(F.sqrt(F.avg(err * err)), 4).alias("rmse"),
@@ -425,8 +424,7 @@ def run_score_registry_models(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def run_regression_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    feats = load_features(spark, source_dir)
-    return regression_metrics(score_models(feats, _models(spark, source_dir)), feats)
+    return regression_metrics(load_features(spark, source_dir), _models(spark, source_dir))
 
 
 def run_evaluate_models(spark: SparkSession, source_dir: str) -> DataFrame:
