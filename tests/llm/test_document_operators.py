@@ -136,10 +136,10 @@ def test_benchmark_items_are_found_within_the_edit_budget(spark, odd, empty):
     words = prose(6, 12)
     item = " ".join(words)
     edited = item.replace(words[5], words[5][:-1] + "x").upper()
-    docs = spark.createDataFrame([(1, f"before {item} after"), (2, f"before\n{edited}"), (3, " ".join(words[:6])), (4, None)], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, f"before {item} after"), (2, f"before\n{edited}"), (3, " ".join(words[:6])), (4, None), (5, "beforehand")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, item), (8, item), (9, None), (10, ""), (11, "before")], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.distance for r in decontamination.find_items(docs, benchmark).collect()}
-    assert got == {(1, 7): 0, (1, 8): 0, (2, 7): 1, (2, 8): 1}
+    assert got == {(1, 7): 0, (1, 8): 0, (1, 11): 0, (2, 7): 1, (2, 8): 1, (2, 11): 0}
     assert decontamination.find_items(odd, benchmark).count() == 0
     assert decontamination.find_items(docs, benchmark.limit(0)).count() == 0
     assert decontamination.find_items(empty, benchmark).count() == 0

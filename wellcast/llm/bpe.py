@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellcast.llm.common import read
-from wellcast.llm.pieces import PieceCache
+from wellcast.llm.pieces import PieceCache, Remembered
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -47,7 +47,9 @@ class MergeTransducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.token = {rank: token for token, rank in ranks.items()}
-        self.beginnings = {token[:i] for token in ranks for i in range(1, len(token))}
+        # By bytes: twice the rank, plus one if a longer token begins so; -1 for a mere beginning.
+        beginnings = {token[:i] for token in ranks for i in range(1, len(token))}
+        self.known = dict.fromkeys(beginnings, -1) | {token: rank << 1 | (token in beginnings) for token, rank in ranks.items()}
         self.pairs: dict[tuple[int, int], bool] = {}
         self.edges: dict[int, tuple[list[int], list[int]] | None] = {}
         self.reset()
@@ -107,27 +109,32 @@ class MergeTransducer:
             else:
                 j += 1
 
+    def bearing(self, certain: int, open_bytes: bytes) -> int:
+        """The last certain token, or -1 where none of its parts could merge with what is open, so that such states are one."""
+        if certain < 0 or not open_bytes:
+            return certain
+        for part in self.edge_parts(certain)[1]:
+            if self.token[part] + open_bytes[:1] in self.known:
+                return certain
+        return -1
+
     def compile(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The next state and the tokens that become certain; remembered in ``moves``."""
         certain, open_bytes, ends = self.states[state]
         text = open_bytes + bytes([byte])
         n = len(text)
         # Exactly one token that ends here fits the encoding of what precedes it.
-        token = self.ranks.get(text)
-        if token is not None and self.follows(certain, token):
-            last = 0, token
-        else:
-            for start, (_, before) in ends.items():
-                token = self.ranks.get(text[start:])
-                if token is not None and self.follows(before, token):
-                    last = start, token
-                    break
-        ends = {**ends, n: last}
         # Later tokens start here or where a longer token has begun; what all of them build on is certain.
-        heads = {at for at in ends if text[at:] in self.beginnings}
-        heads.add(n)
-        if text in self.beginnings:
-            heads.add(0)
+        heads, last = {n}, None
+        for start, (_, before) in {0: (0, certain), **ends}.items():
+            known = self.known.get(text[start:])
+            if known is None:
+                continue
+            if known & 1:
+                heads.add(start)
+            if last is None and known >= 0 and self.follows(before, known >> 1):
+                last = start, known >> 1
+        ends = {**ends, n: last}
         alive = []
         while len(heads) > 1:
             at = max(heads)
@@ -139,7 +146,7 @@ class MergeTransducer:
         while at:
             at, token = ends[at]
             out.append(token)
-        key = (out[0] if out else certain, text[cut:])
+        key = (self.bearing(out[0] if out else certain, text[cut:]), text[cut:])
         if key not in self.number:
             self.number[key] = len(self.states)
             self.states.append((*key, {at - cut: (ends[at][0] - cut, ends[at][1]) for at in alive}))
@@ -173,13 +180,12 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.transducer = MergeTransducer(ranks)
         self.split = regex.compile(pattern).findall
+        # A word recurs with different punctuation, so matches are remembered as well as pieces.
+        self.matches = Remembered(lambda match: array("I", self.transducer.encode(match.encode("utf-8", "replace"))).tobytes())
         self.cache = PieceCache(self._encode)
 
     def _encode(self, text: str) -> bytes:
-        ids = array("I")
-        for match in self.split(text):
-            ids.extend(self.transducer.encode(match.encode("utf-8", "replace")))
-        return ids.tobytes()
+        return b"".join(map(self.matches.__getitem__, self.split(text)))
 
     def ids(self, text: str | None) -> bytes:
         return self.cache.text(text)

@@ -33,7 +33,9 @@ class Item:
     """One benchmark text with the bit masks of its characters."""
 
     def __init__(self, text: str, error_rate: float = ERROR_RATE):
-        self.text, self.length, self.budget = text, len(text), int(len(text) * error_rate)
+        self.text, self.length = text, len(text)
+        self.short = self.length < MIN_CHARACTERS
+        self.budget = 0 if self.short else int(self.length * error_rate)
         self.masks: dict[str, int] = {}
         for i, c in enumerate(text):
             self.masks[c] = self.masks.get(c, 0) | 1 << i
@@ -86,6 +88,8 @@ class ItemFinder:
                     continue
                 item = self.items[number][0]
                 start = end + 1 - size - offset
+                if item.short and (text[max(0, start - 1) : start].isalnum() or text[end + 1 : end + 2].isalnum()):
+                    continue
                 # A window verified for a nearby hit has covered this one.
                 seen = checked.setdefault(number, [])
                 if seen and start - seen[-1] <= item.budget and start >= seen[-1] - item.budget:
@@ -100,14 +104,14 @@ class ItemFinder:
         return best
 
 
-def item_blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
-    """Item ids by normalised text, sent to the tasks in blocks of about ``BLOCK_CHARACTERS``."""
-    items = benchmark.select("item_id", "text").filter(F.length("text") >= MIN_CHARACTERS).distinct()
+def item_blocks(benchmark: DataFrame, shortest: int = 1) -> Iterator[Broadcast]:
+    """Ids by normalised text of the items from ``shortest`` characters on, sent to the tasks in blocks of about ``BLOCK_CHARACTERS``."""
+    items = benchmark.select("item_id", "text").filter(F.length("text") >= shortest).distinct()
     blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARACTERS
     for number in range(blocks):
         texts: dict[str, list] = {}
         for row in items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == number).collect():
-            if len(text := normalise(row["text"])) >= MIN_CHARACTERS:
+            if len(text := normalise(row["text"])) >= shortest:
                 texts.setdefault(text, []).append(row["item_id"])
         yield benchmark.sparkSession.sparkContext.broadcast(texts)
 
@@ -116,8 +120,8 @@ def find_items(documents: DataFrame, benchmark: DataFrame, error_rate: float = E
     """(doc_id, item_id, distance) of every benchmark item in every whole text.
 
     Case and white space don't count. Items of fewer than ``MIN_CHARACTERS``
-    characters, null and empty ones prove no leak and match nothing; repeated
-    items give one row each. Each block of items takes one pass over the
+    characters are found without edits and as whole words only; null and empty
+    ones match nothing. Repeated items give one row each. Each block of items takes one pass over the
     documents, so the benchmark's size has no limit.
     """
     doc_kind, item_kind = documents.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
@@ -142,7 +146,11 @@ def find_items(documents: DataFrame, benchmark: DataFrame, error_rate: float = E
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item."""
+    """``docs`` without the documents that contain a benchmark item.
+
+    Items of fewer than ``MIN_CHARACTERS`` characters, such as a common word,
+    occur in clean documents too and prove no leak.
+    """
 
     def clean_of(shared: Broadcast):
         def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -152,7 +160,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
         return run
 
-    for block in item_blocks(read(spark, source_dir, "benchmark")):
+    for block in item_blocks(read(spark, source_dir, "benchmark"), MIN_CHARACTERS):
         docs = docs.filter(F.pandas_udf(clean_of(block), "boolean")("text"))
     return docs
 

@@ -11,31 +11,47 @@ import re
 from collections.abc import Callable
 
 _CUT = re.compile(r" (?<=\S )(?=\S)")
-MAX_PIECES = 400_000
+MAX_PIECES = 200_000
+LONGEST = 64
 
 
-class PieceCache(dict):
-    """Token ids, as little-endian unsigned 32-bit integers, by piece.
+class Remembered(dict):
+    """Results of ``encode`` by text; what was used lately stays.
 
-    ``encode`` gets a piece with its leading blank. A full cache starts anew,
-    which bounds its memory and changes no result.
+    A full memory becomes the older one, from which texts still in use are taken
+    over. That bounds it to twice ``most`` texts and changes no result.
     """
 
     def __init__(self, encode: Callable[[str], bytes], most: int = MAX_PIECES):
         super().__init__()
         self.encode, self.most = encode, most
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, text: str) -> bytes:
+        found = self.older.get(text)
+        if found is None:
+            found = self.encode(text)
+        if len(text) < LONGEST:
+            if len(self) >= self.most:
+                self.older = dict(self)
+                self.clear()
+            self[text] = found
+        return found
+
+
+class PieceCache(Remembered):
+    """Token ids, as little-endian unsigned 32-bit integers, by piece.
+
+    ``encode`` gets a piece with its leading blank.
+    """
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        ids = self.encode(" " + piece)
-        if len(piece) < 64:
-            self[piece] = ids
-        return ids
+    def __init__(self, encode: Callable[[str], bytes], most: int = MAX_PIECES):
+        super().__init__(lambda piece: encode(" " + piece), most)
+        self.encode_start = encode
 
     def text(self, text: str | None) -> bytes:
         """Ids of a whole text; null and empty texts have none."""
         if not text:
             return b""
         first, *rest = _CUT.split(text)
-        return self.encode(first) + b"".join(map(self.__getitem__, rest))
+        return self.encode_start(first) + b"".join(map(self.__getitem__, rest))
