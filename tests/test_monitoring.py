@@ -51,3 +51,21 @@ def test_repeated_deliveries_are_written_once(spark, tmp_path):
     assert sorted((r.reading_id, r.deliveries, r.last_loaded_at) for r in got) == [(2, 3, at[2]), (4, 1, at[1])]
     removed = read_current(spark, f"{tmp_path}/{maintenance.REMOVED}").collect()
     assert sorted((r.reading_id, r.kept_reading_id) for r in removed) == [(1, 2), (3, 2)]
+
+
+def test_readings_are_shuffled_once_for_both_tables(spark, sf_dir, tmp_path):
+    marked = cleaning.mark_redeliveries(spark.read.parquet(f"{sf_dir}/water_readings.parquet"))
+    assert marked._jdf.queryExecution().optimizedPlan().toString().count("Join") == 0
+    assert marked._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    marked.write.parquet(str(tmp_path / "marked"))
+    stored = spark.read.parquet(str(tmp_path / "marked"))
+    for table in (cleaning.collapse_redeliveries(stored), cleaning.removed_redeliveries(stored)):
+        assert "Exchange" not in table._jdf.queryExecution().executedPlan().toString()
+
+
+def test_negative_zero_is_the_level_zero(spark):
+    at = dt.datetime(2024, 1, 1)
+    rows = [(1, "w", "r", at, -0.0, "x", at), (2, "w", "r", at, 0.0, "x", at)]
+    readings = spark.createDataFrame(rows, "reading_id long, well_id string, region_id string, timestamp timestamp, water_level double, source string, loaded_at timestamp")
+    (got,) = cleaning.collapse_redeliveries(cleaning.mark_redeliveries(readings)).collect()
+    assert (got.reading_id, str(got.water_level), got.deliveries) == (1, "0.0", 2)

@@ -44,10 +44,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def write_version(spark: SparkSession, df: DataFrame, root: str, version: str | None = None) -> str:
-    """Write ``df`` as a new version of the table at ``root`` and make it current."""
+def write_version(spark: SparkSession, df: DataFrame, root: str, version: str | None = None, rebalance: bool = True) -> str:
+    """Write ``df`` as a new version of the table at ``root`` and make it current.
+
+    Rows are shuffled into files of a good size first; a large table whose
+    tasks already hold enough rows is spared that with ``rebalance=False``.
+    """
     version = version or new_version()
-    df.hint("rebalance").write.mode("errorifexists").parquet(f"{root}/v={version}")
+    (df.hint("rebalance") if rebalance else df).write.mode("errorifexists").parquet(f"{root}/v={version}")
     log = spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc))], "version string, written_at timestamp")
     log.coalesce(1).write.mode("append").parquet(f"{root}/{VERSION_LOG}")
     return version
