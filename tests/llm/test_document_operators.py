@@ -6,6 +6,7 @@ import base64
 import os
 import random
 import string
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -55,6 +56,19 @@ def test_transducer_encodes_like_the_library(ranks):
         assert np.frombuffer(encoder.ids(text), np.uint32).tolist() == library.encode_ordinary(text or "")
 
 
+def test_states_of_the_transducer_are_small(ranks):
+    transducer = bpe.MergeTransducer(ranks)
+    words = [word.encode() for word in prose(9, 4000)]
+    tracemalloc.start()
+    for word in words:
+        transducer.encode(word)
+    transducer.pairs.clear()
+    transducer.edges.clear()
+    used, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert used / len(transducer.states) < 600
+
+
 def test_bpe_round_trip(odd, empty, ranks):
     decoded = bpe.decode(bpe.encode(odd, ranks), ranks)
     assert sorted((r.doc_id or -1, r.text) for r in decoded.collect()) == sorted((r.doc_id or -1, r.text or "") for r in odd.collect())

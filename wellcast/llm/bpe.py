@@ -29,6 +29,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 MAX_STATES = 300_000
 MAX_PAIRS = 300_000
 DECODE_STEP = 1 << 16
+BATCH = 500
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -55,9 +56,11 @@ class MergeTransducer:
         self.reset()
 
     def reset(self) -> None:
-        # A state is (last certain token or -1, open bytes, {end: (start, token)} of the open bytes).
-        self.states: list[tuple[int, bytes, dict[int, tuple[int, int]]]] = [(-1, b"", {})]
-        self.number = {(-1, b""): 0}
+        # A state is (last certain token or -1, open bytes). Its tokens (end, start, token) of the
+        # open bytes are packed as integers, as hundreds of thousands of states are kept.
+        self.states: list[tuple[int, bytes]] = [(-1, b"")]
+        self.packed = [b""]
+        self.number = {self.states[0]: 0}
         self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
 
     def merge(self, piece: bytes, down_to: int = 1) -> list[int]:
@@ -118,9 +121,14 @@ class MergeTransducer:
                 return certain
         return -1
 
+    def ends(self, state: int) -> dict[int, tuple[int, int]]:
+        """{end: (start, token)} of the state's open bytes."""
+        flat = iter(array("i", self.packed[state]))
+        return {end: (start, token) for end, start, token in zip(flat, flat, flat, strict=True)}
+
     def compile(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The next state and the tokens that become certain; remembered in ``moves``."""
-        certain, open_bytes, ends = self.states[state]
+        (certain, open_bytes), ends = self.states[state], self.ends(state)
         text = open_bytes + bytes([byte])
         n = len(text)
         # Exactly one token that ends here fits the encoding of what precedes it.
@@ -149,7 +157,8 @@ class MergeTransducer:
         key = (self.bearing(out[0] if out else certain, text[cut:]), text[cut:])
         if key not in self.number:
             self.number[key] = len(self.states)
-            self.states.append((*key, {at - cut: (ends[at][0] - cut, ends[at][1]) for at in alive}))
+            self.states.append(key)
+            self.packed.append(array("i", [x for at in alive for x in (at - cut, ends[at][0] - cut, ends[at][1])]).tobytes())
         self.moves[state << 8 | byte] = move = (self.number[key], tuple(reversed(out)))
         return move
 
@@ -166,8 +175,7 @@ class MergeTransducer:
         for byte in piece:
             state, certain = self.moves.get(state << 8 | byte) or self.compile(state, byte)
             out += certain
-        _, rest, ends = self.states[state]
-        tail, at = [], len(rest)
+        ends, at, tail = self.ends(state), len(self.states[state][1]), []
         while at:
             at, token = ends[at]
             tail.append(token)
@@ -204,8 +212,8 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             _encoders[name] = Encoder(shared.value)
         encoder = _encoders[name]
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                rows = batch.slice(at, 500)
+            for at in range(0, len(batch), BATCH):
+                rows = batch.slice(at, BATCH)
                 ids = [encoder.ids(t.as_py()) for t in rows["text"]]
                 offsets = np.cumsum([0, *map(len, ids)], dtype=np.int64) // 4
                 flat = pa.array(np.frombuffer(b"".join(ids), np.int32))
@@ -232,12 +240,13 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         for token, rank in shared.value.items():
             table[rank] = token
         for batch in batches:
-            texts = []
-            for ids in batch["ids"]:
-                numbers = np.asarray(ids.values) if ids.is_valid else np.zeros(0, np.int32)
-                steps = (b"".join(map(table.__getitem__, numbers[i : i + DECODE_STEP].tolist())) for i in range(0, len(numbers), DECODE_STEP))
-                texts.append("".join(decode_stream(steps)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            for at in range(0, len(batch), BATCH):
+                rows, texts = batch.slice(at, BATCH), []
+                for ids in rows["ids"]:
+                    numbers = np.asarray(ids.values) if ids.is_valid else np.zeros(0, np.int32)
+                    steps = (b"".join(map(table.__getitem__, numbers[i : i + DECODE_STEP].tolist())) for i in range(0, len(numbers), DECODE_STEP))
+                    texts.append("".join(decode_stream(steps)))
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, ids array<int>, text string")
