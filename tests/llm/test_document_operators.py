@@ -5,16 +5,19 @@ from __future__ import annotations
 import base64
 import os
 import random
+import re
 import string
+import time
 import tracemalloc
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from wellcast.llm import bpe, decontamination, language, language_model, lines, near_duplicates, neighbours, quality, token_store, toxicity
+from wellcast.llm import bpe, common, decontamination, language, language_model, lines, near_duplicates, neighbours, quality, token_store, toxicity
 
 WORDS = "the river rose after rain and wells near town kept their level while gauges up north sent late data from old fields".split()
 LONG = " ".join(random.Random(1).choices(WORDS, k=30_000))
@@ -109,6 +112,39 @@ def test_near_duplicates_link_by_full_sets(spark, odd, empty):
     assert near_duplicates.near_duplicates(empty, 4).count() == 0
 
 
+def test_saved_tables_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled() -> set[str]:
+        return set(re.findall(r"shuffle_\d+_\d+_\d+\.data", disk.getAllFiles().mkString(" ")))
+
+    before = shuffled()
+    common.saved(spark.range(1000).repartition(3, "id"), "numbers")
+    until = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before
+
+
+def test_bands_are_shuffled_once(spark):
+    docs = spark.createDataFrame([(1, "a line of some length\nanother one"), (2, "a line of some length!")], "doc_id long, text string")
+    plan = lines.meeting_lines(lines.signatures(docs))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 1 and "Join" not in plan
+
+
+def test_vectorised_similarity_equals_sets():
+    draw = random.Random(8)
+    ones = ["".join(draw.choices("abc ", k=draw.randint(1, 90))) for _ in range(1500)]
+    others = [one[: len(one) - draw.randint(0, 9)] + "".join(draw.choices("abc ", k=draw.randint(1, 9))) for one in ones]
+
+    def shingles(line: str) -> set[str]:
+        return {line[i : i + lines.SHINGLE] for i in range(max(1, len(line) - lines.SHINGLE + 1))}
+
+    want = [10 * len(shingles(a) & shingles(b)) >= 8 * len(shingles(a) | shingles(b)) for a, b in zip(ones, others, strict=True)]
+    assert lines.similar(pd.DataFrame({"line_a": ones, "line_b": others})).tolist() == want
+    assert 100 < sum(want) < 1400
+
+
 def test_short_similar_lines_meet_in_a_band():
     draw = random.Random(6)
     for size, changed in ((14, 1), (22, 2), (40, 4)):

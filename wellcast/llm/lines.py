@@ -9,12 +9,13 @@ has not linked. Similar lines form components, of which the first line stays.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellcast.llm.common import read, saved
@@ -27,6 +28,7 @@ ROWS = 4
 CHUNK = 1 << 17
 LEFT_BLOCK, RIGHT_BLOCK = 1 << 16, 1 << 18  # characters
 PAIRS = 1 << 18
+LEAST_SLICE = 500_000
 
 _KEYS = np.random.default_rng(11).integers(0, 2**64, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 
@@ -120,19 +122,10 @@ def texts_at(documents: DataFrame, places: DataFrame) -> DataFrame:
     return texts.mapInPandas(run, "key long, line string").dropDuplicates(["key"])
 
 
-def similar(pairs: pd.DataFrame) -> list[bool]:
-    """Whether the shingle sets of ``line_a`` and ``line_b`` have a Jaccard similarity of 0.8 or more."""
-    sets = {line: np.unique(shingle_hashes([line])[0]) for line in {*pairs["line_a"], *pairs["line_b"]}}
-    out = []
-    for one, other in zip(pairs["line_a"], pairs["line_b"], strict=True):
-        a, b = sets[one], sets[other]
-        if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
-            out.append(False)
-            continue
-        both = np.sort(np.concatenate([a, b]))
-        common = np.count_nonzero(both[1:] == both[:-1])
-        out.append(bool(common >= SIMILARITY * (len(both) - common)))
-    return out
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order; for these integers sorting is much faster than the hashing of ``np.unique``."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=values[:1] - 1) != 0]
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -148,6 +141,40 @@ def pieces(sizes: np.ndarray) -> Iterator[slice]:
         yield from map(slice, [0, *cuts], [*cuts, len(sizes)])
 
 
+def alike(entries: np.ndarray, token: np.ndarray, starts: np.ndarray, sizes: np.ndarray, m: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the shingle sets of lines ``a`` and ``b`` have a Jaccard similarity of 0.8 or more.
+
+    ``entries`` are the sorted values line * m + token of all sets, with every
+    ``token`` below m; a line's set has ``sizes`` of them from ``starts`` on.
+    """
+    out = np.zeros(len(a), bool)
+    fits = np.flatnonzero(np.minimum(sizes[a], sizes[b]) >= SIMILARITY * np.maximum(sizes[a], sizes[b]))
+    for piece in pieces(sizes[a[fits]]):
+        at = fits[piece]
+        one, other = a[at], b[at]
+        which, place = ranges(starts[one], sizes[one])
+        wanted = other[which] * m + token[place]
+        hit = entries[np.minimum(np.searchsorted(entries, wanted), len(entries) - 1)] == wanted
+        common = np.bincount(which[hit], minlength=len(one))
+        out[at] = common >= SIMILARITY * (sizes[one] + sizes[other] - common)
+    return out
+
+
+def similar(pairs: pd.DataFrame) -> np.ndarray:
+    """Whether ``line_a`` and ``line_b`` are similar, for each row."""
+    out = [np.zeros(0, bool)]
+    # Up to 2,000 lines at a time, so that a line's number fits in 11 bits above 52 bits of a shingle's hash.
+    for at in range(0, len(pairs), 1000):
+        part = pairs.iloc[at : at + 1000]
+        number, lines = pd.factorize(np.concatenate([part["line_a"], part["line_b"]]))
+        hashes, first = shingle_hashes(list(lines))
+        owner = np.repeat(np.arange(len(lines)), np.diff(first, append=len(hashes)))
+        entries = distinct(owner << 52 | (hashes >> np.uint64(12)).astype(np.int64))
+        sizes = np.bincount(entries >> 52, minlength=len(lines))
+        out.append(alike(entries, entries & (1 << 52) - 1, np.cumsum(sizes) - sizes, sizes, 1 << 52, number[: len(part)], number[len(part) :]))
+    return np.concatenate(out)
+
+
 def missing_links(rows: pd.DataFrame) -> pd.DataFrame:
     """(a, b) keys of similar lines of one cell whose components differ.
 
@@ -164,7 +191,7 @@ def missing_links(rows: pd.DataFrame) -> pd.DataFrame:
     values, token, counts = np.unique(hashes ^ rows["cell"].to_numpy().view(np.uint64)[owner], return_inverse=True, return_counts=True)
     rank = np.empty(len(values), np.int64)
     rank[np.argsort(counts, kind="stable")] = np.arange(len(values))
-    entries = np.unique(owner * len(values) + rank[token])
+    entries = distinct(owner * len(values) + rank[token])
     owner, token = np.divmod(entries, len(values))
     sizes = np.bincount(owner, minlength=len(rows))
     starts = np.cumsum(sizes) - sizes
@@ -184,21 +211,26 @@ def missing_links(rows: pd.DataFrame) -> pd.DataFrame:
             a, b = owner[one], owner[other]
             near = np.minimum(after[one], after[other]) >= share * (sizes[a] + sizes[b]) / 2 - 1e-6
             near &= component[a] != component[b]
-            found.append(np.unique(a[near] * len(rows) + b[near]))
-    a, b = np.divmod(np.unique(np.concatenate(found)), len(rows))
-    similar_pairs = np.zeros(len(a), bool)
-    for piece in pieces(sizes[a]):
-        one, other = a[piece], b[piece]
-        which, at = ranges(starts[one], sizes[one])
-        wanted = other[which] * len(values) + token[at]
-        hit = entries[np.minimum(np.searchsorted(entries, wanted), len(entries) - 1)] == wanted
-        common = np.bincount(which[hit], minlength=len(one))
-        similar_pairs[piece] = common >= SIMILARITY * (sizes[one] + sizes[other] - common)
+            found.append(distinct(a[near] * len(rows) + b[near]))
+    a, b = np.divmod(distinct(np.concatenate(found)), len(rows))
+    similar_pairs = alike(entries, token, starts, sizes, len(values), a, b)
     a, b, key = a[similar_pairs], b[similar_pairs], rows["key"].to_numpy()
     # One link to each component says it all.
     return pd.DataFrame({"a": key[a], "b": key[b], "part": component[b]}).drop_duplicates(["a", "part"])[["a", "b"]]
 
 
+def in_slices(rows: DataFrame, texts: DataFrame, column: str, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The links that ``find`` returns for all ``rows``, a slice of them after the other.
+
+    ``find`` joins the rows to their texts, and a text recurs in many rows. A
+    slice has about half as many rows as there are texts, so that its shuffle
+    files, which go before the next one, take less disk than the texts do.
+    """
+    n = 1 + 2 * rows.count() // max(texts.count(), LEAST_SLICE)
+    slices = (rows.filter(F.pmod(F.xxhash64(column), F.lit(n)) == i) for i in range(n))
+    return reduce(DataFrame.union, [saved(find(part), "line-links") for part in slices])
+
+
 def remaining_links(met: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
     """Similar pairs (a, b) between the parts of a band that are not linked yet.
 
@@ -218,7 +250,7 @@ def remaining_links(met: DataFrame, groups: DataFrame, texts: DataFrame) -> Data
     down = "transform(sequence(0L, lefts - 1), x -> struct(x AS l, own_right AS r, false AS on_left, true AS on_right))"
     cells = F.expr(f"if(outside, concat({across}, filter({down}, x -> x.l <> own_left)), {down})")
     placed = rows.select("band", "key", "component", F.explode(cells).alias("at"))
-    placed = placed.select(F.xxhash64("band", "at.l", "at.r").alias("cell"), "at.on_left", "at.on_right", "key", "component").join(texts, "key")
+    placed = placed.select(F.xxhash64("band", "at.l", "at.r").alias("cell"), "at.on_left", "at.on_right", "key", "component")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -233,33 +265,46 @@ def remaining_links(met: DataFrame, groups: DataFrame, texts: DataFrame) -> Data
         if rest is not None:
             yield missing_links(rest)
 
-    return placed.repartition("cell").sortWithinPartitions("cell").mapInPandas(run, "a long, b long")
+    def find(part: DataFrame) -> DataFrame:
+        return part.join(texts, "key").repartition("cell").sortWithinPartitions("cell").mapInPandas(run, "a long, b long")
+
+    return in_slices(saved(placed, "line-cells"), texts, "cell", find)
+
+
+def meeting_lines(signed: DataFrame) -> DataFrame:
+    """(key, band, least, other, lines) of the lines that meet others in a band, with its two leaders and its size.
+
+    Windows find the leaders, as a join with them would shuffle the bands twice.
+    """
+    banded = signed.filter(F.col("bands").isNotNull()).dropDuplicates(["key"]).select("key", F.explode("bands").alias("band"))
+    band = Window.partitionBy("band")
+    other = F.min(F.col("key").bitwiseXOR(F.col("band"))).over(band).bitwiseXOR(F.col("band"))
+    return banded.withColumns({"least": F.min("key").over(band), "other": other, "lines": F.count("*").over(band)}).filter("lines > 1")
 
 
 def line_groups(documents: DataFrame, signed: DataFrame) -> DataFrame:
     """(id, component) keys of the lines that are similar to others, directly or by way of others."""
-    banded = signed.filter(F.col("bands").isNotNull()).dropDuplicates(["key"]).select("key", F.explode("bands").alias("band")).repartition("band")
-    other = F.min(F.col("key").bitwiseXOR(F.col("band"))).bitwiseXOR(F.col("band"))
-    leaders = banded.groupBy("band").agg(F.min("key").alias("least"), other.alias("other"), F.count("*").alias("lines")).filter("lines > 1")
-    met = saved(banded.join(leaders, "band"), "line-bands")
+    met = saved(meeting_lines(signed), "line-bands")
     led = met.select("key", F.explode(F.array("least", "other")).alias("leader")).filter("key <> leader")
     pairs = saved(led.select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     places = signed.select("key", "doc_id", "line_no").join(wanted, "key").groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("place")).select("place.*")
     texts = saved(texts_at(documents, places), "line-texts")
-    for end in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("key").alias(end), F.col("line").alias(f"line_{end}")), end)
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch.loc[similar(batch), ["a", "b"]]
 
-    links = saved(pairs.mapInPandas(run, "a long, b long"), "line-links")
+    def find(part: DataFrame) -> DataFrame:
+        for end in ("a", "b"):
+            part = part.join(texts.select(F.col("key").alias(end), F.col("line").alias(f"line_{end}")), end)
+        return part.mapInPandas(run, "a long, b long")
+
+    links = in_slices(pairs, texts, "a", find)
     linked = components(links)
     groups = texts.select("key", F.length("line").alias("size")).join(linked.withColumnRenamed("id", "key"), "key", "left")
     groups = saved(groups.select("key", "size", F.coalesce("component", "key").alias("component")), "line-parts")
     # In a band of two lines the leaders have met all.
-    more = saved(remaining_links(met.filter("lines > 2").select("band", "key"), groups, texts), "more-line-links")
+    more = remaining_links(met.filter("lines > 2").select("band", "key"), groups, texts)
     return linked if more.isEmpty() else components(links.union(more))
 
 
