@@ -231,6 +231,21 @@ def test_language_model_scores_by_other_documents(spark, odd, empty):
     assert language_model.score(empty).count() == 0
 
 
+def test_ngrams_of_one_length_are_shuffled_at_a_time(spark, monkeypatch):
+    lengths = []
+
+    def saved(df, purpose):
+        table = common.saved(df, purpose)
+        if "totals" in table.columns:
+            lengths.append({r.n for r in table.collect()})
+        return table
+
+    monkeypatch.setattr(language_model, "saved", saved)
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "b c d")], "doc_id long, text string")
+    assert language_model.score(docs).count() == 2
+    assert lengths == [{1}, {2}, {3}]
+
+
 def test_language_of_held_out_texts(spark, odd, empty):
     # Two made-up languages with their own letters.
     rows = [(i, " ".join(random.Random(i).choices(["abba", "cab", "baca"] if i % 2 else ["xyz", "zyx", "yyx"], k=20)), "ab" if i % 2 else "xy") for i in range(60)]

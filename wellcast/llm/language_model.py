@@ -2,12 +2,14 @@
 
 N-gram counts live in tables partitioned by hash. Texts are held as blocks of
 many documents; each block asks for the counts of its distinct n-grams once,
-so even the commonest n-gram is shuffled only once for each block.
+so even the commonest n-gram is shuffled only once for each block. One length of
+n-grams is counted after the other, so that only its questions are on disk.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -110,24 +112,27 @@ def score(documents: DataFrame, order: int = ORDER) -> DataFrame:
     parts = 1 + order * total // NGRAMS_PER_PARTITION
     edges = np.array([i * (2**64 // parts) for i in range(1, parts)], np.uint64)
 
-    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, row in batch.iterrows():
-                for n, grams in enumerate(_grams(row, order)[2], 1):
+    def count(n: int) -> DataFrame:
+        def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for _, row in batch.iterrows():
+                    grams = _grams(row, n)[2][-1]
                     values, counts = np.unique(grams[grams > 0], return_counts=True)
                     cuts = [0, *np.searchsorted(values, edges), len(values)]
-                    rows = [(row["block"], n, p, pack(values[a:b]), pack(counts[a:b].astype(np.uint32))) for p, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
-                    yield pd.DataFrame(rows, columns=["block", "n", "part", "ngrams", "counts"])
-
-    def add(key: tuple, asked: pd.DataFrame) -> pd.DataFrame:
-        ngrams = [unpack(x, np.uint64) for x in asked["ngrams"]]
-        values, inverse = np.unique(np.concatenate(ngrams), return_inverse=True)
-        counts = np.bincount(inverse, np.concatenate([unpack(x, np.uint32) for x in asked["counts"]]), len(values)).astype(np.int64)
-        answers = np.split(counts[inverse], np.cumsum([len(x) for x in ngrams])[:-1])
-        return pd.DataFrame({"block": asked["block"], "n": asked["n"], "part": asked["part"], "totals": [pack(x) for x in answers]})
-
-    asked = blocks.mapInPandas(ask, "block string, n int, part int, ngrams binary, counts binary")
-    answers = asked.groupBy("n", "part").applyInPandas(add, "block string, n int, part int, totals binary")
+                    rows = [(row["block"], p, pack(values[a:b]), pack(counts[a:b].astype(np.uint32))) for p, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+                    yield pd.DataFrame(rows, columns=["block", "part", "ngrams", "counts"])
+
+        def add(key: tuple, asked: pd.DataFrame) -> pd.DataFrame:
+            ngrams = [unpack(x, np.uint64) for x in asked["ngrams"]]
+            values, inverse = np.unique(np.concatenate(ngrams), return_inverse=True)
+            counts = np.bincount(inverse, np.concatenate([unpack(x, np.uint32) for x in asked["counts"]]), len(values)).astype(np.int64)
+            answers = np.split(counts[inverse], np.cumsum([len(x) for x in ngrams])[:-1])
+            return pd.DataFrame({"block": asked["block"], "n": n, "part": asked["part"], "totals": [pack(x) for x in answers]})
+
+        asked = blocks.mapInPandas(ask, "block string, part int, ngrams binary, counts binary")
+        return saved(asked.groupBy("part").applyInPandas(add, "block string, n int, part int, totals binary"), "ngram-counts")
+
+    answers = reduce(DataFrame.union, [count(n) for n in range(1, order + 1)])
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def judge(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
