@@ -154,6 +154,25 @@ def test_short_similar_lines_meet_in_a_band():
         assert (lines.band_keys(ones) == lines.band_keys(others)).any(axis=1).mean() > 0.99
 
 
+def test_unlike_lines_of_a_band_are_not_compared(spark):
+    draw = random.Random(12)
+    ones = ["".join(draw.choices("abcdefghij", k=60)) for _ in range(40)]
+    texts = [*ones, ones[0][:-4] + "----"]
+    signed = lines.signatures(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = lines.promising_lines(signed.selectExpr("key", "1L AS band"), signed)
+    assert {r.key for r in found.collect()} == {lines.line_key(texts[0]), lines.line_key(texts[-1])}
+
+
+def test_sketches_of_similar_lines_are_alike():
+    draw = random.Random(13)
+    ones = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=40)) for _ in range(20_000)]
+    others = [one[:-4] + "".join(draw.choices("0123456789", k=4)) for one in ones]
+    a, b = lines.minhashes(ones), lines.minhashes(others)
+    meet = (lines.mixed_bands(a) == lines.mixed_bands(b)).any(axis=1)
+    different = np.bitwise_count(np.bitwise_or.reduce(lines.sketches(a) ^ lines.sketches(b), axis=1))
+    assert (different[meet] > lines.MOST_DIFFERENT).mean() < 0.0005
+
+
 def test_similar_lines_in_a_crowded_band_are_linked(spark, monkeypatch):
     draw = random.Random(7)
     frame = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=86))

@@ -1,10 +1,12 @@
 """Near-duplicate lines across all documents.
 
 Lines are compared by their character shingles. MinHash values of each line
-are banded so that similar lines meet in some band with high probability. The
-lines that meet are compared exactly, first with two leaders of the band, of
-which one differs from band to band, then with all lines of the band that this
-has not linked. Similar lines form components, of which the first line stays.
+are banded so that similar lines meet in some band with high probability. In a
+large table unlike lines meet as well; most of them go by their sketches, a few
+bits of every MinHash value. The others are compared exactly, first with two
+leaders of the band, of which one differs from band to band, then with all lines
+of the band that this has not linked. Similar lines form components, of which
+the first line stays.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellcast.llm.common import read, saved
@@ -25,6 +27,9 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 10
 ROWS = 4
+SKETCH_BITS = 3  # of each MinHash value
+# Of lines with a similarity of 0.8 that meet in a band, about 4 in 100,000 differ in more values.
+MOST_DIFFERENT = 16
 CHUNK = 1 << 17
 LEFT_BLOCK, RIGHT_BLOCK = 1 << 16, 1 << 18  # characters
 PAIRS = 1 << 18
@@ -62,14 +67,13 @@ def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return mixed[inside[: len(mixed)]], np.concatenate([[0], np.cumsum(sizes - SHINGLE + 1)[:-1]])
 
 
-def band_keys(lines: list[str]) -> np.ndarray:
-    """A row of ``BANDS`` keys for each line.
+def minhashes(lines: list[str]) -> np.ndarray:
+    """A row of ``BANDS * ROWS`` MinHash values for each line.
 
-    The least products of the shingle hashes with different odd numbers serve
-    as MinHash values: each number puts the shingles in another order. A band's
-    key mixes ``ROWS`` of them.
+    They are the least products of the shingle hashes with different odd
+    numbers: each number puts the shingles in another order.
     """
-    out = np.empty((len(lines), BANDS), np.uint64)
+    out = np.empty((len(lines), BANDS * ROWS), np.uint64)
     start = 0
     while start < len(lines):
         end, size = start, 0
@@ -77,20 +81,41 @@ def band_keys(lines: list[str]) -> np.ndarray:
             size += len(lines[end])
             end += 1
         hashes, first = shingle_hashes(lines[start:end])
-        for band in range(BANDS):
-            key = np.full(end - start, band + 1, np.uint64)
-            for factor in _KEYS[band * ROWS : (band + 1) * ROWS]:
-                key = (key ^ np.minimum.reduceat(hashes * factor, first)) * np.uint64(0xD6E8FEB86659FD93)
-                key ^= key >> np.uint64(32)
-            out[start:end, band] = key
+        for i, factor in enumerate(_KEYS):
+            out[start:end, i] = np.minimum.reduceat(hashes * factor, first)
         start = end
+    return out
+
+
+def mixed_bands(values: np.ndarray) -> np.ndarray:
+    """``BANDS`` keys for each row of MinHash values; each mixes ``ROWS`` of them."""
+    out = np.empty((len(values), BANDS), np.uint64)
+    for band in range(BANDS):
+        key = np.full(len(values), band + 1, np.uint64)
+        for i in range(band * ROWS, (band + 1) * ROWS):
+            key = (key ^ values[:, i]) * np.uint64(0xD6E8FEB86659FD93)
+            key ^= key >> np.uint64(32)
+        out[:, band] = key
     return out.view(np.int64)
 
 
+def band_keys(lines: list[str]) -> np.ndarray:
+    """A row of ``BANDS`` keys for each line."""
+    return mixed_bands(minhashes(lines))
+
+
+def sketches(values: np.ndarray) -> np.ndarray:
+    """``SKETCH_BITS`` integers for each row of MinHash values; each has one bit of every value."""
+    bits = values * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SKETCH_BITS)
+    place = np.arange(values.shape[1], dtype=np.uint64)
+    planes = [((bits >> np.uint64(i) & np.uint64(1)) << place).sum(axis=1, dtype=np.uint64) for i in range(SKETCH_BITS)]
+    return np.stack(planes, axis=1).view(np.int64)
+
+
 def signatures(documents: DataFrame) -> DataFrame:
-    """(doc_id, line_no, key, bands) of all lines that are not blank.
+    """(doc_id, line_no, key, bands, sketch) of all lines that are not blank.
 
-    Only the first of equal lines that are read together has ``bands``.
+    Only the first of equal lines that are read together has ``bands`` and ``sketch``.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -101,12 +126,14 @@ def signatures(documents: DataFrame) -> DataFrame:
                 if rows:
                     ids, numbers, lines = map(list, zip(*rows, strict=True))
                     distinct = {line: at for at, line in reversed(list(enumerate(lines)))}
-                    bands = np.full(len(lines), None)
-                    bands[list(distinct.values())] = list(band_keys(list(distinct)))
-                    yield pd.DataFrame({"doc_id": ids, "line_no": numbers, "key": [line_key(x) for x in lines], "bands": bands})
+                    values = minhashes(list(distinct))
+                    bands, sketch = np.full(len(lines), None), np.full(len(lines), None)
+                    bands[list(distinct.values())] = list(mixed_bands(values))
+                    sketch[list(distinct.values())] = list(sketches(values))
+                    yield pd.DataFrame({"doc_id": ids, "line_no": numbers, "key": [line_key(x) for x in lines], "bands": bands, "sketch": sketch})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, line_no int, key long, bands array<long>")
+    return documents.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, line_no int, key long, bands array<long>, sketch array<long>")
 
 
 def texts_at(documents: DataFrame, places: DataFrame) -> DataFrame:
@@ -272,19 +299,34 @@ def remaining_links(met: DataFrame, groups: DataFrame, texts: DataFrame) -> Data
 
 
 def meeting_lines(signed: DataFrame) -> DataFrame:
-    """(key, band, least, other, lines) of the lines that meet others in a band, with its two leaders and its size.
-
-    Windows find the leaders, as a join with them would shuffle the bands twice.
-    """
+    """(key, band) of the lines that meet others in a band."""
     banded = signed.filter(F.col("bands").isNotNull()).dropDuplicates(["key"]).select("key", F.explode("bands").alias("band"))
+    # A window counts them, as a join with the counts would shuffle the bands twice.
+    return banded.withColumn("lines", F.count("*").over(Window.partitionBy("band"))).filter("lines > 1").drop("lines")
+
+
+def promising_lines(met: DataFrame, signed: DataFrame) -> DataFrame:
+    """The rows of ``met`` (key, band) whose line has another in its band with much the same sketch."""
+    names = [f"sketch_{i}" for i in range(SKETCH_BITS)]
+    sketch = signed.filter(F.col("sketch").isNotNull()).groupBy("key").agg(*(F.min(F.col("sketch")[i]).alias(name) for i, name in enumerate(names)))
+    rows = saved(met.join(sketch, "key"), "line-sketches")
+    others = rows.select(*(F.col(name).alias(f"other_{name}") for name in rows.columns))
+    different = reduce(Column.bitwiseOR, [F.col(name).bitwiseXOR(F.col(f"other_{name}")) for name in names])
+    alike = (F.col("band") == F.col("other_band")) & (F.col("key") != F.col("other_key")) & (F.bit_count(different) <= MOST_DIFFERENT)
+    return rows.join(others, alike, "left_semi").select("key", "band")
+
+
+def with_leaders(met: DataFrame) -> DataFrame:
+    """``met`` (key, band) with the two leaders of each band, ``least`` and ``other``, and its number of ``lines``."""
     band = Window.partitionBy("band")
     other = F.min(F.col("key").bitwiseXOR(F.col("band"))).over(band).bitwiseXOR(F.col("band"))
-    return banded.withColumns({"least": F.min("key").over(band), "other": other, "lines": F.count("*").over(band)}).filter("lines > 1")
+    return met.withColumns({"least": F.min("key").over(band), "other": other, "lines": F.count("*").over(band)})
 
 
 def line_groups(documents: DataFrame, signed: DataFrame) -> DataFrame:
     """(id, component) keys of the lines that are similar to others, directly or by way of others."""
-    met = saved(meeting_lines(signed), "line-bands")
+    met = promising_lines(saved(meeting_lines(signed), "line-bands"), signed)
+    met = saved(with_leaders(met), "line-leaders")
     led = met.select("key", F.explode(F.array("least", "other")).alias("leader")).filter("key <> leader")
     pairs = saved(led.select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
