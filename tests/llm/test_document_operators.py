@@ -7,6 +7,7 @@ import os
 import random
 import re
 import string
+import sys
 import time
 import tracemalloc
 import zlib
@@ -17,7 +18,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from wellcast.llm import bpe, common, decontamination, language, language_model, lines, near_duplicates, neighbours, quality, token_store, toxicity
+from wellcast.llm import bpe, common, decontamination, language, language_model, lines, near_duplicates, neighbours, pieces, quality, token_store, toxicity
 
 WORDS = "the river rose after rain and wells near town kept their level while gauges up north sent late data from old fields".split()
 LONG = " ".join(random.Random(1).choices(WORDS, k=30_000))
@@ -72,6 +73,34 @@ def test_states_of_the_transducer_are_small(ranks):
     assert used / len(transducer.states) < 600
 
 
+def test_new_words_take_few_steps(ranks):
+    transducer, calls = bpe.MergeTransducer(ranks), 0
+
+    def count(frame, event, arg):
+        nonlocal calls
+        calls += event in ("call", "c_call")
+
+    words = [word.encode() for word in prose(9, 4000)]
+    before = sys.getprofile()
+    sys.setprofile(count)
+    try:
+        for word in words:
+            transducer.encode(word)
+    finally:
+        sys.setprofile(before)
+    # Function calls for each byte, as seconds would depend on the machine.
+    assert calls / sum(map(len, words)) < 15
+
+
+def test_pieces_are_cut_between_visible_characters():
+    draw = random.Random(4)
+    for _ in range(3000):
+        text = "".join(draw.choices("ab \n\x85", k=draw.randint(1, 9)))
+        seen = []
+        pieces.PieceCache(lambda piece, seen=seen: seen.append(piece) or piece.encode()).text(text)
+        assert set(seen) == set(re.split(r"(?<=\S)(?= \S)", text))
+
+
 def test_bpe_round_trip(odd, empty, ranks):
     decoded = bpe.decode(bpe.encode(odd, ranks), ranks)
     assert sorted((r.doc_id or -1, r.text) for r in decoded.collect()) == sorted((r.doc_id or -1, r.text or "") for r in odd.collect())

@@ -1,10 +1,11 @@
 """Byte-level BPE encoding by a transducer, and streaming decoding.
 
 The merge ranks are compiled, state by state as texts need them, into a
-deterministic finite-state transducer over bytes. A state holds the last
-token that is certain and the bytes after it whose tokens still depend on
-what follows; no token is longer than the longest in the vocabulary, so the
-lookahead is bounded.
+deterministic finite-state transducer over bytes. A state holds the bytes with
+which a longer token may have begun, and the last token before each place where
+it may; no token is longer than the longest in the vocabulary, so the states are
+finitely many. For each byte the transducer returns the token with which the
+encoding of everything up to there ends. Read from the end, these give the tokens.
 """
 
 from __future__ import annotations
@@ -51,17 +52,17 @@ class MergeTransducer:
         # By bytes: twice the rank, plus one if a longer token begins so; -1 for a mere beginning.
         beginnings = {token[:i] for token in ranks for i in range(1, len(token))}
         self.known = dict.fromkeys(beginnings, -1) | {token: rank << 1 | (token in beginnings) for token, rank in ranks.items()}
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}
         self.edges: dict[int, tuple[list[int], list[int]] | None] = {}
         self.reset()
 
     def reset(self) -> None:
-        # A state is (last certain token or -1, open bytes). Its tokens (end, start, token) of the
-        # open bytes are packed as integers, as hundreds of thousands of states are kept.
-        self.states: list[tuple[int, bytes]] = [(-1, b"")]
-        self.packed = [b""]
+        # A state is (open bytes, *heads). For each place in them where a longer token may have begun, a head
+        # packs the place and, plus one, the last token before it, as hundreds of thousands of states are kept.
+        self.states: list[tuple] = [(b"", 0)]
         self.number = {self.states[0]: 0}
-        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
+        # By 256 times the state plus the byte: 256 times the next state, and in the lower 32 bits the token that ends with the byte.
+        self.moves: dict[int, int] = {}
 
     def merge(self, piece: bytes, down_to: int = 1) -> list[int]:
         """BPE by its definition, until so many parts are left: merge the neighbours of lowest rank, leftmost first."""
@@ -87,9 +88,10 @@ class MergeTransducer:
 
     def follows(self, left: int, right: int) -> bool:
         """Whether BPE leaves these two tokens as they are when they stand side by side."""
-        found = self.pairs.get((left, right))
+        pair = left << 32 | right
+        found = self.pairs.get(pair)
         if found is None:
-            found = self.pairs[left, right] = self._stay_apart(left, right)
+            found = self.pairs[pair] = self._stay_apart(left, right)
         return found
 
     def _stay_apart(self, left: int, right: int) -> bool:
@@ -112,54 +114,30 @@ class MergeTransducer:
             else:
                 j += 1
 
-    def bearing(self, certain: int, open_bytes: bytes) -> int:
-        """The last certain token, or -1 where none of its parts could merge with what is open, so that such states are one."""
-        if certain < 0 or not open_bytes:
-            return certain
-        for part in self.edge_parts(certain)[1]:
-            if self.token[part] + open_bytes[:1] in self.known:
-                return certain
-        return -1
-
-    def ends(self, state: int) -> dict[int, tuple[int, int]]:
-        """{end: (start, token)} of the state's open bytes."""
-        flat = iter(array("i", self.packed[state]))
-        return {end: (start, token) for end, start, token in zip(flat, flat, flat, strict=True)}
-
-    def compile(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """The next state and the tokens that become certain; remembered in ``moves``."""
-        (certain, open_bytes), ends = self.states[state], self.ends(state)
-        text = open_bytes + bytes([byte])
-        n = len(text)
+    def compile(self, state: int, byte: int) -> int:
+        """The next state and the token that ends with the byte, packed as in ``moves``, where it is remembered."""
+        open_bytes, *heads = self.states[state >> 8]
+        text = open_bytes + bytes((byte,))
         # Exactly one token that ends here fits the encoding of what precedes it.
-        # Later tokens start here or where a longer token has begun; what all of them build on is certain.
-        heads, last = {n}, None
-        for start, (_, before) in {0: (0, certain), **ends}.items():
-            known = self.known.get(text[start:])
+        last, going_on = -1, []
+        for head in heads:
+            known = self.known.get(text[head >> 32 :])
             if known is None:
                 continue
             if known & 1:
-                heads.add(start)
-            if last is None and known >= 0 and self.follows(before, known >> 1):
-                last = start, known >> 1
-        ends = {**ends, n: last}
-        alive = []
-        while len(heads) > 1:
-            at = max(heads)
-            heads.remove(at)
-            alive.append(at)
-            heads.add(ends[at][0])
-        (cut,) = heads
-        out, at = [], cut
-        while at:
-            at, token = ends[at]
-            out.append(token)
-        key = (self.bearing(out[0] if out else certain, text[cut:]), text[cut:])
-        if key not in self.number:
-            self.number[key] = len(self.states)
+                going_on.append(head)
+            if last < 0 <= known and self.follows((head & 0xFFFFFFFF) - 1, known >> 1):
+                last = known >> 1
+        if last < 0:
+            raise ValueError(f"no token for the byte {byte}")
+        going_on.append(len(text) << 32 | last + 1)
+        cut = going_on[0] >> 32
+        key = (text[cut:], *[head - (cut << 32) for head in going_on])
+        number = self.number.get(key)
+        if number is None:
+            number = self.number[key] = len(self.states)
             self.states.append(key)
-            self.packed.append(array("i", [x for at in alive for x in (at - cut, ends[at][0] - cut, ends[at][1])]).tobytes())
-        self.moves[state << 8 | byte] = move = (self.number[key], tuple(reversed(out)))
+        self.moves[state | byte] = move = number << 40 | last
         return move
 
     def encode(self, piece: bytes) -> list[int]:
@@ -170,16 +148,18 @@ class MergeTransducer:
             self.reset()
         if len(self.pairs) > MAX_PAIRS:
             self.pairs.clear()
-        out: list[int] = []
-        state = 0
+        moves, state, last = self.moves, 0, []
         for byte in piece:
-            state, certain = self.moves.get(state << 8 | byte) or self.compile(state, byte)
-            out += certain
-        ends, at, tail = self.ends(state), len(self.states[state][1]), []
+            move = moves.get(state | byte) or self.compile(state, byte)
+            state = move >> 32
+            last.append(move)
+        # The last token of the whole is certain, and so is that of what precedes it.
+        out, at = [], len(piece)
         while at:
-            at, token = ends[at]
-            tail.append(token)
-        return out + tail[::-1]
+            token = last[at - 1] & 0xFFFFFFFF
+            out.append(token)
+            at -= len(self.token[token])
+        return out[::-1]
 
 
 class Encoder:
@@ -188,12 +168,22 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.transducer = MergeTransducer(ranks)
         self.split = regex.compile(pattern).findall
-        # A word recurs with different punctuation, so matches are remembered as well as pieces.
-        self.matches = Remembered(lambda match: array("I", self.transducer.encode(match.encode("utf-8", "replace"))).tobytes())
+        self.matches = Remembered(self._encode_match)
         self.cache = PieceCache(self._encode)
 
+    def _encode_match(self, match: str) -> bytes:
+        return array("I", self.transducer.encode(match.encode("utf-8", "replace"))).tobytes()
+
     def _encode(self, text: str) -> bytes:
-        return b"".join(map(self.matches.__getitem__, self.split(text)))
+        word = text.removeprefix(" ")
+        # Most pieces are plain words. Which characters below this one are letters is the same in every version of Unicode.
+        if word.isalpha() and max(word) < "\u0250":
+            return self._encode_match(text)
+        matches = self.split(text)
+        if len(matches) == 1:
+            return self._encode_match(text)
+        # A word recurs with different punctuation. With its blank it is a piece of its own, and remembered as such.
+        return b"".join([self.cache[match[1:]] if match[0] == " " and match[1:].strip() else self.matches[match] for match in matches])
 
     def ids(self, text: str | None) -> bytes:
         return self.cache.text(text)
@@ -231,6 +221,12 @@ def decode_stream(steps: Iterator[bytes]) -> Iterator[str]:
     yield machine.decode(b"", True)
 
 
+def joined(tokens: pa.BinaryArray) -> bytes:
+    """The bytes of all tokens, which Arrow keeps side by side."""
+    _, offsets, data = tokens.buffers()
+    return data.slice(0, int(np.frombuffer(offsets, np.int32)[len(tokens)])).to_pybytes()
+
+
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``encoded`` (doc_id, ids) with the decoded ``text`` added."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
@@ -239,12 +235,13 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         table: list[bytes] = [b""] * (max(shared.value.values(), default=0) + 1)
         for token, rank in shared.value.items():
             table[rank] = token
+        tokens = pa.array(table, pa.binary())
         for batch in batches:
             for at in range(0, len(batch), BATCH):
                 rows, texts = batch.slice(at, BATCH), []
                 for ids in rows["ids"]:
                     numbers = np.asarray(ids.values) if ids.is_valid else np.zeros(0, np.int32)
-                    steps = (b"".join(map(table.__getitem__, numbers[i : i + DECODE_STEP].tolist())) for i in range(0, len(numbers), DECODE_STEP))
+                    steps = (joined(tokens.take(pa.array(numbers[i : i + DECODE_STEP]))) for i in range(0, len(numbers), DECODE_STEP))
                     texts.append("".join(decode_stream(steps)))
                 yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 

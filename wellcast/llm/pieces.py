@@ -11,7 +11,9 @@ import re
 from collections.abc import Callable
 
 _CUT = re.compile(r" (?<=\S )(?=\S)")
-MAX_PIECES = 200_000
+# White space on either side of a blank.
+_WIDE = re.compile(r" (?:\s|(?<=\s )|$)|^ ")
+MAX_PIECES = 300_000
 LONGEST = 64
 
 
@@ -53,5 +55,6 @@ class PieceCache(Remembered):
         """Ids of a whole text; null and empty texts have none."""
         if not text:
             return b""
-        first, *rest = _CUT.split(text)
+        # Nearly all texts are cut at every blank, for which there is a faster way.
+        first, *rest = _CUT.split(text) if _WIDE.search(text) else text.split(" ")
         return self.encode_start(first) + b"".join(map(self.__getitem__, rest))
